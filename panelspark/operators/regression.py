@@ -178,6 +178,7 @@ SEGMENT_RESULT_FIELDS = [
     T.StructField("stats", T.ArrayType(T.DoubleType())),
     T.StructField("p_values", T.ArrayType(T.DoubleType())),
     T.StructField("cov", T.ArrayType(T.DoubleType())),
+    T.StructField("xtx_inv_diag", T.ArrayType(T.DoubleType())),
     T.StructField("ssr", T.DoubleType()),
     T.StructField("tss", T.DoubleType()),
     T.StructField("uncentered_tss", T.DoubleType()),
@@ -241,7 +242,13 @@ def _finish_segments(k: int, seg: list[str], scale: str, dist: str, absorbed_uni
                             stats[i] = beta[i] / se[i]
                             pvals[i] = (normal_two_sided(stats[i]) if dist == "normal"
                                         else t_two_sided(stats[i], df_resid))
-                out.update(beta=beta, std_errors=se, stats=stats, p_values=pvals, cov=cov_out)
+                inv_diag = None
+                if identified and rec["_xtx_inv"] is not None:
+                    flat = rec["_xtx_inv"]
+                    inv_diag = [None if flat[i * k + i] is None or pd.isna(flat[i * k + i])
+                                else float(flat[i * k + i]) for i in range(k)]
+                out.update(beta=beta, std_errors=se, stats=stats, p_values=pvals, cov=cov_out,
+                           xtx_inv_diag=inv_diag)
                 ssr = rec["_ssr"]
                 tss = rec["_tss"]
                 if identified and ssr is not None and not pd.isna(ssr) and n > 0:
@@ -333,13 +340,13 @@ def ols(df: DataFrame, y: str, xs: Sequence[str], cluster: str, by: Sequence[str
     return OlsFit(segments=segments, residuals=resid, terms=terms, by=by)
 
 
-def wald_test(fit: OlsFit, terms: Sequence[str]) -> DataFrame:
+def wald_test(fit: OlsFit, terms: Sequence[str], skip_missing: bool = False) -> DataFrame:
     """Robust F test that the named coefficients are all zero, per segment:
     F = b' V^-1 b / q with (q, G - 1) degrees of freedom.  NULL when a
-    coefficient or the covariance is missing."""
-    idx = [fit.terms.index(t) for t in terms]
+    coefficient or the covariance is missing, unless ``skip_missing``, which
+    tests only the coefficients that were estimated (q counts them)."""
+    all_idx = [fit.terms.index(t) for t in terms]
     k = len(fit.terms)
-    q = len(idx)
     by = fit.by
     schema = T.StructType([fit.segments.schema[c] for c in by] + [
         T.StructField("f_stat", T.DoubleType()),
@@ -354,11 +361,15 @@ def wald_test(fit: OlsFit, terms: Sequence[str]) -> DataFrame:
             for rec in pdf.to_dict("records"):
                 out = {c: rec[c] for c in by}
                 g = rec["n_clusters"]
-                out.update(f_stat=None, df_num=q, df_den=int(g) - 1 if g is not None else None,
-                           p_value=None)
                 beta = rec["beta"]
                 cov = rec["cov"]
-                if beta is not None and cov is not None and g is not None and g >= 2:
+                idx = all_idx
+                if skip_missing and beta is not None:
+                    idx = [i for i in all_idx if beta[i] is not None and not pd.isna(beta[i])]
+                q = len(idx)
+                out.update(f_stat=None, df_num=q, df_den=int(g) - 1 if g is not None else None,
+                           p_value=None)
+                if q and beta is not None and cov is not None and g is not None and g >= 2:
                     b = np.array([beta[i] for i in idx], dtype=float)
                     v = np.array(cov, dtype=float).reshape(k, k)[np.ix_(idx, idx)]
                     if not (np.isnan(b).any() or np.isnan(v).any()):
