@@ -40,6 +40,7 @@ from panelspark.functions.distributions import (
     t_two_sided,
 )
 from panelspark.operators.joins import join_small
+from panelspark.session import ensure_checkpoint_dir
 
 SEGMENT = "_segment"
 
@@ -278,7 +279,8 @@ def _finish_segments(k: int, seg: list[str], scale: str, dist: str, absorbed_uni
 
 def ols(df: DataFrame, y: str, xs: Sequence[str], cluster: str, by: Sequence[str] = (),
         intercept: bool = True, on_singular: str = "null", scale: str = "cluster",
-        dist: str = "normal", absorbed_units: bool = False, keep: Sequence[str] = ()) -> OlsFit:
+        dist: str = "normal", absorbed_units: bool = False, keep: Sequence[str] = (),
+        materialize: bool = True) -> OlsFit:
     """Least squares of ``y`` on ``xs`` (plus an intercept) per segment, with
     standard errors clustered by ``cluster``.
 
@@ -287,6 +289,12 @@ def ols(df: DataFrame, y: str, xs: Sequence[str], cluster: str, by: Sequence[str
     coefficient of a singular design; ``'drop'`` drops collinear columns in
     order and returns NULL only for them.  ``keep`` columns are carried to
     the residual frame (for ordering-based diagnostics).
+
+    With ``materialize`` (the default) the design rows, a few numeric columns
+    per row, are written once with a reliable checkpoint.  Every later pass
+    (Gram matrix, residuals, cluster scores) then reads those rows instead of
+    recomputing the input's scans, joins and shuffles in each branch of the
+    plan, and a lost executor recomputes from the checkpoint.
     """
     by = list(by)
     seg = _segment_cols(by)
@@ -299,6 +307,9 @@ def ols(df: DataFrame, y: str, xs: Sequence[str], cluster: str, by: Sequence[str
     data = df.select(*base_cols, F.col(cluster).alias("_g"), F.col(y).cast("double").alias("_y"),
                      *xcols, *[F.col(c) for c in keep if c not in by])
     data = data.dropna(subset=["_y", "_g", *[f"_x{j}" for j in range(k)]])
+    if materialize:
+        ensure_checkpoint_dir(data.sparkSession)
+        data = data.checkpoint()
     x = [F.col(f"_x{j}") for j in range(k)]
     yv = F.col("_y")
 
