@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.operators.regression import OlsFit, ols
-from panelspark.session import ensure_checkpoint_dir
+from panelspark.session import materialize
 
 
 def period_values(df: DataFrame, time: str) -> list:
@@ -97,7 +97,6 @@ def absorb_slope(df: DataFrame, y: str, x: str, unit: str, time: str, by: Sequen
     ``checkpoint_every`` rounds.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     seg = list(by) if by else ["_segment"]
     data = df.select(*[F.col(c) for c in by], F.col(unit), F.col(time),
                      F.col(y).cast("double").alias("_y"), F.col(x).cast("double").alias("_d"))
@@ -141,7 +140,7 @@ def absorb_slope(df: DataFrame, y: str, x: str, unit: str, time: str, by: Sequen
         step = current.join(F.broadcast(means), [*seg, time]).withColumn("_d", F.col("_d") - F.col("_m")).drop("_m")
         step = step.withColumn("_d", F.col("_d") - F.avg("_d").over(w_unit))
         if iteration % checkpoint_every == 0:
-            step = step.checkpoint()
+            step = materialize(step)
         else:
             step = step.persist(StorageLevel.MEMORY_AND_DISK)
         if older is not None:

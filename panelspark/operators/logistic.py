@@ -2,9 +2,10 @@
 
 The objective is the mean logistic loss plus ``penalty / 2`` times the sum
 of squared slopes (the intercept is not penalised); it is strictly convex,
-so it has one minimiser.  Each Newton step is one aggregation over the rows:
-the gradient and the (k+1) x (k+1) Hessian are summed on the executors, and
-only those numbers reach the driver, where the small system is solved.
+so it has one minimiser.  Each Newton step is one pass over the rows:
+every partition sums its gradient and (k+1) x (k+1) Hessian with NumPy, and
+only those partial sums (one row per partition) reach the driver, where they
+are added and the small system is solved.
 Newton steps converge quadratically, so a fit takes a handful of passes over
 the data, far fewer than a first-order method needs for a tight tolerance.
 """
@@ -15,9 +16,37 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import StorageLevel
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from panelspark.session import materialize
+
+
+def _partial_sums(beta: np.ndarray, names: list[str]):
+    """Per partition: row count, gradient sums X'(p - y) and Hessian sums
+    X'WX at ``beta``, as one row of upper-triangle entries."""
+    k = len(beta)
+
+    def run(batches):
+        n = 0.0
+        grad = np.zeros(k)
+        hess = np.zeros((k, k))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.column_stack([np.ones(len(pdf))] + [pdf[c].to_numpy(dtype=float) for c in names])
+            p = 1.0 / (1.0 + np.exp(-(x @ beta)))
+            n += len(pdf)
+            grad += x.T @ (p - pdf["_y"].to_numpy(dtype=float))
+            hess += (x * (p * (1.0 - p))[:, None]).T @ x
+        out = {"n": [n]}
+        out.update({f"g{i}": [grad[i]] for i in range(k)})
+        out.update({f"h{i}_{j}": [hess[i, j]] for i in range(k) for j in range(i, k)})
+        yield pd.DataFrame(out)
+
+    return run
 
 
 @dataclass
@@ -41,31 +70,30 @@ def fit_logistic(df: DataFrame, label: str, features: Sequence[str], penalty: fl
                  max_iter: int = 100, tol: float = 1e-12) -> LogisticFit:
     """Minimise mean log-loss + penalty/2 * ||slopes||^2 by Newton's method."""
     k = len(features) + 1
-    data = df.select(F.col(label).cast("double").alias("_y"),
-                     *[F.col(f).cast("double").alias(f"_x{j + 1}") for j, f in enumerate(features)]
-                     ).dropna().persist(StorageLevel.MEMORY_AND_DISK)
-    x = [F.lit(1.0)] + [F.col(f"_x{j}") for j in range(1, k)]
+    # The design rows are written once: every Newton step then scans them
+    # with a short plan instead of re-planning the input's lineage, and a
+    # lost executor recomputes from the checkpoint.
+    data = materialize(df.select(F.col(label).cast("double").alias("_y"),
+                                 *[F.col(f).cast("double").alias(f"_x{j + 1}") for j, f in enumerate(features)]
+                                 ).dropna())
+    names = [f"_x{j}" for j in range(1, k)]
+    sums = [T.StructField("n", T.DoubleType())]
+    sums += [T.StructField(f"g{i}", T.DoubleType()) for i in range(k)]
+    sums += [T.StructField(f"h{i}_{j}", T.DoubleType()) for i in range(k) for j in range(i, k)]
+    sum_schema = T.StructType(sums)
     beta = np.zeros(k)
     reg = np.full(k, penalty)
     reg[0] = 0.0
     converged = False
     iteration = 0
     for iteration in range(1, max_iter + 1):
-        eta = F.lit(float(beta[0]))
-        for j in range(1, k):
-            eta = eta + F.lit(float(beta[j])) * x[j]
-        p = 1.0 / (1.0 + F.exp(-eta))
-        # Probability and weight are projected once, so each of the k(k+1)/2
-        # sums below refers to a column instead of repeating the sigmoid.
-        scored = data.select(*[F.col(f"_x{j}") for j in range(1, k)],
-                             (p - F.col("_y")).alias("_r"), (p * (1.0 - p)).alias("_w"))
-        xs = [F.lit(1.0)] + [F.col(f"_x{j}") for j in range(1, k)]
-        row = scored.agg(
-            F.count(F.lit(1)).alias("n"),
-            *[F.sum(xs[i] * F.col("_r")).alias(f"g{i}") for i in range(k)],
-            *[F.sum(xs[i] * xs[j] * F.col("_w")).alias(f"h{i}_{j}") for i in range(k) for j in range(i, k)],
-        ).collect()[0]
+        # One row of partial sums per partition (a bounded number, like a
+        # tree aggregation); they are added on the driver.
+        partials = data.mapInPandas(_partial_sums(beta.copy(), names), sum_schema).collect()
+        row = {f.name: sum(r[f.name] for r in partials) for f in sums}
         n = row["n"]
+        if not n:
+            break
         grad = np.array([row[f"g{i}"] for i in range(k)]) / n + reg * beta
         hess = np.zeros((k, k))
         for i in range(k):
@@ -82,6 +110,5 @@ def fit_logistic(df: DataFrame, label: str, features: Sequence[str], penalty: fl
         if np.max(np.abs(step)) <= tol * max(1.0, float(np.max(np.abs(beta)))):
             converged = True
             break
-    data.unpersist()
     return LogisticFit(intercept=float(beta[0]), coefficients=[float(b) for b in beta[1:]],
                        iterations=iteration, converged=converged)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.session import ensure_checkpoint_dir
+from panelspark.session import materialize
 
 
 def global_row_number(df: DataFrame, order: Sequence[str], out: str = "rank",
@@ -21,13 +21,12 @@ def global_row_number(df: DataFrame, order: Sequence[str], out: str = "rank",
     """Add ``out`` = 1-based position of each row in ``order`` (which must
     be unique for a deterministic result)."""
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *[F.col(c) for c in order]).withColumn("_pid", F.spark_partition_id())
     local = ranged.withColumn("_local", F.row_number().over(
         Window.partitionBy("_pid").orderBy(*[F.col(c) for c in order])))
     # Materialise once so the counts and the numbering see the same ranges.
-    local = local.checkpoint()
+    local = materialize(local)
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))

@@ -27,7 +27,7 @@ from panelspark.plans.scores import (
     panel_rows,
 )
 from panelspark.plans.survey import treated_units
-from panelspark.session import ensure_checkpoint_dir, table_path
+from panelspark.session import materialize, table_path
 from panelspark.sources.files import read_parquet, store, write_parquet
 from panelspark.sources.tables import read_table
 
@@ -158,9 +158,8 @@ def did_results_write(spark: SparkSession, root: str) -> DataFrame:
     """Fit every subject once; store coefficients and fit statistics
     partitioned by subject (replacing only the fitted subjects) and return
     the stored coefficients."""
-    ensure_checkpoint_dir(spark)
     fit = fit_did(model_input_frame(spark, root))
-    fit.segments = fit.segments.checkpoint()
+    fit.segments = materialize(fit.segments)
     coef_path = table_path(spark, "did_coefficients")
     write_parquet(did_coefficients(fit), coef_path, ["disciplina"], only_present_partitions=True)
     write_parquet(fit_statistics(fit), table_path(spark, "did_fit_statistics"), ["disciplina"],

@@ -12,7 +12,8 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "panelspark.output.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -85,3 +86,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def table_path(spark: SparkSession, name: str) -> str:
     """Location of the result table ``name`` inside the shared folder."""
     return os.path.join(shared_dir(spark), "tables", name)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the reliable checkpoint folder and return a frame
+    that reads it, cutting the lineage.
+
+    A reliable checkpoint computes its input twice (once for the job, once
+    for the write) unless the input is cached, so the rows are cached only
+    for the duration of the checkpoint and released afterwards.  Readers of
+    the result survive the loss of any executor: the files are on the shared
+    folder, not in executor memory.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    written = cached.checkpoint()
+    cached.unpersist()
+    return written
