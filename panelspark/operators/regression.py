@@ -40,7 +40,7 @@ from panelspark.functions.distributions import (
     t_two_sided,
 )
 from panelspark.operators.joins import join_small
-from panelspark.session import materialize
+from panelspark.session import materialize as write_once
 
 SEGMENT = "_segment"
 
@@ -308,7 +308,7 @@ def ols(df: DataFrame, y: str, xs: Sequence[str], cluster: str, by: Sequence[str
                      *xcols, *[F.col(c) for c in keep if c not in by])
     data = data.dropna(subset=["_y", "_g", *[f"_x{j}" for j in range(k)]])
     if materialize:
-        data = materialize(data)
+        data = write_once(data)
     x = [F.col(f"_x{j}") for j in range(k)]
     yv = F.col("_y")
 
