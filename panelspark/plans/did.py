@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.scalar import effect_direction, exact_mean_rounded, post_indicator, significance_stars
 from panelspark.operators.joins import flag_members
+from panelspark.operators.pooled_did import pooled_did
 from panelspark.operators.ranking import global_row_number
 from panelspark.operators.regression import OlsFit, durbin_watson as dw_statistic, ols, omnibus_columns, wald_test
 from panelspark.plans.scores import (
@@ -63,6 +64,13 @@ def fit_did(model_input: DataFrame, by: Sequence[str] = ("disciplina",), **kwarg
                keep=["id_municipio", "ano"], **kwargs)
 
 
+def did_table(model_input: DataFrame, by: Sequence[str] = ("disciplina",), with_interval: bool = True) -> DataFrame:
+    """Coefficient table of the pooled DiD per segment, clustered by unit,
+    from cell means and per-unit scores (no solver)."""
+    return pooled_did(model_input, "media", "sem_estrategia", "pos", "id_municipio", by=by,
+                      terms=["Intercept", *DID_REGRESSORS], with_interval=with_interval)
+
+
 def did_coefficients(fit: OlsFit, with_interval: bool = True) -> DataFrame:
     coefs = fit.coefficients("z")
     cols = [*fit.by, "term", "estimate", "std_error", "z", "p_value"]
@@ -101,12 +109,12 @@ def panel_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 
 def did_estimate(spark: SparkSession, root: str) -> DataFrame:
     """Coefficient table of the pooled DiD per subject."""
-    return did_coefficients(fit_did(model_input_frame(spark, root)))
+    return did_table(model_input_frame(spark, root))
 
 
 def did_estimate_no_rule(spark: SparkSession, root: str) -> DataFrame:
     """Pooled DiD with the alternative cohort (90 percent or more 'no')."""
-    return did_coefficients(fit_did(model_input_frame(spark, root, rule="no")))
+    return did_table(model_input_frame(spark, root, rule="no"))
 
 
 def did_cell_means(spark: SparkSession, root: str) -> DataFrame:
@@ -189,7 +197,7 @@ def did_post_windows(spark: SparkSession, root: str) -> DataFrame:
         F.col("_w.window").alias("window"), "disciplina", "ano", "id_municipio", "media", "sem_estrategia",
         F.array_contains(F.col("_w.years"), F.col("ano")).cast("int").alias("pos"))
     rows = rows.withColumn("did", F.col("sem_estrategia") * F.col("pos"))
-    return did_coefficients(fit_did(rows, by=["window", "disciplina"]), with_interval=False)
+    return did_table(rows, by=["window", "disciplina"], with_interval=False)
 
 
 def did_by_network(spark: SparkSession, root: str) -> DataFrame:
@@ -198,7 +206,7 @@ def did_by_network(spark: SparkSession, root: str) -> DataFrame:
     panel = build_panel(current, keys=("disciplina", "ano", "id_municipio", "rede")).where(
         F.col("media").isNotNull())
     rows = add_did_flags(flag_cohort(panel, treated_units(spark, root)))
-    return did_coefficients(fit_did(rows, by=["disciplina", "rede"]), with_interval=False)
+    return did_table(rows, by=["disciplina", "rede"], with_interval=False)
 
 
 def did_by_grade(spark: SparkSession, root: str) -> DataFrame:
@@ -207,7 +215,7 @@ def did_by_grade(spark: SparkSession, root: str) -> DataFrame:
     panel = build_panel(current, keys=("disciplina", "serie", "ano", "id_municipio")).where(
         F.col("media").isNotNull())
     rows = add_did_flags(flag_cohort(panel, treated_units(spark, root)))
-    return did_coefficients(fit_did(rows, by=["disciplina", "serie"]), with_interval=False)
+    return did_table(rows, by=["disciplina", "serie"], with_interval=False)
 
 
 def unit_states(spark: SparkSession, root: str) -> DataFrame:
@@ -219,7 +227,7 @@ def unit_states(spark: SparkSession, root: str) -> DataFrame:
 def did_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Pooled DiD per subject within each state."""
     rows = model_input_frame(spark, root).join(unit_states(spark, root), "id_municipio")
-    return did_coefficients(fit_did(rows, by=["disciplina", "sigla_uf"]), with_interval=False)
+    return did_table(rows, by=["disciplina", "sigla_uf"], with_interval=False)
 
 
 def inse_thirds(spark: SparkSession, root: str, year: int = 2019) -> DataFrame:
@@ -239,14 +247,14 @@ def inse_thirds(spark: SparkSession, root: str, year: int = 2019) -> DataFrame:
 def heterogeneity_by_inse(spark: SparkSession, root: str) -> DataFrame:
     """Pooled DiD per subject within thirds of the socioeconomic index."""
     rows = model_input_frame(spark, root).join(inse_thirds(spark, root), "id_municipio")
-    return did_coefficients(fit_did(rows, by=["disciplina", "third"]), with_interval=False)
+    return did_table(rows, by=["disciplina", "third"], with_interval=False)
 
 
 def placebo_did(spark: SparkSession, root: str, event_year: int = 2019) -> DataFrame:
     """Pooled DiD on pre-period years only, pretending ``event_year`` was the event."""
     base = model_input_frame(spark, root).where(F.col("ano") <= event_year)
     rows = add_did_flags(base.drop("pos", "did"), [event_year])
-    return did_coefficients(fit_did(rows), with_interval=False)
+    return did_table(rows, with_interval=False)
 
 
 def score_change_2019_2021(spark: SparkSession, root: str) -> DataFrame:

@@ -134,3 +134,45 @@ def test_tail_probabilities():
     # Very small tails keep relative precision.
     p = f_upper_tail(221.0, 3, 5560)
     assert 0 < p < 1e-100 and math.isfinite(math.log(p))
+
+
+def test_closed_form_did_matches_fixture(panel):
+    from panelspark.operators.pooled_did import pooled_did
+
+    table = pooled_did(panel, "media", "sem_estrategia", "pos", "id_municipio", by=["disciplina"],
+                       terms=["Intercept", *DID_REGRESSORS])
+    coefs = {r["term"]: r for r in table.collect()}
+    expected = {"Intercept": (224.222222, 5.709377), "sem_estrategia": (-25.622222, 6.859130),
+                "pos": (-2.222222, 2.457027), "did": (-4.877778, 2.605009)}
+    for term, (est, se) in expected.items():
+        assert close(coefs[term]["estimate"], est)
+        assert close(coefs[term]["std_error"], se)
+    assert close(coefs["did"]["p_value"], 0.061143)
+
+
+def test_closed_form_did_empty_cell_is_null(spark):
+    from panelspark.operators.pooled_did import pooled_did
+
+    # No treated row in the post period: the did cell is empty.
+    rows = [("LP", 2019, 1, 200.0, 1), ("LP", 2021, 2, 210.0, 0), ("LP", 2019, 2, 205.0, 0),
+            ("LP", 2019, 3, 207.0, 0), ("LP", 2021, 3, 209.0, 0)]
+    df = add_did_flags(spark.createDataFrame(rows, "disciplina string, ano int, id_municipio long, "
+                                                   "media double, sem_estrategia int"))
+    table = pooled_did(df, "media", "sem_estrategia", "pos", "id_municipio", by=["disciplina"]).collect()
+    assert len(table) == 4 and all(r["estimate"] is None and r["std_error"] is None for r in table)
+
+
+def test_closed_form_did_equals_sandwich_on_tables(spark, sf001):
+    from panelspark.operators.pooled_did import pooled_did
+    from panelspark.plans.did import did_coefficients, fit_did, model_input_frame
+
+    rows = model_input_frame(spark, sf001)
+    closed = {(r["disciplina"], r["term"]): r for r in pooled_did(
+        rows, "media", "sem_estrategia", "pos", "id_municipio", by=["disciplina"],
+        terms=["Intercept", *DID_REGRESSORS]).collect()}
+    general = did_coefficients(fit_did(rows)).collect()
+    assert len(closed) == len(general) > 0
+    for r in general:
+        c = closed[(r["disciplina"], r["term"])]
+        for col in ["estimate", "std_error", "z", "p_value", "ci_lower", "ci_upper"]:
+            assert close(c[col], r[col], 1e-9), (r["term"], col, c[col], r[col])
