@@ -394,25 +394,43 @@ def wald_test(fit: OlsFit, terms: Sequence[str], skip_missing: bool = False) ->
     return fit.segments.select(*by, "beta", "cov", "n_clusters").mapInPandas(test, schema)
 
 
-def omnibus_columns(n: str, skew: str, kurtosis: str) -> list:
-    """D'Agostino-Pearson K^2 from population skew and (non-excess)
-    kurtosis, as Spark expressions; NULL for fewer than 8 observations."""
-    nn = F.col(n).cast("double")
-    s = F.col(skew)
-    kk = F.col(kurtosis)
-    y = s * F.sqrt((nn + 1) * (nn + 3) / (6 * (nn - 2)))
-    beta2 = 3 * (nn * nn + 27 * nn - 70) * (nn + 1) * (nn + 3) / ((nn - 2) * (nn + 5) * (nn + 7) * (nn + 9))
-    w2 = F.sqrt(2 * (beta2 - 1)) - 1
-    z1 = F.asinh(y * F.sqrt((w2 - 1) / 2)) / F.sqrt(F.log(w2) / 2)
-    mean_b2 = 3 * (nn - 1) / (nn + 1)
-    var_b2 = 24 * nn * (nn - 2) * (nn - 3) / ((nn + 1) * (nn + 1) * (nn + 3) * (nn + 5))
-    xk = (kk - mean_b2) / F.sqrt(var_b2)
-    r = 6 * (nn * nn - 5 * nn + 2) / ((nn + 7) * (nn + 9)) * F.sqrt(6 * (nn + 3) * (nn + 5) / (nn * (nn - 2) * (nn - 3)))
-    a = 6 + (8 / r) * (2 / r + F.sqrt(1 + 4 / (r * r)))
-    z2 = (1 - 2 / (9 * a) - F.cbrt((1 - 2 / a) / (1 + xk * F.sqrt(2 / (a - 4))))) / F.sqrt(2 / (9 * a))
-    k2 = z1 * z1 + z2 * z2
-    ok = F.col(n) >= 8
-    return [F.when(ok, k2).alias("omnibus"), F.when(ok, F.exp(-k2 / 2)).alias("omnibus_p_value")]
+def with_omnibus(df: DataFrame, n: str, skew: str, kurtosis: str) -> DataFrame:
+    """Add ``omnibus`` and ``omnibus_p_value``: D'Agostino-Pearson K^2 from
+    population skew and (non-excess) kurtosis; NULL for fewer than 8
+    observations.
+
+    The formula reuses its intermediate terms many times.  Each stage is its
+    own projection, so the optimizer keeps those terms as columns instead of
+    inlining them into every use (which would grow one generated method past
+    the JVM's size limit and lose whole-stage code generation).
+    """
+    nn = F.col("_om_n")
+    # Below 8 observations the test is undefined (and a term divides by
+    # zero); a NULL size makes every later term NULL instead.
+    staged = df.withColumn("_om_n", F.when(F.col(n) >= 8, F.col(n).cast("double")))
+    staged = staged.withColumns({
+        "_om_y": F.col(skew) * F.sqrt((nn + 1) * (nn + 3) / (6 * (nn - 2))),
+        "_om_beta2": 3 * (nn * nn + 27 * nn - 70) * (nn + 1) * (nn + 3)
+        / ((nn - 2) * (nn + 5) * (nn + 7) * (nn + 9)),
+        "_om_x": (F.col(kurtosis) - 3 * (nn - 1) / (nn + 1))
+        / F.sqrt(24 * nn * (nn - 2) * (nn - 3) / ((nn + 1) * (nn + 1) * (nn + 3) * (nn + 5))),
+        "_om_r": 6 * (nn * nn - 5 * nn + 2) / ((nn + 7) * (nn + 9))
+        * F.sqrt(6 * (nn + 3) * (nn + 5) / (nn * (nn - 2) * (nn - 3))),
+    })
+    staged = staged.withColumn("_om_w2", F.sqrt(2 * (F.col("_om_beta2") - 1)) - 1)
+    r = F.col("_om_r")
+    staged = staged.withColumn("_om_a", 6 + (8 / r) * (2 / r + F.sqrt(1 + 4 / (r * r))))
+    a = F.col("_om_a")
+    w2 = F.col("_om_w2")
+    staged = staged.withColumns({
+        "_om_z1": F.asinh(F.col("_om_y") * F.sqrt((w2 - 1) / 2)) / F.sqrt(F.log(w2) / 2),
+        "_om_z2": (1 - 2 / (9 * a) - F.cbrt((1 - 2 / a) / (1 + F.col("_om_x") * F.sqrt(2 / (a - 4)))))
+        / F.sqrt(2 / (9 * a)),
+    })
+    staged = staged.withColumn("_om_k2", F.col("_om_z1") * F.col("_om_z1") + F.col("_om_z2") * F.col("_om_z2"))
+    k2 = F.col("_om_k2")
+    out = staged.withColumns({"omnibus": k2, "omnibus_p_value": F.exp(-k2 / 2)})
+    return out.drop(*[c for c in out.columns if c.startswith("_om_")])
 
 
 def durbin_watson(fit: OlsFit, order_by: Sequence[str], buckets: int = 1024) -> DataFrame:

@@ -18,7 +18,7 @@ from panelspark.functions.scalar import effect_direction, exact_mean_rounded, po
 from panelspark.operators.joins import flag_members
 from panelspark.operators.pooled_did import pooled_did
 from panelspark.operators.ranking import global_row_number
-from panelspark.operators.regression import OlsFit, durbin_watson as dw_statistic, ols, omnibus_columns, wald_test
+from panelspark.operators.regression import OlsFit, durbin_watson as dw_statistic, ols, wald_test, with_omnibus
 from panelspark.plans.scores import (
     PANEL_LOCATION,
     REAL_NETWORKS,
@@ -147,9 +147,10 @@ def residual_normality(spark: SparkSession, root: str) -> DataFrame:
     """Skew, kurtosis, Jarque-Bera and omnibus tests of the DiD residuals."""
     seg = fit_did(model_input_frame(spark, root)).segments
     jb = F.col("n_obs") / 6 * (F.col("skew") ** 2 + (F.col("kurtosis") - 3) ** 2 / 4)
-    return seg.select("disciplina", "n_obs", "skew", "kurtosis", jb.alias("jarque_bera")).select(
-        "disciplina", "skew", "kurtosis", "jarque_bera", F.exp(-F.col("jarque_bera") / 2).alias("jb_p_value"),
-        *omnibus_columns("n_obs", "skew", "kurtosis"))
+    tests = seg.select("disciplina", "n_obs", "skew", "kurtosis", jb.alias("jarque_bera")).withColumn(
+        "jb_p_value", F.exp(-F.col("jarque_bera") / 2))
+    return with_omnibus(tests, "n_obs", "skew", "kurtosis").select(
+        "disciplina", "skew", "kurtosis", "jarque_bera", "jb_p_value", "omnibus", "omnibus_p_value")
 
 
 def durbin_watson(spark: SparkSession, root: str) -> DataFrame:

@@ -176,3 +176,38 @@ def test_closed_form_did_equals_sandwich_on_tables(spark, sf001):
         c = closed[(r["disciplina"], r["term"])]
         for col in ["estimate", "std_error", "z", "p_value", "ci_lower", "ci_upper"]:
             assert close(c[col], r[col], 1e-9), (r["term"], col, c[col], r[col])
+
+
+def _k2_reference(n, s, k):
+    """D'Agostino-Pearson K^2 evaluated directly in floating point."""
+    y = s * math.sqrt((n + 1) * (n + 3) / (6 * (n - 2)))
+    b2 = 3 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    w2 = math.sqrt(2 * (b2 - 1)) - 1
+    z1 = math.asinh(y * math.sqrt((w2 - 1) / 2)) / math.sqrt(math.log(w2) / 2)
+    x = (k - 3 * (n - 1) / (n + 1)) / math.sqrt(24 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5)))
+    r = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    a = 6 + (8 / r) * (2 / r + math.sqrt(1 + 4 / (r * r)))
+    t = (1 - 2 / a) / (1 + x * math.sqrt(2 / (a - 4)))
+    z2 = (1 - 2 / (9 * a) - math.copysign(abs(t) ** (1 / 3), t)) / math.sqrt(2 / (9 * a))
+    return z1 * z1 + z2 * z2
+
+
+def test_omnibus_matches_formula_and_published_summaries(spark):
+    from panelspark.operators.regression import with_omnibus
+
+    cases = [(38535, -0.201, 2.948), (38535, -0.003, 3.113), (20, 0.8, 4.5), (9, -1.2, 1.6), (7, 0.5, 3.0)]
+    df = spark.createDataFrame(cases, "n long, s double, k double")
+    got = {r["n"] * 1000 + round(r["s"] * 1000): r for r in with_omnibus(df, "n", "s", "k").collect()}
+    for n, s, k in cases:
+        row = got[n * 1000 + round(s * 1000)]
+        if n < 8:
+            assert row["omnibus"] is None and row["omnibus_p_value"] is None
+            continue
+        expected = _k2_reference(n, s, k)
+        assert close(row["omnibus"], expected, 1e-10)
+        assert close(row["omnibus_p_value"], math.exp(-expected / 2), 1e-10)
+    # Published omnibus values (260.198 and 18.495) agree within the rounding
+    # of the printed skew and kurtosis.
+    assert abs(got[38535 * 1000 - 201]["omnibus"] - 260.198) / 260.198 < 0.02
+    assert abs(got[38535 * 1000 - 3]["omnibus"] - 18.495) / 18.495 < 0.05
+    assert set(with_omnibus(df, "n", "s", "k").columns) == {"n", "s", "k", "omnibus", "omnibus_p_value"}
