@@ -2,21 +2,32 @@
 
 The model ``y ~ 1 + treated + post + treated * post`` is saturated in the
 four (treated, post) cells, so its least-squares fit is the table of cell
-means m_dp and every coefficient is a contrast of them:
+means m_c and every coefficient is a contrast of them:
 
     Intercept = m00            treated = m10 - m00
     post      = m01 - m00      did     = m11 - m10 - m01 + m00
 
-Each row's residual is its outcome minus its cell mean.  A contrast
-sum_dp a_dp m_dp has the cluster score u_g = sum_dp a_dp E_dpg / n_dp, where
-E_dpg sums the residuals of cluster g in cell dp, and the unit-clustered
-covariance is V = c sum_g u_g u_g' with c = G/(G-1) (n-1)/(n-k), k = 4.  This
-equals the Liang-Zeger sandwich of the same regression.
-
-Everything is DataFrame aggregation: one pass for the cell means (four rows
-per segment), one pass for the per-cluster scores, and a per-segment sum of
-their products.  No matrix is solved and no Python runs on the rows; only
-the normal tail probability of the four z values uses a vectorised UDF.
+Each row's residual is its outcome minus its cell mean, so the residuals of
+cluster g in cell c sum to E_cg = S_cg - n_cg m_c, where n_cg and S_cg are
+the cluster's row count and outcome sum in that cell.  A contrast
+sum_c a_c m_c has the cluster score u_g = sum_c a_c E_cg / N_c (N_c rows in
+cell c), and the unit-clustered covariance is V = s sum_g u_g u_g' with
+s = G/(G-1) (n-1)/(n-k), k = 4.  This equals the Liang-Zeger sandwich of the
+same regression.
+
+The job therefore needs only per-cluster cell counts and sums:
+
+1. ``groupBy(segment, cluster)``: n_cg and S_cg, combined map-side, so the
+   shuffle carries at most one row per cluster and task;
+2. ``groupBy(segment)`` over those rows: N_c and m_c;
+3. the per-cluster scores against the segment's means, summed as u_g^2.
+
+Steps 2 and 3 read the same per-cluster exchange, which Spark computes once,
+so the input is scanned once and nothing is written or cached.  The means
+are one row per segment; adaptive execution broadcasts them when their
+measured size is small and shuffle-joins them otherwise.  Only the normal
+tail probability of the z values runs in Python (a vectorised UDF over one
+row per term).
 """
 
 from __future__ import annotations
@@ -27,8 +38,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.distributions import NORMAL_CRIT_95, normal_p_value
-from panelspark.operators.joins import join_small
-from panelspark.session import materialize as write_once
 
 SEGMENT = "_segment"
 K = 4
@@ -47,9 +56,22 @@ def _cell() -> Column:
     return F.col("_d") + 2 * F.col("_p")
 
 
+def _join_segments(left: DataFrame, right: DataFrame, seg: list[str], how: str = "inner") -> DataFrame:
+    """Join on the segment columns with NULL-safe equality.
+
+    A NULL segment is a segment like any other.  NULL-safe equality also
+    adds no inferred NOT NULL filter to one side only, so both reads of the
+    per-cluster rows keep the same plan and Spark computes them once.
+    """
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in seg],
+                           *[c for c in right.columns if c not in seg])
+    cond = [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in seg]
+    return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in seg])
+
+
 def pooled_did(df: DataFrame, y: str, treated: str, post: str, cluster: str, by: Sequence[str] = (),
                terms: Sequence[str] = ("Intercept", "treated", "post", "did"),
-               with_interval: bool = True, materialize: bool = True) -> DataFrame:
+               with_interval: bool = True) -> DataFrame:
     """Coefficient table (``by``..., term, estimate, std_error, z, p_value
     [, ci_lower, ci_upper]) of the pooled DiD per segment, clustered by
     ``cluster``.
@@ -57,8 +79,6 @@ def pooled_did(df: DataFrame, y: str, treated: str, post: str, cluster: str, by:
     Rows with a missing outcome, flag or cluster are dropped before n and G
     are counted.  A segment with an empty cell is not identified and gets
     NULL everywhere; standard errors are NULL with fewer than two clusters.
-    With ``materialize`` the design rows are written once, so both passes
-    read them instead of recomputing the input's lineage.
     """
     by = list(by)
     seg = by or [SEGMENT]
@@ -66,34 +86,33 @@ def pooled_did(df: DataFrame, y: str, treated: str, post: str, cluster: str, by:
     base = df.select(*seg_cols, F.col(cluster).alias("_g"), F.col(y).cast("double").alias("_y"),
                      F.col(treated).cast("int").alias("_d"), F.col(post).cast("int").alias("_p")
                      ).dropna(subset=["_g", "_y", "_d", "_p"])
-    if materialize:
-        base = write_once(base)
-
-    cells = base.groupBy(*seg).agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.count(F.when(_cell() == c, 1)).alias(f"_n{c}") for c in range(K)],
-        *[F.avg(F.when(_cell() == c, F.col("_y"))).alias(f"_m{c}") for c in range(K)])
-
-    # Residual over its cell size: summed per cluster and cell it is E_dpg / n_dp.
-    joined = join_small(base, cells, seg)
-    mean_of_cell = F.col("_m0")
-    size_of_cell = F.col("_n0")
-    for c in range(1, K):
-        mean_of_cell = F.when(_cell() == c, F.col(f"_m{c}")).otherwise(mean_of_cell)
-        size_of_cell = F.when(_cell() == c, F.col(f"_n{c}")).otherwise(size_of_cell)
-    scaled = joined.select(*seg, "_g", _cell().alias("_c"),
-                           ((F.col("_y") - mean_of_cell) / size_of_cell).alias("_r"))
-    per_cluster = scaled.groupBy(*seg, "_g").agg(
-        *[F.coalesce(F.sum(F.when(F.col("_c") == c, F.col("_r"))), F.lit(0.0)).alias(f"_e{c}")
+
+    per_cluster = base.groupBy(*seg, "_g").agg(
+        *[F.count(F.when(_cell() == c, 1)).alias(f"_k{c}") for c in range(K)],
+        *[F.coalesce(F.sum(F.when(_cell() == c, F.col("_y"))), F.lit(0.0)).alias(f"_s{c}")
           for c in range(K)])
-    scores = per_cluster.select(*seg, *[
-        sum((F.lit(a) * F.col(f"_e{c}") for c, a in enumerate(CONTRASTS[j]) if a), F.lit(0.0)).alias(f"_u{j}")
+    cells = per_cluster.groupBy(*seg).agg(
+        F.count(F.lit(1)).alias("_G"),
+        *[F.sum(f"_k{c}").alias(f"_n{c}") for c in range(K)],
+        *[F.sum(f"_s{c}").alias(f"_t{c}") for c in range(K)],
+    ).select(*seg, "_G", *[f"_n{c}" for c in range(K)],
+             sum((F.col(f"_n{c}") for c in range(K)), F.lit(0)).alias("_n"),
+             *[F.when(F.col(f"_n{c}") > 0, F.col(f"_t{c}") / F.col(f"_n{c}")).alias(f"_m{c}")
+               for c in range(K)])
+
+    # The cell means are NULL for an empty cell, and such a segment is not
+    # identified: its scores are then NULL too and only feed NULL errors.
+    scored = _join_segments(per_cluster, cells.select(*seg, *[f"_n{c}" for c in range(K)],
+                                                      *[f"_m{c}" for c in range(K)]), seg)
+    scaled = [F.when(F.col(f"_n{c}") > 0, (F.col(f"_s{c}") - F.col(f"_k{c}") * F.col(f"_m{c}")) / F.col(f"_n{c}"))
+              for c in range(K)]
+    scores = scored.select(*seg, *[
+        sum((F.lit(a) * scaled[c] for c, a in enumerate(CONTRASTS[j]) if a), F.lit(0.0)).alias(f"_u{j}")
         for j in range(K)])
     meat = scores.groupBy(*seg).agg(
-        F.count(F.lit(1)).alias("_G"),
         *[F.sum(F.col(f"_u{j}") * F.col(f"_u{j}")).alias(f"_v{j}") for j in range(K)])
 
-    fit = cells.join(meat, seg, "left")
+    fit = _join_segments(cells, meat, seg, "left")
     identified = F.lit(True)
     for c in range(K):
         identified = identified & (F.col(f"_n{c}") > 0)

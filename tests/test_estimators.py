@@ -211,3 +211,40 @@ def test_omnibus_matches_formula_and_published_summaries(spark):
     assert abs(got[38535 * 1000 - 201]["omnibus"] - 260.198) / 260.198 < 0.02
     assert abs(got[38535 * 1000 - 3]["omnibus"] - 18.495) / 18.495 < 0.05
     assert set(with_omnibus(df, "n", "s", "k").columns) == {"n", "s", "k", "omnibus", "omnibus_p_value"}
+
+
+def test_closed_form_did_segments_and_odd_rows_match_numpy(spark):
+    from panelspark.operators.pooled_did import pooled_did
+
+    rng = np.random.default_rng(11)
+    rows = []
+    for seg in ["A", "B", None]:
+        for unit in range(12):
+            treated = int(unit < 4)
+            for year in [2017, 2019, 2021, 2023]:
+                y = 200 + 5 * treated - 3 * treated * (year == 2021) + rng.normal() * 4 + unit
+                rows.append((seg, year, unit, float(y), treated))
+    # Rows without an outcome or a cluster are dropped before counting.
+    rows += [("A", 2019, 99, None, 0), ("B", 2021, None, 210.0, 1), ("A", 2019, 3, None, 1)]
+    df = add_did_flags(spark.createDataFrame(rows, "seg string, ano int, id_municipio long, "
+                                                   "media double, sem_estrategia int"))
+    got = {(r["seg"], r["term"]): r for r in pooled_did(
+        df, "media", "sem_estrategia", "pos", "id_municipio", by=["seg"],
+        terms=["Intercept", *DID_REGRESSORS]).collect()}
+    assert len(got) == 12
+    for seg in ["A", "B", None]:
+        part = [r for r in rows[:144] if r[0] == seg]
+        d = np.array([r[4] for r in part], dtype=float)
+        p = np.array([float(r[1] == 2021) for r in part])
+        X = np.column_stack([np.ones(len(part)), d, p, d * p])
+        y = np.array([r[3] for r in part])
+        cl = np.array([r[2] for r in part])
+        inv = np.linalg.inv(X.T @ X)
+        b = inv @ X.T @ y
+        e = y - X @ b
+        meat = sum(np.outer(X[cl == k].T @ e[cl == k], X[cl == k].T @ e[cl == k]) for k in np.unique(cl))
+        n, g = len(part), len(np.unique(cl))
+        V = g / (g - 1) * (n - 1) / (n - 4) * inv @ meat @ inv
+        for i, term in enumerate(["Intercept", *DID_REGRESSORS]):
+            assert close(got[(seg, term)]["estimate"], b[i], 1e-9)
+            assert close(got[(seg, term)]["std_error"], math.sqrt(V[i, i]), 1e-9)
