@@ -34,7 +34,10 @@ def twfe_estimate(spark: SparkSession, root: str, scale: str = "df") -> DataFram
     seg = fe.fit.segments.select(
         *SEGMENT, F.col("beta")[pos].alias("estimate"), F.col("std_errors")[pos].alias("std_error"),
         F.col("stats")[pos].alias("t_stat"), F.col("n_obs"), F.col("n_clusters").alias("n_units"))
-    return seg.join(_period_counts(rows), SEGMENT).select(
+    # The fit's residual rows are the model rows read from the written design
+    # (with ``ano`` kept), so counting periods there does not recompute the
+    # panel from the raw releases.
+    return seg.join(_period_counts(fe.fit.residuals), SEGMENT).select(
         *SEGMENT, "estimate", "std_error", "t_stat", "n_obs", "n_units", "n_periods")
 
 
