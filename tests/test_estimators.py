@@ -248,3 +248,38 @@ def test_closed_form_did_segments_and_odd_rows_match_numpy(spark):
         for i, term in enumerate(["Intercept", *DID_REGRESSORS]):
             assert close(got[(seg, term)]["estimate"], b[i], 1e-9)
             assert close(got[(seg, term)]["std_error"], math.sqrt(V[i, i]), 1e-9)
+
+
+def test_did_diagnostics_on_tables_match_numpy(spark, sf001):
+    from panelspark.plans import did as did_plans
+
+    pdf = did_plans.model_input_frame(spark, sf001).toPandas()
+    fit_stats = {r["disciplina"]: r for r in did_plans.did_fit_statistics(spark, sf001).collect()}
+    normality = {r["disciplina"]: r for r in did_plans.residual_normality(spark, sf001).collect()}
+    dw = {r["disciplina"]: r["durbin_watson"] for r in did_plans.durbin_watson(spark, sf001).collect()}
+    cond = {r["disciplina"]: r["condition_number"] for r in did_plans.condition_number(spark, sf001).collect()}
+    assert set(fit_stats) == set(pdf["disciplina"]) and len(fit_stats) > 0
+    for subject, part in pdf.groupby("disciplina"):
+        part = part.sort_values(["id_municipio", "ano"])
+        X = np.column_stack([np.ones(len(part)), part["sem_estrategia"], part["pos"], part["did"]]).astype(float)
+        y = part["media"].to_numpy(dtype=float)
+        b = np.linalg.solve(X.T @ X, X.T @ y)
+        e = y - X @ b
+        n = len(e)
+        ssr = float(e @ e)
+        tss = float(((y - y.mean()) ** 2).sum())
+        ll = -n / 2 * (math.log(2 * math.pi * ssr / n) + 1)
+        s = fit_stats[subject]
+        assert s["n_obs"] == n and s["n_clusters"] == part["id_municipio"].nunique()
+        assert close(s["r_squared"], 1 - ssr / tss, 1e-9)
+        assert close(s["log_likelihood"], ll, 1e-9)
+        assert close(s["bic"], -2 * ll + 4 * math.log(n), 1e-9)
+        m2 = float((e ** 2).mean())
+        skew = float((e ** 3).mean()) / m2 ** 1.5
+        kurt = float((e ** 4).mean()) / m2 ** 2
+        assert close(normality[subject]["skew"], skew, 1e-7)
+        assert close(normality[subject]["kurtosis"], kurt, 1e-9)
+        assert close(normality[subject]["omnibus"], _k2_reference(n, skew, kurt), 1e-6)
+        assert close(dw[subject], float((np.diff(e) ** 2).sum()) / ssr, 1e-9)
+        eig = np.linalg.eigvalsh(X.T @ X)
+        assert close(cond[subject], math.sqrt(eig.max() / eig.min()), 1e-9)
