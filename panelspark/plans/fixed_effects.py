@@ -16,19 +16,30 @@ from pyspark.sql import types as T
 from panelspark.operators.fixed_effects import absorb_slope, period_values, twfe
 from panelspark.operators.regression import ols, wald_test
 from panelspark.plans.did import model_input_frame
+from panelspark.session import materialize
 
 # Reference edition of the event study: the last one before the closures.
 REFERENCE_YEAR = 2019
 SEGMENT = ["disciplina"]
 
 
+def model_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The model input, written once to the checkpoint folder.
+
+    The fixed-effects jobs read the model rows several times (the list of
+    periods, the fit, unit and period counts).  Reading one written copy
+    builds the panel from the raw releases once instead of once per read.
+    """
+    return materialize(model_input_frame(spark, root))
+
+
 def _period_counts(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*SEGMENT).agg(F.count_distinct("ano").cast("int").alias("n_periods"))
 
 
 def twfe_estimate(spark: SparkSession, root: str, scale: str = "df") -> DataFrame:
     """TWFE DiD slope per subject, clustered by unit."""
-    rows = model_input_frame(spark, root)
+    rows = model_rows(spark, root)
     fe = twfe(rows, "media", ["did"], unit="id_municipio", time="ano", by=SEGMENT, scale=scale)
     pos = len(fe.dummies)
     seg = fe.fit.segments.select(
@@ -44,7 +55,7 @@ def twfe_estimate(spark: SparkSession, root: str, scale: str = "df") -> DataFram
 def twfe_panel_summary(spark: SparkSession, root: str) -> DataFrame:
     """Unit and period counts, observations per unit, four R squared
     measures and the poolability F test of the TWFE fit, per subject."""
-    rows = model_input_frame(spark, root)
+    rows = model_rows(spark, root)
     fe = twfe(rows, "media", ["did"], unit="id_municipio", time="ano", by=SEGMENT)
     pos = len(fe.dummies)
     seg = fe.fit.segments.select(
@@ -108,7 +119,7 @@ def event_terms(periods, reference: int = REFERENCE_YEAR) -> list[tuple[int, str
 
 
 def event_study_fit(spark: SparkSession, root: str, reference: int = REFERENCE_YEAR):
-    rows = model_input_frame(spark, root)
+    rows = model_rows(spark, root)
     periods = period_values(rows, "ano")
     terms = event_terms(periods, reference)
     rows = rows.withColumns({name: (F.col("sem_estrategia") * (F.col("ano") == p).cast("int")).cast("double")
