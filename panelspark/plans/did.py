@@ -27,7 +27,7 @@ from panelspark.plans.scores import (
     outcome_rows,
     panel_rows,
 )
-from panelspark.plans.survey import treated_units
+from panelspark.plans.survey import clean_survey, treated_units
 from panelspark.session import materialize, table_path
 from panelspark.sources.files import read_parquet, store, write_parquet
 from panelspark.sources.tables import read_table
@@ -201,6 +201,34 @@ def did_post_windows(spark: SparkSession, root: str) -> DataFrame:
     return did_table(rows, by=["window", "disciplina"], with_interval=False)
 
 
+# Cutoffs (percent of schools answering yes) compared by did_cohort_sensitivity.
+COHORT_CUTOFFS = [10.0, 20.0, 30.0]
+
+
+def did_cohort_sensitivity(spark: SparkSession, root: str, cutoffs=tuple(COHORT_CUTOFFS)) -> DataFrame:
+    """Pooled DiD per subject under each cohort cutoff, fitted in one job.
+
+    A unit is treated at cutoff c when one of its networks has fewer than c
+    percent of schools answering yes, that is when the smallest present
+    percentage over its networks is below c.  One aggregation per unit
+    therefore serves every cutoff.  Each model row is repeated once per
+    cutoff of the (fixed, short) grid, and the cutoff is a segment of the
+    fit.  Units without a present percentage are controls at every cutoff,
+    as in the published cohort.
+    """
+    clean = clean_survey(read_table(spark, root, "survey_sheet"))
+    lowest = (clean.where(F.col("perc_quest_3_s").isNotNull())
+              .groupBy(F.col("co_municipio").alias("id_municipio"))
+              .agg(F.min("perc_quest_3_s").alias("_lowest_yes")))
+    grid = F.array(*[F.lit(float(c)) for c in cutoffs])
+    rows = (outcome_rows(spark, root).join(lowest, "id_municipio", "left")
+            .withColumn("cutoff", F.explode(grid))
+            .withColumn("sem_estrategia",
+                        F.coalesce((F.col("_lowest_yes") < F.col("cutoff")).cast("int"), F.lit(0))))
+    rows = add_did_flags(rows)
+    return did_table(rows, by=["cutoff", "disciplina"], with_interval=False)
+
+
 def did_by_network(spark: SparkSession, root: str) -> DataFrame:
     """Pooled DiD per subject and network on network-level outcomes."""
     current = current_scores(read_table(spark, root, "assessment_scores"))
