@@ -229,13 +229,18 @@ def did_cohort_sensitivity(spark: SparkSession, root: str, cutoffs=tuple(COHORT_
     return did_table(rows, by=["cutoff", "disciplina"], with_interval=False)
 
 
-def did_by_network(spark: SparkSession, root: str) -> DataFrame:
-    """Pooled DiD per subject and network on network-level outcomes."""
+def network_model_input(spark: SparkSession, root: str) -> DataFrame:
+    """Network-level outcome rows (one per subject, year, unit and real
+    network, non-NULL mean) flagged with cohort, post and did."""
     current = current_scores(read_table(spark, root, "assessment_scores"))
     panel = build_panel(current, keys=("disciplina", "ano", "id_municipio", "rede")).where(
         F.col("media").isNotNull())
-    rows = add_did_flags(flag_cohort(panel, treated_units(spark, root)))
-    return did_table(rows, by=["disciplina", "rede"], with_interval=False)
+    return add_did_flags(flag_cohort(panel, treated_units(spark, root)))
+
+
+def did_by_network(spark: SparkSession, root: str) -> DataFrame:
+    """Pooled DiD per subject and network on network-level outcomes."""
+    return did_table(network_model_input(spark, root), by=["disciplina", "rede"], with_interval=False)
 
 
 def did_by_grade(spark: SparkSession, root: str) -> DataFrame:

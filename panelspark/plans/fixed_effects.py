@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from panelspark.operators.fixed_effects import absorb_slope, period_values, twfe
 from panelspark.operators.regression import ols, wald_test
-from panelspark.plans.did import model_input_frame
+from panelspark.plans.did import model_input_frame, network_model_input
 from panelspark.session import materialize
 
 # Reference edition of the event study: the last one before the closures.
@@ -37,19 +37,33 @@ def _period_counts(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*SEGMENT).agg(F.count_distinct("ano").cast("int").alias("n_periods"))
 
 
-def twfe_estimate(spark: SparkSession, root: str, scale: str = "df") -> DataFrame:
-    """TWFE DiD slope per subject, clustered by unit."""
-    rows = model_rows(spark, root)
-    fe = twfe(rows, "media", ["did"], unit="id_municipio", time="ano", by=SEGMENT, scale=scale)
+def twfe_table(rows: DataFrame, by=SEGMENT, scale: str = "df") -> DataFrame:
+    """TWFE DiD slope per segment (``by``) with its unit-clustered error and
+    the panel's sizes."""
+    by = list(by)
+    fe = twfe(rows, "media", ["did"], unit="id_municipio", time="ano", by=by, scale=scale)
     pos = len(fe.dummies)
     seg = fe.fit.segments.select(
-        *SEGMENT, F.col("beta")[pos].alias("estimate"), F.col("std_errors")[pos].alias("std_error"),
+        *by, F.col("beta")[pos].alias("estimate"), F.col("std_errors")[pos].alias("std_error"),
         F.col("stats")[pos].alias("t_stat"), F.col("n_obs"), F.col("n_clusters").alias("n_units"))
     # The fit's residual rows are the model rows read from the written design
     # (with ``ano`` kept), so counting periods there does not recompute the
     # panel from the raw releases.
-    return seg.join(_period_counts(fe.fit.residuals), SEGMENT).select(
-        *SEGMENT, "estimate", "std_error", "t_stat", "n_obs", "n_units", "n_periods")
+    periods = fe.fit.residuals.groupBy(*by).agg(F.count_distinct("ano").cast("int").alias("n_periods"))
+    return seg.join(periods, by).select(*by, "estimate", "std_error", "t_stat", "n_obs", "n_units", "n_periods")
+
+
+def twfe_estimate(spark: SparkSession, root: str, scale: str = "df") -> DataFrame:
+    """TWFE DiD slope per subject, clustered by unit."""
+    return twfe_table(model_rows(spark, root), SEGMENT, scale)
+
+
+def twfe_by_network(spark: SparkSession, root: str, scale: str = "df") -> DataFrame:
+    """TWFE DiD slope per subject and real school network, on the
+    network-level outcome panel (unit and year effects within each network),
+    clustered by unit.  Shows which networks carry the effect once stable
+    unit differences and common year shocks are removed."""
+    return twfe_table(materialize(network_model_input(spark, root)), [*SEGMENT, "rede"], scale)
 
 
 def twfe_panel_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -47,3 +47,55 @@ def test_cohort_sensitivity_at_published_cutoff_is_did_estimate(spark, sf001):
     for r in did_estimate(spark, sf001).collect():
         for c in STATS:
             assert _same(got[(r["disciplina"], r["term"])][c], r[c])
+
+
+def _lsdv_did(part):
+    """DiD slope and unit-clustered error from a dense regression on did with
+    one dummy per unit and per year (first year dropped), scaled by
+    n / (n - G - T); None when did is explained by the dummies."""
+    import numpy as np
+
+    units = sorted(part["id_municipio"].unique())
+    years = sorted(part["ano"].unique())
+    u_idx = {u: i for i, u in enumerate(units)}
+    y_idx = {y: i for i, y in enumerate(years)}
+    n, g, t = len(part), len(units), len(years)
+    X = np.zeros((n, g + t))
+    for row, (u, yr, d) in enumerate(zip(part["id_municipio"], part["ano"], part["did"])):
+        X[row, u_idx[u]] = 1.0
+        if y_idx[yr] > 0:
+            X[row, g + y_idx[yr] - 1] = 1.0
+        X[row, g + t - 1] = float(d)
+    y = part["media"].to_numpy(dtype=float)
+    rank_without = np.linalg.matrix_rank(X[:, :-1])
+    if np.linalg.matrix_rank(X) == rank_without:
+        return None, None
+    pinv = np.linalg.pinv(X.T @ X)
+    b = pinv @ X.T @ y
+    e = y - X @ b
+    cl = part["id_municipio"].to_numpy()
+    meat = sum(np.outer(X[cl == k].T @ e[cl == k], X[cl == k].T @ e[cl == k]) for k in units)
+    V = n / (n - g - t) * pinv @ meat @ pinv
+    return float(b[-1]), math.sqrt(V[-1, -1])
+
+
+def test_twfe_by_network_matches_dummy_regression(spark, sf001):
+    from panelspark.plans.did import network_model_input
+    from panelspark.plans.fixed_effects import twfe_by_network
+
+    pdf = network_model_input(spark, sf001).toPandas()
+    got = {(r["disciplina"], r["rede"]): r for r in twfe_by_network(spark, sf001).collect()}
+    assert set(got) == set(zip(pdf["disciplina"], pdf["rede"]))
+    checked = 0
+    for (subject, network), part in pdf.groupby(["disciplina", "rede"]):
+        r = got[(subject, network)]
+        assert r["n_obs"] == len(part) and r["n_units"] == part["id_municipio"].nunique()
+        assert r["n_periods"] == part["ano"].nunique()
+        est, se = _lsdv_did(part)
+        if est is None:
+            assert r["estimate"] is None
+            continue
+        assert math.isclose(r["estimate"], est, rel_tol=1e-7, abs_tol=1e-9)
+        assert math.isclose(r["std_error"], se, rel_tol=1e-6)
+        checked += 1
+    assert checked > 0
