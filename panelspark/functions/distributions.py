@@ -1,9 +1,11 @@
 """Tail probabilities of the normal, Student t and F distributions.
 
-They are evaluated on aggregated rows only (one per coefficient or test),
-inside grouped pandas functions or vectorised UDFs.  Upper tails are computed
-directly from the regularised incomplete beta function, so p-values far below
-1e-100 keep their relative precision.
+They are evaluated on aggregated rows only (one per coefficient or test).
+The two-sided normal p-value is a Spark expression, so coefficient tables
+stay inside the JVM.  The t and F tails run inside grouped pandas functions
+or vectorised UDFs; they are computed directly from the regularised
+incomplete beta function, so p-values far below 1e-100 keep their relative
+precision.
 """
 
 from __future__ import annotations
@@ -93,11 +95,6 @@ def _none_if_nan(v):
     return None if v is None or (isinstance(v, float) and math.isnan(v)) else float(v)
 
 
-@pandas_udf(DoubleType())
-def _normal_p_udf(z: pd.Series) -> pd.Series:
-    return pd.Series([normal_two_sided(_none_if_nan(v)) for v in z], dtype="float64")
-
-
 @pandas_udf(DoubleType())
 def _t_p_udf(t: pd.Series, df: pd.Series) -> pd.Series:
     return pd.Series([t_two_sided(_none_if_nan(a), _none_if_nan(b)) for a, b in zip(t, df)],
@@ -110,9 +107,48 @@ def _f_p_udf(f: pd.Series, d1: pd.Series, d2: pd.Series) -> pd.Series:
                       for a, b, c in zip(f, d1, d2)], dtype="float64")
 
 
+# Split point of erfc(x) between the power series and the continued
+# fraction, and the number of terms of each; together they keep the relative
+# error below 1e-13 from 0 to the underflow of exp(-x^2).
+ERFC_SPLIT = 2.0
+ERFC_SERIES_TERMS = 30
+ERFC_FRACTION_DEPTH = 40
+
+
+def erfc_column(x: Column) -> Column:
+    """Complementary error function of a non-negative column, as a Spark
+    expression.
+
+    Below ``ERFC_SPLIT`` it is 1 - erf(x), with
+    erf(x) = 2/sqrt(pi) exp(-x^2) sum_n (2x^2)^n x / (1 * 3 * ... * (2n+1)),
+    a series of positive terms summed in Horner form.  From ``ERFC_SPLIT`` on
+    it is exp(-x^2) / sqrt(pi) divided by the continued fraction
+    x + (1/2) / (x + 1 / (x + (3/2) / (x + ...))), which keeps the relative
+    precision of tiny tails.  Each branch reads its argument clamped to its own
+    range, so neither can overflow or divide by zero, and both grow linearly
+    with their number of terms.  NULL gives NULL.
+    """
+    small = F.least(x, F.lit(ERFC_SPLIT))
+    small_sq = small * small
+    acc = F.lit(1.0)
+    for n in range(ERFC_SERIES_TERMS, 0, -1):
+        acc = 1.0 + small_sq * (2.0 / (2 * n + 1)) * acc
+    series = 1.0 - (2.0 / math.sqrt(math.pi)) * F.exp(-small_sq) * small * acc
+    large = F.greatest(x, F.lit(ERFC_SPLIT))
+    frac = large
+    for k in range(ERFC_FRACTION_DEPTH, 0, -1):
+        frac = large + (k / 2.0) / frac
+    fraction = F.exp(-large * large) / (math.sqrt(math.pi) * frac)
+    # A NULL argument takes neither branch (the clamps would turn it into
+    # the split point) and gives NULL.
+    return F.when(x < ERFC_SPLIT, series).when(x >= ERFC_SPLIT, fraction)
+
+
 def normal_p_value(z: str | Column) -> Column:
-    """Two-sided standard-normal p-value of a z column."""
-    return _normal_p_udf(F.col(z) if isinstance(z, str) else z)
+    """Two-sided standard-normal p-value of a z column: erfc(|z| / sqrt 2).
+    NULL for a NULL or NaN z, 0 for an infinite one."""
+    zc = F.col(z) if isinstance(z, str) else z
+    return F.when(zc.isNotNull() & ~F.isnan(zc), erfc_column(F.abs(zc) / math.sqrt(2.0)))
 
 
 def t_p_value(t: str | Column, df: str | Column) -> Column:

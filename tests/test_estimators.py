@@ -283,3 +283,23 @@ def test_did_diagnostics_on_tables_match_numpy(spark, sf001):
         assert close(dw[subject], float((np.diff(e) ** 2).sum()) / ssr, 1e-9)
         eig = np.linalg.eigvalsh(X.T @ X)
         assert close(cond[subject], math.sqrt(eig.max() / eig.min()), 1e-9)
+
+
+def test_normal_p_value_expression_matches_erfc(spark):
+    from pyspark.sql import functions as F
+
+    from panelspark.functions.distributions import normal_p_value
+
+    values = [0.0, 1e-9, 0.3, -1.0, 1.959964, -2.8284, 2.8285, 3.5, -5.0, 8.0, 12.5, 20.0, 30.0, 37.5, 38.4]
+    values += [i / 7.0 for i in range(1, 300)]
+    df = spark.createDataFrame([(v,) for v in values], "z double")
+    for row in df.select("z", normal_p_value("z").alias("p")).collect():
+        expected = normal_two_sided(row["z"])
+        if expected < 2.3e-308:
+            # Subnormal results carry only a few significant bits.
+            assert abs(row["p"] - expected) < 1e-320, (row["z"], row["p"], expected)
+        else:
+            assert math.isclose(row["p"], expected, rel_tol=2e-13), (row["z"], row["p"], expected)
+    odd = spark.createDataFrame([(None,), (float("nan"),), (float("inf"),), (float("-inf"),)], "z double")
+    got = [r["p"] for r in odd.select(normal_p_value(F.col("z")).alias("p")).collect()]
+    assert got == [None, None, 0.0, 0.0]
