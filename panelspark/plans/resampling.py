@@ -131,3 +131,103 @@ def randomization_inference(spark: SparkSession, root: str, permutations: int =
     return summary.select("disciplina", "estimate",
                           ((F.col("_ext") + 1) / (F.col("valid_permutations") + 1)).alias("p_value"),
                           F.lit(permutations).alias("permutations"), "valid_permutations")
+
+
+# DiD contrast over the cells (untreated pre, treated pre, untreated post,
+# treated post): m11 - m10 - m01 + m00.
+_DID_WEIGHTS = (1.0, -1.0, -1.0, 1.0)
+_CELLS = range(4)
+
+
+def rademacher_weight(seed: int, replicate: F.Column, unit: F.Column) -> F.Column:
+    """+1 or -1 with equal probability per (replicate, unit), from a hash;
+    replicate 0 always gets +1 (it reproduces the data)."""
+    draw = F.when(uniform_hash(seed, replicate, unit) < 0.5, F.lit(-1.0)).otherwise(F.lit(1.0))
+    return F.when(replicate == 0, F.lit(1.0)).otherwise(draw)
+
+
+def _det3(a, b, c, d, e, f, g, h, i):
+    return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)
+
+
+def wild_cluster_bootstrap(spark: SparkSession, root: str, replicates: int = 999,
+                           seed: int = 5101) -> DataFrame:
+    """Wild cluster bootstrap p-value of the DiD effect per subject, with the
+    null of no effect imposed and Rademacher weights per unit.
+
+    The restricted model ``media ~ 1 + treated + post`` is fitted per subject
+    from the four cell counts and sums (a 3 x 3 system solved in closed
+    form).  Replicate r rebuilds every unit's outcomes as restricted fit plus
+    w_rg times restricted residual, which only needs the unit's cell counts
+    k_cg and sums s_cg: the replicate's cell sum is k_cg r_c + w_rg (s_cg -
+    k_cg r_c).  Each replicate's DiD and unit-clustered t statistic then
+    follow from per-(subject, replicate) sums, expanded so that no replicate
+    is joined back to its units.  Replicate 0 has every weight +1, which is
+    the data itself, so the observed t statistic uses the same formula.  The
+    p-value is the share of replicates with |t*| >= |t|.  Rows are (subject,
+    replicate, unit) and every step is an aggregation with a map-side
+    combine; no replicate touches row-level data.
+    """
+    model = model_input_frame(spark, root)
+    cell = F.col("sem_estrategia") + 2 * F.col("pos")
+    per_unit = model.groupBy("disciplina", "id_municipio").agg(
+        *[F.count(F.when(cell == c, 1)).cast("double").alias(f"k{c}") for c in _CELLS],
+        *[F.coalesce(F.sum(F.when(cell == c, F.col("media"))), F.lit(0.0)).alias(f"s{c}") for c in _CELLS])
+    totals = per_unit.groupBy("disciplina").agg(
+        F.count(F.lit(1)).alias("_G"),
+        *[F.sum(f"k{c}").alias(f"_N{c}") for c in _CELLS],
+        *[F.sum(f"s{c}").alias(f"_T{c}") for c in _CELLS])
+    n = [F.col(f"_N{c}") for c in _CELLS]
+    t = [F.col(f"_T{c}") for c in _CELLS]
+    # Normal equations of the restricted model over (1, treated, post).
+    n_all, n_d, n_p, n_dp = n[0] + n[1] + n[2] + n[3], n[1] + n[3], n[2] + n[3], n[3]
+    t_all, t_d, t_p = t[0] + t[1] + t[2] + t[3], t[1] + t[3], t[2] + t[3]
+    det = _det3(n_all, n_d, n_p, n_d, n_d, n_dp, n_p, n_dp, n_p)
+    b0 = _det3(t_all, n_d, n_p, t_d, n_d, n_dp, t_p, n_dp, n_p) / det
+    b1 = _det3(n_all, t_all, n_p, n_d, t_d, n_dp, n_p, t_p, n_p) / det
+    b2 = _det3(n_all, n_d, t_all, n_d, n_d, t_d, n_p, n_dp, t_p) / det
+    identified = (n[0] > 0) & (n[1] > 0) & (n[2] > 0) & (n[3] > 0) & (F.col("_G") >= 2)
+    fitted = {0: b0, 1: b0 + b1, 2: b0 + b2, 3: b0 + b1 + b2}
+    segments = totals.where(identified).select(
+        "disciplina", "_G", *[f"_N{c}" for c in _CELLS], *[fitted[c].alias(f"_r{c}") for c in _CELLS])
+
+    rows = per_unit.join(segments, "disciplina")
+    rows = rows.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
+    w = rademacher_weight(seed, F.col("replicate"), F.col("id_municipio"))
+    star = {c: F.col(f"k{c}") * F.col(f"_r{c}") + w * (F.col(f"s{c}") - F.col(f"k{c}") * F.col(f"_r{c}"))
+            for c in _CELLS}
+    rows = rows.select("disciplina", "replicate", "_G", *[f"_N{c}" for c in _CELLS],
+                       *[star[c].alias(f"_S{c}") for c in _CELLS],
+                       *[(F.lit(_DID_WEIGHTS[c]) * F.col(f"k{c}") / F.col(f"_N{c}")).alias(f"_B{c}")
+                         for c in _CELLS])
+    a_g = sum((F.lit(_DID_WEIGHTS[c]) * F.col(f"_S{c}") / F.col(f"_N{c}") for c in _CELLS), F.lit(0.0))
+    rows = rows.withColumn("_A", a_g)
+    pairs = [(c, d) for c in _CELLS for d in _CELLS if c <= d]
+    per_rep = rows.groupBy("disciplina", "replicate", "_G", *[f"_N{c}" for c in _CELLS]).agg(
+        *[F.sum(f"_S{c}").alias(f"_TS{c}") for c in _CELLS],
+        F.sum(F.col("_A") * F.col("_A")).alias("_AA"),
+        *[F.sum(F.col("_A") * F.col(f"_B{c}")).alias(f"_AB{c}") for c in _CELLS],
+        *[F.sum(F.col(f"_B{c}") * F.col(f"_B{d}")).alias(f"_BB{c}{d}") for c, d in pairs],
+        F.count(F.lit(1)).alias("_units"))
+    m = {c: F.col(f"_TS{c}") / F.col(f"_N{c}") for c in _CELLS}
+    did = sum((F.lit(_DID_WEIGHTS[c]) * m[c] for c in _CELLS), F.lit(0.0))
+    quad = F.col("_AA") - 2 * sum((m[c] * F.col(f"_AB{c}") for c in _CELLS), F.lit(0.0))
+    quad = quad + sum(((1.0 if c == d else 2.0) * m[c] * m[d] * F.col(f"_BB{c}{d}") for c, d in pairs),
+                      F.lit(0.0))
+    g = F.col("_G").cast("double")
+    n_obs = sum((F.col(f"_N{c}") for c in _CELLS), F.lit(0.0))
+    scale = F.when(n_obs > 4, g / (g - 1) * (n_obs - 1) / (n_obs - 4))
+    variance = scale * quad
+    stats = per_rep.select("disciplina", "replicate", did.alias("did"),
+                           F.when(variance > 0, did / F.sqrt(variance)).alias("t"))
+    observed = stats.where(F.col("replicate") == 0).select(
+        "disciplina", F.col("did").alias("estimate"), F.col("t").alias("t_stat"))
+    draws = stats.where(F.col("replicate") > 0).join(observed, "disciplina")
+    summary = draws.groupBy("disciplina").agg(
+        F.count("t").alias("valid_replicates"),
+        F.sum(F.when(F.abs(F.col("t")) >= F.abs(F.col("t_stat")), 1).otherwise(0)).alias("_extreme"))
+    out = observed.join(summary, "disciplina")
+    return out.select("disciplina", "estimate", "t_stat",
+                      F.when(F.col("valid_replicates") > 0,
+                             F.col("_extreme") / F.col("valid_replicates")).alias("p_value"),
+                      F.lit(replicates).alias("replicates"), "valid_replicates")
