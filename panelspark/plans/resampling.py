@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelspark.plans.did import model_input_frame
+from panelspark.session import materialize
 
 UNIT_STATS = ["s_pre", "n_pre", "s_post", "n_post"]
 # Hash scale: 53-bit uniform numbers from a 64-bit hash.
@@ -121,7 +122,8 @@ def randomization_inference(spark: SparkSession, root: str, permutations: int =
     """Permutation p-value of the DiD per subject: the share of random
     relabellings of treated units (same number treated) with an effect at
     least as large in absolute value, counting the observed labelling."""
-    stats = unit_stats(model_input_frame(spark, root)).persist()
+    # Written once: the observed fit and every permutation read these rows.
+    stats = materialize(unit_stats(model_input_frame(spark, root)))
     observed = did_from_cells(stats, ["disciplina"]).withColumnRenamed("did", "estimate")
     per_perm = did_from_cells(permuted_labels(stats, permutations, seed), ["disciplina", "permutation"])
     joined = per_perm.join(F.broadcast(observed), "disciplina")
