@@ -264,6 +264,24 @@ def did_by_state(spark: SparkSession, root: str) -> DataFrame:
     return did_table(rows, by=["disciplina", "sigla_uf"], with_interval=False)
 
 
+def did_leave_one_state_out(spark: SparkSession, root: str) -> DataFrame:
+    """Pooled DiD per subject refitted once per state with that state's units
+    left out, to show whether one state drives the estimate.
+
+    The distinct states are one global aggregate row (a set with one entry
+    per state), so attaching it to every row is a bounded broadcast.  Each
+    row is then repeated for every state other than its own, and the left-out
+    state is a segment of a single fit.  Units without a state take part in
+    every fit.
+    """
+    rows = model_input_frame(spark, root).join(unit_states(spark, root), "id_municipio", "left")
+    states = rows.agg(F.collect_set("sigla_uf").alias("_states")).withColumn("_one", F.lit(1))
+    rows = rows.withColumn("_one", F.lit(1)).join(F.broadcast(states), "_one")
+    rows = rows.withColumn("left_out_state", F.explode("_states")).where(
+        F.col("sigla_uf").isNull() | (F.col("sigla_uf") != F.col("left_out_state")))
+    return did_table(rows, by=["left_out_state", "disciplina"], with_interval=False)
+
+
 def inse_thirds(spark: SparkSession, root: str, year: int = 2019) -> DataFrame:
     """Thirds of units ranked by (socioeconomic index, unit) of their
     municipal network; rank r of m goes to third ceil(3r/m)."""

@@ -99,3 +99,21 @@ def test_twfe_by_network_matches_dummy_regression(spark, sf001):
         assert math.isclose(r["std_error"], se, rel_tol=1e-6)
         checked += 1
     assert checked > 0
+
+
+def test_leave_one_state_out_equals_fits_without_each_state(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from panelspark.plans.did import did_leave_one_state_out, model_input_frame, unit_states
+
+    got = {(r["left_out_state"], r["disciplina"], r["term"]): r
+           for r in did_leave_one_state_out(spark, sf001).collect()}
+    rows = model_input_frame(spark, sf001).join(unit_states(spark, sf001), "id_municipio", "left")
+    states = sorted(r[0] for r in rows.select("sigla_uf").where(F.col("sigla_uf").isNotNull()).distinct().collect())
+    assert {k[0] for k in got} == set(states)
+    for state in states[:4]:
+        kept = rows.where(F.col("sigla_uf").isNull() | (F.col("sigla_uf") != state))
+        for r in did_table(kept, with_interval=False).collect():
+            g = got[(state, r["disciplina"], r["term"])]
+            for c in STATS:
+                assert _same(g[c], r[c]), (state, r["term"], c, g[c], r[c])
