@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelspark.operators.fixed_effects import absorb_slope, period_values, twfe
+from panelspark.operators.fixed_effects import TwfeFit, absorb_slope, period_values, twfe
 from panelspark.operators.regression import ols, wald_test
 from panelspark.plans.did import model_input_frame, network_model_input
 from panelspark.session import materialize
@@ -132,27 +132,50 @@ def event_terms(periods, reference: int = REFERENCE_YEAR) -> list[tuple[int, str
     return [(p, f"_ev{p}") for p in periods if p != reference]
 
 
-def event_study_fit(spark: SparkSession, root: str, reference: int = REFERENCE_YEAR):
-    rows = model_rows(spark, root)
+def event_fit(rows: DataFrame, by=SEGMENT, reference: int = REFERENCE_YEAR):
+    """TWFE fit of the outcome on treated-by-edition indicators for every
+    edition but ``reference``, per segment (``by``)."""
     periods = period_values(rows, "ano")
     terms = event_terms(periods, reference)
     rows = rows.withColumns({name: (F.col("sem_estrategia") * (F.col("ano") == p).cast("int")).cast("double")
                              for p, name in terms})
-    fe = twfe(rows, "media", [name for _, name in terms], unit="id_municipio", time="ano", by=SEGMENT,
+    fe = twfe(rows, "media", [name for _, name in terms], unit="id_municipio", time="ano", by=list(by),
               periods=periods)
     return fe, terms
 
 
-def event_study(spark: SparkSession, root: str) -> DataFrame:
-    """Treated-control differences per edition relative to 2019, with unit
-    and year effects, per subject."""
-    fe, terms = event_study_fit(spark, root)
+def event_study_fit(spark: SparkSession, root: str, reference: int = REFERENCE_YEAR):
+    return event_fit(model_rows(spark, root), SEGMENT, reference)
+
+
+def event_table(fe: TwfeFit, terms, by) -> DataFrame:
+    """One row per segment and non-reference edition: the indicator's
+    coefficient and unit-clustered error (NULL when not estimable)."""
+    by = list(by)
     offset = len(fe.dummies)
     entries = F.array(*[F.struct(F.lit(p).alias("ano"), F.col("beta")[offset + i].alias("estimate"),
                                  F.col("std_errors")[offset + i].alias("std_error"))
                         for i, (p, _) in enumerate(terms)])
-    return fe.fit.segments.select(*SEGMENT, F.explode(entries).alias("_e")).select(
-        *SEGMENT, F.col("_e.ano").cast("int").alias("ano"), "_e.estimate", "_e.std_error")
+    return fe.fit.segments.select(*by, F.explode(entries).alias("_e")).select(
+        *by, F.col("_e.ano").cast("int").alias("ano"), "_e.estimate", "_e.std_error")
+
+
+def event_study(spark: SparkSession, root: str) -> DataFrame:
+    """Treated-control differences per edition relative to 2019, with unit
+    and year effects, per subject."""
+    fe, terms = event_study_fit(spark, root)
+    return event_table(fe, terms, SEGMENT)
+
+
+def event_study_by_network(spark: SparkSession, root: str) -> DataFrame:
+    """Event study per subject and real school network on the network-level
+    outcome panel: treated-control differences per edition relative to 2019,
+    with unit and year effects within each network, clustered by unit.  An
+    edition a network cannot estimate (no treated row that year, say) is
+    NULL."""
+    by = [*SEGMENT, "rede"]
+    fe, terms = event_fit(materialize(network_model_input(spark, root)), by)
+    return event_table(fe, terms, by)
 
 
 def pre_trend_test(spark: SparkSession, root: str) -> DataFrame:

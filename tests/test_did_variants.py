@@ -117,3 +117,55 @@ def test_leave_one_state_out_equals_fits_without_each_state(spark, sf001):
             g = got[(state, r["disciplina"], r["term"])]
             for c in STATS:
                 assert _same(g[c], r[c]), (state, r["term"], c, g[c], r[c])
+
+
+def test_event_study_by_network_matches_dummy_regression(spark, sf001):
+    import numpy as np
+
+    from panelspark.plans.did import network_model_input
+    from panelspark.plans.fixed_effects import REFERENCE_YEAR, event_study_by_network
+
+    pdf = network_model_input(spark, sf001).toPandas()
+    got = {(r["disciplina"], r["rede"], r["ano"]): r for r in event_study_by_network(spark, sf001).collect()}
+    years = sorted(pdf["ano"].unique())
+    events = [y for y in years if y != REFERENCE_YEAR]
+    assert len(got) == pdf.groupby(["disciplina", "rede"]).ngroups * len(events)
+    checked = 0
+    for (subject, network), part in pdf.groupby(["disciplina", "rede"]):
+        units = sorted(part["id_municipio"].unique())
+        cl = part["id_municipio"].to_numpy()
+        yr = part["ano"].to_numpy()
+        treated = part["sem_estrategia"].to_numpy(dtype=float)
+        cols = [(cl == u).astype(float) for u in units]
+        cols += [(yr == y).astype(float) for y in years[1:]]
+        cols += [treated * (yr == y) for y in events]
+        kept, basis = [], np.zeros((len(part), 0))
+        for j, c in enumerate(cols):
+            trial = np.column_stack([basis, c])
+            if np.linalg.matrix_rank(trial, tol=1e-8 * max(1.0, np.abs(trial).max())) > basis.shape[1]:
+                kept.append(j)
+                basis = trial
+        X = basis
+        y = part["media"].to_numpy(dtype=float)
+        inv = np.linalg.inv(X.T @ X)
+        b = inv @ X.T @ y
+        e = y - X @ b
+        meat = sum(np.outer(X[cl == u].T @ e[cl == u], X[cl == u].T @ e[cl == u]) for u in units)
+        n = len(y)
+        # With no residual degrees of freedom (or one unit) there is no error.
+        V = n / (n - X.shape[1]) * inv @ meat @ inv if n > X.shape[1] and len(units) >= 2 else None
+        first_event = len(units) + len(years) - 1
+        for i, y_event in enumerate(events):
+            r = got[(subject, network, int(y_event))]
+            j = first_event + i
+            if j not in kept:
+                assert r["estimate"] is None and r["std_error"] is None
+                continue
+            pos = kept.index(j)
+            assert math.isclose(r["estimate"], b[pos], rel_tol=1e-6, abs_tol=1e-8)
+            if V is None:
+                assert r["std_error"] is None
+                continue
+            assert math.isclose(r["std_error"], math.sqrt(V[pos, pos]), rel_tol=1e-6)
+            checked += 1
+    assert checked > 0
