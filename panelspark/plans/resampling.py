@@ -155,7 +155,15 @@ def _det3(a, b, c, d, e, f, g, h, i):
 def wild_cluster_bootstrap(spark: SparkSession, root: str, replicates: int = 999,
                            seed: int = 5101) -> DataFrame:
     """Wild cluster bootstrap p-value of the DiD effect per subject, with the
-    null of no effect imposed and Rademacher weights per unit.
+    null of no effect imposed and Rademacher weights per unit (see
+    :func:`wild_bootstrap_table`)."""
+    return wild_bootstrap_table(model_input_frame(spark, root), replicates, seed)
+
+
+def wild_bootstrap_table(model: DataFrame, replicates: int = 999, seed: int = 5101) -> DataFrame:
+    """Wild cluster bootstrap of the DiD per subject over model rows
+    (disciplina, id_municipio, media, sem_estrategia, pos), with the null of
+    no effect imposed and Rademacher weights per unit.
 
     The restricted model ``media ~ 1 + treated + post`` is fitted per subject
     from the four cell counts and sums (a 3 x 3 system solved in closed
@@ -170,7 +178,6 @@ def wild_cluster_bootstrap(spark: SparkSession, root: str, replicates: int = 999
     replicate, unit) and every step is an aggregation with a map-side
     combine; no replicate touches row-level data.
     """
-    model = model_input_frame(spark, root)
     cell = F.col("sem_estrategia") + 2 * F.col("pos")
     per_unit = model.groupBy("disciplina", "id_municipio").agg(
         *[F.count(F.when(cell == c, 1)).cast("double").alias(f"k{c}") for c in _CELLS],
@@ -228,8 +235,11 @@ def wild_cluster_bootstrap(spark: SparkSession, root: str, replicates: int = 999
     summary = draws.groupBy("disciplina").agg(
         F.count("t").alias("valid_replicates"),
         F.sum(F.when(F.abs(F.col("t")) >= F.abs(F.col("t_stat")), 1).otherwise(0)).alias("_extreme"))
-    out = observed.join(summary, "disciplina")
+    # A subject with an empty cell or a single unit is not identified: it
+    # keeps its row, with NULL statistics and no valid replicate.
+    out = totals.select("disciplina").join(observed.join(summary, "disciplina"), "disciplina", "left")
     return out.select("disciplina", "estimate", "t_stat",
                       F.when(F.col("valid_replicates") > 0,
                              F.col("_extreme") / F.col("valid_replicates")).alias("p_value"),
-                      F.lit(replicates).alias("replicates"), "valid_replicates")
+                      F.lit(replicates).alias("replicates"),
+                      F.coalesce(F.col("valid_replicates"), F.lit(0)).alias("valid_replicates"))

@@ -57,3 +57,23 @@ def test_wild_bootstrap_matches_refitting_each_replicate(spark, sf001):
         assert math.isclose(row["t_stat"], t_obs, rel_tol=1e-8)
         assert row["valid_replicates"] == REPLICATES
         assert math.isclose(row["p_value"], extreme / REPLICATES, abs_tol=1e-12)
+
+
+def test_wild_bootstrap_keeps_unidentified_subjects(spark):
+    from panelspark.plans.resampling import wild_bootstrap_table
+
+    # Made-up model rows: LP has all four cells over three units; MT has no
+    # treated row in the post period, so its DiD is not identified.
+    rows = []
+    for unit, treated in [(1, 1), (2, 0), (3, 0), (4, 1)]:
+        for year, post in [(2017, 0), (2019, 0), (2021, 1)]:
+            rows.append(("LP", unit, 200.0 + 3 * unit + 2 * post - 4 * treated * post + year % 7, treated, post))
+            if not (treated and post):
+                rows.append(("MT", unit, 210.0 + unit + year % 5, treated, post))
+    df = spark.createDataFrame(rows, "disciplina string, id_municipio long, media double, "
+                                     "sem_estrategia int, pos int")
+    got = {r["disciplina"]: r for r in wild_bootstrap_table(df, replicates=19, seed=3).collect()}
+    assert set(got) == {"LP", "MT"}
+    assert got["LP"]["estimate"] is not None and got["LP"]["valid_replicates"] > 0
+    assert got["MT"]["estimate"] is None and got["MT"]["p_value"] is None
+    assert got["MT"]["valid_replicates"] == 0 and got["MT"]["replicates"] == 19
