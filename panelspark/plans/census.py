@@ -37,13 +37,21 @@ def stage_band(stage: str = "etapa_ensino"):
 
 
 def distinct_enrolments(enrolments: DataFrame) -> DataFrame:
-    """One row per enrolment id (rows sharing an id are identical)."""
-    return enrolments.dropDuplicates(["id_matricula"])
+    """One row per enrolment id, for any projection that keeps the id.
+
+    Rows sharing an id are identical, so dropping exact copies is the same
+    as keeping one row per id.  ``distinct`` runs as a hash aggregation that
+    combines copies map-side and shuffles on all columns (the id among them,
+    so evenly), where keeping the first row per id would sort every task's
+    rows to aggregate its string columns.
+    """
+    return enrolments.distinct()
 
 
 def distinct_schools(census: DataFrame) -> DataFrame:
-    """One row per (school, year) (rows sharing both are identical)."""
-    return census.dropDuplicates(["id_escola", "ano"])
+    """One row per (school, year): rows sharing both are identical, so this
+    drops exact copies, as :func:`distinct_enrolments` does."""
+    return census.distinct()
 
 
 # --- jobs -----------------------------------------------------------------

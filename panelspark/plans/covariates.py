@@ -71,7 +71,9 @@ def primary_enrolment_frame(spark: SparkSession, root: str, year: int = BASELINE
     enr = read_table(spark, root, "enrolments").where(
         (F.col("ano") == year) & F.col("etapa_ensino").isin(PRIMARY_STAGE_CODES)
         & F.col("rede").isin(VALID_NETWORK_CODES)).select("ano", "id_municipio", "id_matricula")
-    counts = enr.dropDuplicates(["id_matricula"]).groupBy("ano", "id_municipio").agg(
+    # Rows sharing an enrolment id are copies: distinct keeps one per id as a
+    # hash aggregation on (ano, unit, id), which the id spreads evenly.
+    counts = enr.distinct().groupBy("ano", "id_municipio").agg(
         F.count(F.lit(1)).alias("numero_alunos"))
     joined = counts.join(child_population_frame(spark, root, year), ["ano", "id_municipio"])
     return joined.select("ano", "id_municipio", "numero_alunos",
