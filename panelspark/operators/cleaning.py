@@ -75,10 +75,15 @@ def threshold_rows(df: DataFrame, column: str, op: str, cutoff: float) -> DataFr
 def latest_per_key(df: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """One row per key: the row with the greatest ``order`` value.
 
-    Implemented as a ``max_by`` aggregation, which combines map-side before
-    the shuffle, so a key with many releases costs no more than one row per
-    partition.  Rows tied on key and ``order`` must be identical.
+    Each other column is its own ``max_by(column, order)``.  Rows tied on key
+    and ``order`` must be identical, so the columns all come from the same
+    latest row, and a NULL value in that row stays NULL.  The aggregation
+    combines map-side before the shuffle, so a key with many releases costs
+    no more than one row per partition.  For fixed-width columns (numbers,
+    timestamps) the buffers are fixed-width and Spark hash-aggregates
+    instead of sorting every task's rows, as it must for one struct of all
+    the columns.
     """
     rest = [c for c in df.columns if c not in key]
-    latest = df.groupBy(*key).agg(F.max_by(F.struct(*[F.col(c) for c in rest]), F.col(order)).alias("_row"))
-    return latest.select(*[F.col(c) for c in key], *[F.col("_row")[c].alias(c) for c in rest]).select(*df.columns)
+    latest = df.groupBy(*key).agg(*[F.max_by(F.col(c), F.col(order)).alias(c) for c in rest])
+    return latest.select(*df.columns)
