@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from panelspark.functions.scalar import NETWORK_CODES, decode_network, product_of_means_rounded, recode_network
 from panelspark.operators.joins import flag_members
 from panelspark.operators.regression import ols
-from panelspark.plans.scores import current_scores
 from panelspark.plans.survey import treated_units
 from panelspark.sources.files import store
 from panelspark.sources.tables import read_table

@@ -14,18 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelspark.functions.scalar import effect_direction, exact_mean_rounded, post_indicator, significance_stars
+from panelspark.functions.scalar import effect_direction, post_indicator, significance_stars
 from panelspark.operators.joins import flag_members
 from panelspark.operators.pooled_did import pooled_did
 from panelspark.operators.ranking import global_row_number
 from panelspark.operators.regression import OlsFit, durbin_watson as dw_statistic, ols, wald_test, with_omnibus
 from panelspark.plans.scores import (
-    PANEL_LOCATION,
-    REAL_NETWORKS,
     build_panel,
     current_scores,
     outcome_rows,
-    panel_rows,
 )
 from panelspark.plans.survey import clean_survey, treated_units
 from panelspark.session import materialize, table_path
