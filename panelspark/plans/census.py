@@ -59,13 +59,13 @@ def distinct_schools(census: DataFrame) -> DataFrame:
 def enrolments_clean_write(spark: SparkSession, root: str) -> DataFrame:
     """Distinct enrolments stored by year, replacing only the years present."""
     clean = distinct_enrolments(read_table(spark, root, "enrolments"))
-    return store(spark, clean, "enrolments_clean", partition_by=["ano"], only_present_partitions=True)
+    return store(spark, clean, "enrolments_clean", partition_by=["ano"])
 
 
 def school_census_clean(spark: SparkSession, root: str) -> DataFrame:
     """One row per school and year, stored by year."""
     clean = distinct_schools(read_table(spark, root, "school_census"))
-    return store(spark, clean, "school_census_clean", partition_by=["ano"], only_present_partitions=True)
+    return store(spark, clean, "school_census_clean", partition_by=["ano"])
 
 
 def enrolment_counts_by_stage(spark: SparkSession, root: str) -> DataFrame:

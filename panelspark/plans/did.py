@@ -25,7 +25,7 @@ from panelspark.plans.scores import (
     outcome_rows,
 )
 from panelspark.plans.survey import clean_survey, treated_units
-from panelspark.session import materialize, table_path
+from panelspark.session import materialize, new_table_path
 from panelspark.sources.files import read_parquet, store, write_parquet
 from panelspark.sources.tables import read_table
 
@@ -161,15 +161,13 @@ def condition_number(spark: SparkSession, root: str) -> DataFrame:
 
 
 def did_results_write(spark: SparkSession, root: str) -> DataFrame:
-    """Fit every subject once; store coefficients and fit statistics
-    partitioned by subject (replacing only the fitted subjects) and return
-    the stored coefficients."""
+    """Fit every subject once, store coefficients and fit statistics
+    partitioned by subject, and return the stored coefficients."""
     fit = fit_did(model_input_frame(spark, root))
     fit.segments = materialize(fit.segments)
-    coef_path = table_path(spark, "did_coefficients")
-    write_parquet(did_coefficients(fit), coef_path, ["disciplina"], only_present_partitions=True)
-    write_parquet(fit_statistics(fit), table_path(spark, "did_fit_statistics"), ["disciplina"],
-                  only_present_partitions=True)
+    coef_path = new_table_path(spark, "did_coefficients")
+    write_parquet(did_coefficients(fit), coef_path, ["disciplina"])
+    write_parquet(fit_statistics(fit), new_table_path(spark, "did_fit_statistics"), ["disciplina"])
     schema = did_coefficients(fit).schema
     return read_parquet(spark, coef_path, schema)
 

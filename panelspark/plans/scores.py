@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from panelspark.functions.scalar import exact_mean_if, exact_mean_rounded
 from panelspark.operators.aggregates import histogram
 from panelspark.operators.cleaning import latest_per_key
-from panelspark.session import table_path
+from panelspark.session import new_table_path
 from panelspark.sources.files import read_csv, store, write_csv
 from panelspark.sources.schemas import SCORE_KEY
 from panelspark.sources.tables import read_table
@@ -189,7 +189,7 @@ def export_panel_csv(spark: SparkSession, panel: DataFrame, folder: str, subject
 def score_panel_csv_export(spark: SparkSession, root: str) -> DataFrame:
     """Save each subject's panel as a CSV folder and read it back."""
     panel = store(spark, score_panel_frame(spark, root), "score_panel", partition_by=["disciplina"])
-    return export_panel_csv(spark, panel, table_path(spark, "score_panel_csv"))
+    return export_panel_csv(spark, panel, new_table_path(spark, "score_panel_csv"))
 
 
 def exact_round_sql(expr: str, scale: int = 2) -> str:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.scalar import is_present, nan_to_null
 from panelspark.operators.aggregates import histogram, label_frequencies
 from panelspark.operators.cleaning import not_in, threshold_rows
-from panelspark.session import table_path
+from panelspark.session import new_table_path
 from panelspark.sources.files import store, write_parquet
 from panelspark.sources.tables import read_table
 
@@ -128,11 +128,11 @@ def survey_validation_report(spark: SparkSession, root: str) -> DataFrame:
     quarantine, so the report and the quarantine agree row for row.
     """
     tagged = validation_reasons(read_table(spark, root, "survey_sheet"))
-    path = table_path(spark, "survey_validation")
+    path = new_table_path(spark, "survey_validation")
     write_parquet(tagged, path, partition_by=["reason"])
     stored = spark.read.parquet(path)
     quarantine = stored.where(~F.col("reason").isin("kept", "missing_share"))
-    write_parquet(quarantine, table_path(spark, "survey_quarantine"))
+    write_parquet(quarantine, new_table_path(spark, "survey_quarantine"))
     return stored.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -2,7 +2,7 @@
 
 Jobs write their result tables under one shared folder.  On a cluster that
 folder is the one named by ``spark.checkpoint.dir`` (or, if the user prefers a
-separate location, ``panelspark.output.dir``).  Only in local mode, where no
+separate location, ``spark.panelspark.output.dir``).  Only in local mode, where no
 folder is configured, a fresh private folder is created and registered as the
 checkpoint directory.
 """
@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_CONF = "panelspark.output.dir"
+OUTPUT_CONF = "spark.panelspark.output.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -50,7 +51,7 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors for written tables and checkpoints.
 
-    Order of preference: ``panelspark.output.dir``, then ``spark.checkpoint.dir``.
+    Order of preference: ``spark.panelspark.output.dir``, then ``spark.checkpoint.dir``.
     When neither is set and the session is local, a new private folder is made
     and registered as the checkpoint directory for the rest of the session.
     A cluster session without either setting is an error: a machine-local
@@ -84,10 +85,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def table_path(spark: SparkSession, name: str) -> str:
-    """Location of the result table ``name`` inside the shared folder."""
+    """Lasting location in the shared folder of a table that streams maintain."""
     return os.path.join(shared_dir(spark), "tables", name)
 
 
+def new_table_path(spark: SparkSession, name: str) -> str:
+    """A fresh location in the shared folder for one run's table ``name``.
+
+    Every call gives another path, so runs over other inputs and sessions that
+    share the folder neither mix nor replace each other's rows.
+    """
+    return os.path.join(shared_dir(spark), "tables", f"{name}-{uuid.uuid4().hex}")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the reliable checkpoint folder and return a frame
     that reads it, cutting the lineage.

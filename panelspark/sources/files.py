@@ -13,22 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from panelspark.session import table_path
+from panelspark.session import new_table_path
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                  only_present_partitions: bool = False) -> None:
-    """Write ``df`` as Parquet, replacing earlier output.
-
-    With ``only_present_partitions`` the overwrite is dynamic: partitions
-    that receive no rows keep their earlier files.
-    """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if only_present_partitions:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` as Parquet, replacing earlier output at ``path``."""
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -41,11 +31,14 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return df.select(*schema.fieldNames()) if schema is not None else df
 
 
-def store(spark: SparkSession, df: DataFrame, name: str, partition_by: Sequence[str] = (),
-          only_present_partitions: bool = False) -> DataFrame:
-    """Write ``df`` as the result table ``name`` and return it read back."""
-    path = table_path(spark, name)
-    write_parquet(df, path, partition_by, only_present_partitions)
+def store(spark: SparkSession, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as this run's result table ``name`` and return it read back.
+
+    The result holds exactly the rows of ``df``: each call writes to its own
+    folder, so it neither returns nor disturbs what other runs stored.
+    """
+    path = new_table_path(spark, name)
+    write_parquet(df, path, partition_by)
     return read_parquet(spark, path, df.schema)
 
 
