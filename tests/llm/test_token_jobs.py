@@ -161,8 +161,9 @@ def test_forward_recursion_equals_summing_all_paths():
 
 
 def test_model_beats_word_frequencies_on_held_out_texts(spark):
-    # Two made-up languages that share no words.
-    texts = [prose(i, 200) if i % 2 else prose(i, 200).translate(str.maketrans("aeiou", "âêîôû")) for i in range(120)]
+    # Two made-up languages of 80 words each that share no words.
+    random = np.random.default_rng(5)
+    texts = [" ".join(f"{'xy'[i % 2]}{n}" for n in random.integers(0, 80, 200)) for i in range(120)]
     rows = hidden_markov.score_texts(documents(spark, texts + odd_texts()[:6]), F.col("doc_id") % 7 == 2).collect()
     held = [r for r in rows if r["held_out"]]
     assert len(rows) == 126 and sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
