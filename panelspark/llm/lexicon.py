@@ -34,10 +34,10 @@ OUTPUT_BYTES = 1 << 22
 def compile_lexicon(entries: dict[bytes, bytes]):
     """Pack words and their ids (4 bytes each) into one array.
 
-    Layout: numbers of edges, states and words; then per edge its key
-    ``state * 256 + byte`` in rising order, its target, and the words it skips;
-    then per state whether a word ends there; then where each word's ids start;
-    then all ids.
+    Layout: numbers of states, columns and words, and the first state; then the
+    column of each byte (0: in no word); then per state and column the state
+    that follows (from 1) above the number of words it skips; then per state
+    whether a word ends there; then where each word's ids start; then all ids.
     """
     import numpy as np
 
@@ -57,34 +57,40 @@ def compile_lexicon(entries: dict[bytes, bytes]):
         return states.setdefault((ends, tuple(edges)), len(states))
 
     root = state(0, len(words), 0)
-    edges = sorted((number << 8 | byte, target, skip) for (_, out), number in states.items() for byte, target, skip in out)
-    ends = [ends for ends, _ in states]
+    used = sorted({byte for word in words for byte in word})
+    columns = np.zeros(256, "<u8")
+    columns[used] = range(1, len(used) + 1)
+    follow = np.zeros((len(states), len(used) + 1), "<u8")
+    for (_, edges), number in states.items():
+        for byte, target, skip in edges:
+            follow[number, int(columns[byte])] = target + 1 << 32 | skip
     starts = np.cumsum([0] + [len(entries[w]) // 4 for w in words])
     ids = np.frombuffer(b"".join(entries[w] for w in words), "<u4")
-    columns = list(zip(*edges)) or [(), (), ()]
-    return np.concatenate([np.asarray(x, "<u8") for x in ([len(edges), len(states), len(words), root], *columns, ends, starts, ids)])
+    sizes = [*follow.shape, len(words), root]
+    return np.concatenate([np.asarray(x, "<u8") for x in (
+        sizes, columns, follow.ravel(), [ends for ends, _ in states], starts, ids)])
 
 
 class Lexicon:
     """Look-ups in a compiled lexicon."""
 
     def __init__(self, packed):
-        edges, states, words, self.root = (int(x) for x in packed[:4])
+        states, self.width, words, self.root = (int(x) for x in packed[:4])
         parts, at = [], 4
-        for size in (edges, edges, edges, states, words + 1):
-            parts.append(memoryview(packed[at:at + size]))
+        for size in (256, states * self.width, states, words + 1):
+            parts.append(packed[at:at + size])
             at += size
-        self.keys, self.targets, self.skips, self.ends, self.starts = parts
+        self.columns = bytes(parts[0].astype("u1"))
+        self.follow, self.ends, self.starts = (memoryview(x) for x in parts[1:])
         self.ids = packed[at:]
 
     def find(self, word: str) -> bytes | None:
-        state, number = self.root, 0
-        for byte in word.encode("utf-8", "surrogatepass"):
-            key = state << 8 | byte
-            at = bisect_left(self.keys, key)
-            if at == len(self.keys) or self.keys[at] != key:
+        state, number, follow, width = self.root, 0, self.follow, self.width
+        for column in word.encode("utf-8", "surrogatepass").translate(self.columns):
+            step = follow[state * width + column]
+            if not step:
                 return None
-            state, number = self.targets[at], number + self.skips[at]
+            state, number = (step >> 32) - 1, number + (step & 0xFFFFFFFF)
         return self.ids[self.starts[number]:self.starts[number + 1]].astype("<u4").tobytes() if self.ends[state] else None
 
 
@@ -115,12 +121,13 @@ def share_lexicon(spark: SparkSession, words: list[str], vocabulary: str) -> str
 
 
 @lru_cache(maxsize=1)
-def _worker_tools(vocabulary: str, name: str) -> tuple[WordEncoder, dict[int, str]]:
+def _worker_tools(vocabulary: str, name: str) -> tuple[WordEncoder, list[str]]:
     """Encoder with the mapped lexicon, and the token of each id, per worker."""
     import numpy as np
 
     encoder = WordEncoder(vocabulary, Lexicon(np.load(SparkFiles.get(name), mmap_mode="r")).find)
-    return encoder, {i: t for t, i in encoder.tokenizer.get_vocab(with_added_tokens=True).items()}
+    size = encoder.tokenizer.get_vocab_size(with_added_tokens=True)
+    return encoder, [encoder.tokenizer.id_to_token(i) for i in range(size)]
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -132,7 +139,6 @@ def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
     name = share_lexicon(docs.sparkSession, frequent_words(docs), vocabulary)
 
     def encode(batches: Iterator) -> Iterator:
-        import numpy as np
         import pyarrow as pa
 
         encoder, tokens = _worker_tools(vocabulary, name)
@@ -141,7 +147,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
             types = batch.schema.field(0).type, pa.binary(), pa.string()
             for at, ids in enumerate(encoder.encode(x.as_py() for x in batch.column(1))):
                 # The vocabulary has no decoder of its own: tokens are joined by spaces.
-                text = " ".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+                text = " ".join(map(tokens.__getitem__, memoryview(ids).cast("I")))
                 rows.append((batch.column(0)[at].as_py(), ids, text))
                 size += len(ids) + len(text)
                 if size > OUTPUT_BYTES or at + 1 == batch.num_rows:
