@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,7 @@ from panelspark.sources.tables import table_file
 
 STATES = 4
 ROUNDS = 6
+PRIOR_TOKENS = 1000
 CLASSES = 1 << 14
 # Words whose counts every worker holds.  Others find theirs by a join.
 COMMON_WORDS = 1 << 16
@@ -54,34 +56,40 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return words.groupBy("word").count().groupBy(ascii_lower(F.col("word")).alias("word")).agg(F.sum("count").alias("count"))
 
 
+def _outputs(places, rare_place: int) -> bytes:
+    """The outputs of words, given by their places in order of frequency, and
+    of the end of the text."""
+    import numpy as np
+
+    outputs = np.where(places == rare_place, OTHER, np.minimum(places, OTHER))
+    return np.append(outputs, END).astype("<u2").tobytes()
+
+
 def _encoded(docs: DataFrame, common: list[tuple[str, int]], end_count: int) -> DataFrame:
     """Outputs of each text and sums over its common words; words that are not
     common are listed with how often they occur."""
-    shared = docs.sparkSession.sparkContext.broadcast({w.encode(): (min(i, OTHER), n) for i, (w, n) in enumerate(common)})
+    shared = docs.sparkSession.sparkContext.broadcast([(w.encode(), n) for w, n in common])
 
     def encode(batches: Iterator) -> Iterator:
         import numpy as np
         import pyarrow as pa
 
-        known = shared.value
+        places = {w: i for i, (w, _) in enumerate(shared.value)}
+        rare_place = len(places)
+        word_logs = np.log10([n + 1 for _, n in shared.value] + [1])
         rare_type = pa.list_(pa.struct([("word", pa.string()), ("times", pa.int64())]))
-        output = {word: c for word, (c, _) in known.items()}
         for batch in batches:
             rows = []
             for doc_id, held_out, text in zip(*(c.to_pylist() for c in batch.columns)):
                 words = (text or "").encode("utf-8", "surrogatepass").lower().split()  # lowers A-Z only
-                classes = np.fromiter((output.get(w, OTHER) for w in words), "<u2", len(words))
-                times = Counter(words)
-                rare = [{"word": w.decode("utf-8", "surrogatepass"), "times": n} for w, n in times.items() if w not in known]
-                logs = other = seen = others = 0.0
-                for w, n in times.items():
-                    c, count = known.get(w, (OTHER, None))
-                    others += n * (c == OTHER)
-                    if count is not None:
-                        log = n * math.log10(count + 1)
-                        logs, seen, other = logs + log, seen + n, other + log * (c == OTHER)
-                rows.append((doc_id, held_out, len(words) + 1, int(seen) + (end_count > 0), logs + math.log10(end_count + 1),
-                             int(others), other, np.append(classes, np.uint16(END)).astype("<u2").tobytes(), rare))
+                at = np.fromiter(map(places.get, words, repeat(rare_place)), np.int64, len(words))
+                logs, other = word_logs[at], at >= OTHER
+                unknown = np.flatnonzero(at == rare_place)
+                rare = [{"word": w.decode("utf-8", "surrogatepass"), "times": n}
+                        for w, n in Counter(map(words.__getitem__, unknown.tolist())).items()]
+                rows.append((doc_id, held_out, len(words) + 1, len(words) - len(unknown) + (end_count > 0),
+                             logs.sum() + math.log10(end_count + 1), np.count_nonzero(other | (at == rare_place)),
+                             logs[other].sum(), _outputs(at, rare_place), rare))
             if rows:
                 types = (batch.schema.field(0).type, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.int64(),
                          pa.float64(), pa.binary(), rare_type)
@@ -175,15 +183,14 @@ def log10_probabilities(model: Model, segments, sizes) -> list[float]:
     return results
 
 
-def first_model(frequencies: list[int]) -> Model:
-    """Word shares, disturbed a little differently in each state."""
+def first_model(shares) -> Model:
+    """Overall output shares, disturbed a little differently in each state."""
     import numpy as np
 
     noise = np.random.default_rng(7).uniform(0.5, 1.5, (FILLER, STATES))
-    outputs = (np.asarray(frequencies, float)[:, None] + 1) * noise
     moves = np.full((STATES, STATES), 0.1 / (STATES - 1))
     np.fill_diagonal(moves, 0.9)
-    return Model(np.full(STATES, 1 / STATES), moves, _with_filler(outputs))
+    return Model(np.full(STATES, 1 / STATES), moves, _with_filler(shares[:, None] * noise))
 
 
 def _with_filler(outputs):
@@ -192,8 +199,9 @@ def _with_filler(outputs):
     return np.vstack([outputs / outputs.sum(axis=0), np.ones(STATES)])
 
 
-def next_model(model: Model, encoded: DataFrame) -> Model:
-    """One Baum-Welch round over all texts in ``encoded``."""
+def next_model(model: Model, encoded: DataFrame, shares) -> Model:
+    """One Baum-Welch round over all texts in ``encoded``.  The overall output
+    shares count as ``PRIOR_TOKENS`` more tokens in each state."""
     import numpy as np
 
     shared = encoded.sparkSession.sparkContext.broadcast(model)
@@ -223,7 +231,7 @@ def next_model(model: Model, encoded: DataFrame) -> Model:
     shared.destroy()
     moves = totals[FILLER:FILLER + STATES] + 1e-3
     before = totals[-1] + 1e-3
-    return Model(before / before.sum(), moves / moves.sum(axis=1, keepdims=True), _with_filler(totals[:FILLER] + 1e-2))
+    return Model(before / before.sum(), moves / moves.sum(axis=1, keepdims=True), _with_filler(totals[:FILLER] + PRIOR_TOKENS * shares[:, None]))
 
 
 def _scores(encoded: DataFrame, model: Model) -> DataFrame:
@@ -253,6 +261,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     (this model), both log10 probabilities.  A NULL or empty text is its end
     alone.  Without training texts every word is unknown.
     """
+    import numpy as np
+
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     counts = store(spark, word_counts(docs.where("not held_out")), "word_counts")
@@ -261,12 +271,15 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     common = [tuple(r) for r in counts.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).collect()]
     encoded = store(spark, _encoded(docs, common, ends), "encoded_texts")
 
-    frequencies = [n for _, n in common[:CLASSES]]
-    other_words, other_kinds = words - sum(frequencies), distinct - len(frequencies)
-    frequencies += [0] * (CLASSES - len(frequencies)) + [other_words, ends]
-    model = first_model(frequencies)
+    frequent = [n for _, n in common[:CLASSES]]
+    other_words, other_kinds = words - sum(frequent), distinct - len(frequent)
+    shares = np.zeros(FILLER)  # outputs without a word never occur
+    shares[:len(frequent)] = np.array(frequent) + 1
+    shares[OTHER], shares[END] = other_words + 1, ends + 1
+    shares /= shares.sum()
+    model = first_model(shares)
     for _ in range(ROUNDS):
-        model = next_model(model, encoded.where("not held_out"))
+        model = next_model(model, encoded.where("not held_out"), shares)
 
     rare = encoded.select("doc_id", F.explode("rare").alias("r")).select("doc_id", "r.word", "r.times")
     found = F.coalesce("count", F.lit(0))
