@@ -54,8 +54,8 @@ def _betacf(a: float, b: float, x: float) -> float:
         delta = d * c
         h *= delta
         if abs(delta - 1.0) < 1e-15:
-            break
-    return h
+            return h
+    raise ArithmeticError(f"the incomplete beta function did not converge at {a}, {b}, {x}")
 
 
 def betainc_reg(a: float, b: float, x: float) -> float:
@@ -144,6 +144,27 @@ def erfc_column(x: Column) -> Column:
     return F.when(x < ERFC_SPLIT, series).when(x >= ERFC_SPLIT, fraction)
 
 
+def t_quantile_975(df: float) -> float:
+    """The 0.975 quantile of Student's t, by bisection of its tail."""
+    low, high = 0.0, 2.0
+    while t_two_sided(high, df) > 0.05:
+        high *= 2
+    for _ in range(100):
+        middle = (low + high) / 2
+        low, high = (middle, high) if t_two_sided(middle, df) > 0.05 else (low, middle)
+    return high
+
+
+@pandas_udf(DoubleType())
+def _t_quantile_udf(df: pd.Series) -> pd.Series:
+    return df.map(lambda v: t_quantile_975(v) if v >= 1 else None).astype("float64")
+
+
+def t_half_width(df: Column) -> Column:
+    """Half the width of a 95% interval in standard errors, by Student's t."""
+    return _t_quantile_udf(df.cast("double"))
+
+
 def normal_p_value(z: str | Column) -> Column:
     """Two-sided standard-normal p-value of a z column: erfc(|z| / sqrt 2).
     NULL for a NULL or NaN z, 0 for an infinite one."""

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.scalar import exact_mean_rounded
-from panelspark.operators.joins import join_small
 
 
 def panel_mean(df: DataFrame, keys: Sequence[str], value: str, scale: int = 2,
@@ -78,7 +77,7 @@ def histogram(df: DataFrame, value: str | Column, bins: int = 10, by: Sequence[s
     bounds = bounds.withColumn("_step", (F.col("_hi") - F.col("_lo")) / bins)
 
     lo, hi, step = F.col("_lo"), F.col("_hi"), F.col("_step")
-    joined = join_small(values, bounds, by)
+    joined = values.join(F.broadcast(bounds), by)  # one row per group
     guess = F.least(F.greatest(F.floor((F.col("_v") - lo) / step).cast("int") + 1, F.lit(1)), F.lit(bins))
     joined = joined.withColumn("_b0", guess)
     b0 = F.col("_b0")

@@ -80,6 +80,7 @@ class AbsorbResult:
     slopes: dict
     iterations: int
     converged: dict
+    rounds: dict  # after which each segment's slope settled
 
 
 def absorb_slope(df: DataFrame, y: str, x: str, unit: str, time: str, by: Sequence[str] = (),
@@ -111,6 +112,8 @@ def absorb_slope(df: DataFrame, y: str, x: str, unit: str, time: str, by: Sequen
     previous_slopes: dict = {}
     converged: dict = {}
     slopes: dict = {}
+    rounds: dict = {}
+    variation: dict = {}
     iteration = 0
     older = None
     while iteration < max_iter:
@@ -124,7 +127,8 @@ def absorb_slope(df: DataFrame, y: str, x: str, unit: str, time: str, by: Sequen
             dy, dd = sums.get(key, (0.0, 0.0))
             sums[key] = (dy + r["_dy"], dd + r["_dd"])
         for key, (dy, dd) in sums.items():
-            slope = dy / dd if dd > 1e-300 else None
+            # What is left of a regressor that the effects explain is rounding noise.
+            slope = dy / dd if dd > 1e-18 * variation.setdefault(key, dd) else None
             slopes[key] = slope
             before = previous_slopes.get(key)
             if key not in converged or not converged[key]:
@@ -132,6 +136,7 @@ def absorb_slope(df: DataFrame, y: str, x: str, unit: str, time: str, by: Sequen
                     iteration > 1 and slope is not None and before is not None
                     and abs(slope - before) <= tol * max(abs(slope), 1e-300)) or (
                     slope is None and iteration > 1)
+                rounds[key] = iteration
         previous_slopes = dict(slopes)
         if all(converged.get(k, False) for k in sums):
             break
@@ -150,4 +155,4 @@ def absorb_slope(df: DataFrame, y: str, x: str, unit: str, time: str, by: Sequen
     if older is not None:
         older.unpersist()
     current.unpersist()
-    return AbsorbResult(slopes=slopes, iterations=iteration, converged=converged)
+    return AbsorbResult(slopes=slopes, iterations=iteration, converged=converged, rounds=rounds)

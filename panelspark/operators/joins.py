@@ -1,41 +1,10 @@
-"""Join helpers.
-
-``flag_members`` is the mark join of the study (1 for units in a cohort,
-else 0).  ``join_small`` broadcasts a side only after checking its row count,
-so what is shipped to every executor has a proven size; beyond the bound it
-falls back to an ordinary shuffle join that AQE may still re-plan.
-"""
+"""Mark join: 1 for units in a cohort, else 0."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows shipped to every executor by ``join_small``.  Its
-# small sides hold one row per segment (coefficients, key ranges), far below.
-BROADCAST_ROW_LIMIT = 10_000
-
-
-def join_small(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "inner",
-               limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``big`` with an aggregated ``small`` frame, broadcasting it only
-    when it has at most ``limit`` rows.
-
-    At most ``limit + 1`` rows of ``small`` are fetched.  If they are all of
-    it, the join broadcasts a frame made from exactly those rows: the same
-    rows a broadcast join would ship, with a proven bound, computed once and
-    neither cached nor recomputed.  Otherwise the join is an ordinary
-    shuffle join that AQE may still re-plan.
-    """
-    keys = list(on) if not isinstance(on, str) else on
-    rows = small.limit(limit + 1).collect()
-    if len(rows) <= limit:
-        local = big.sparkSession.createDataFrame(rows, small.schema)
-        return big.join(F.broadcast(local), on=keys, how=how)
-    return big.join(small, on=keys, how=how)
-
 
 def flag_members(df: DataFrame, members: DataFrame, key: str, out: str,
                  member_key: str | None = None) -> DataFrame:

@@ -85,12 +85,10 @@ def fit_logistic(df: DataFrame, label: str, features: Sequence[str], penalty: fl
     reg = np.full(k, penalty)
     reg[0] = 0.0
     converged = False
-    iteration = 0
+    iteration = n = 0
     for iteration in range(1, max_iter + 1):
-        # One row of partial sums per partition (a bounded number, like a
-        # tree aggregation); they are added on the driver.
-        partials = data.mapInPandas(_partial_sums(beta.copy(), names), sum_schema).collect()
-        row = {f.name: sum(r[f.name] for r in partials) for f in sums}
+        partials = data.mapInPandas(_partial_sums(beta.copy(), names), sum_schema)
+        row = partials.agg(*[F.coalesce(F.sum(f.name), F.lit(0.0)).alias(f.name) for f in sums]).head()
         n = row["n"]
         if not n:
             break
@@ -110,5 +108,7 @@ def fit_logistic(df: DataFrame, label: str, features: Sequence[str], penalty: fl
         if np.max(np.abs(step)) <= tol * max(1.0, float(np.max(np.abs(beta)))):
             converged = True
             break
+    if n and not converged:
+        raise RuntimeError(f"the logistic fit did not converge in {iteration} rounds")
     return LogisticFit(intercept=float(beta[0]), coefficients=[float(b) for b in beta[1:]],
                        iterations=iteration, converged=converged)

@@ -123,13 +123,15 @@ def pooled_did(df: DataFrame, y: str, treated: str, post: str, cluster: str, by:
     for j, term in enumerate(terms):
         estimate = sum((F.lit(a) * F.col(f"_m{c}") for c, a in enumerate(CONTRASTS[j]) if a), F.lit(0.0))
         variance = scale * F.col(f"_v{j}")
-        se = F.when(variance > 0, F.sqrt(variance))
+        # Below this share of the squared means a variance is rounding noise.
+        noise = 1e-26 * sum((F.col(f"_m{c}") * F.col(f"_m{c}") for c in range(K)), F.lit(0.0))
+        se = F.when(variance > noise, F.sqrt(variance)).when(variance.isNotNull(), 0.0)
         rows.append(F.struct(F.lit(term).alias("term"),
                              F.when(identified, estimate).alias("estimate"),
                              F.when(identified, se).alias("std_error")))
     table = fit.select(*seg, F.explode(F.array(*rows)).alias("_t")).select(
         *seg, "_t.term", "_t.estimate", "_t.std_error")
-    table = table.withColumn("z", F.col("estimate") / F.col("std_error"))
+    table = table.withColumn("z", F.when(F.col("std_error") > 0, F.col("estimate") / F.col("std_error")))
     table = table.withColumn("p_value", normal_p_value("z"))
     cols = [*by, "term", "estimate", "std_error", "z", "p_value"]
     if with_interval:

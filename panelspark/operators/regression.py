@@ -39,7 +39,6 @@ from panelspark.functions.distributions import (
     normal_two_sided,
     t_two_sided,
 )
-from panelspark.operators.joins import join_small
 from panelspark.session import materialize as write_once
 
 SEGMENT = "_segment"
@@ -319,7 +318,7 @@ def ols(df: DataFrame, y: str, xs: Sequence[str], cluster: str, by: Sequence[str
     seg_fields = [data.schema[c] for c in seg]
     solution = gram.mapInPandas(_solve_segments(k, seg, on_singular), _gram_schema(seg_fields))
 
-    joined = join_small(data, solution.select(*seg, "_bfit", "_ybar"), seg)
+    joined = data.join(F.broadcast(solution.select(*seg, "_bfit", "_ybar")), seg)  # one row per segment
     fitted = F.lit(0.0)
     for j in range(k):
         fitted = fitted + F.col("_bfit")[j] * x[j]
@@ -449,7 +448,7 @@ def durbin_watson(fit: OlsFit, order_by: Sequence[str], buckets: int = 1024) ->
         res = res.withColumn(SEGMENT, F.lit(0))
     first = order_by[0]
     bounds = res.groupBy(*seg).agg(F.min(first).alias("_lo"), F.max(first).alias("_hi"))
-    res = join_small(res, bounds, seg)
+    res = res.join(F.broadcast(bounds), seg)  # one row per segment
     width = (F.col("_hi") - F.col("_lo") + 1).cast("double") / buckets
     res = res.withColumn("_bucket", F.floor((F.col(first) - F.col("_lo")) / width).cast("int"))
     order = F.struct(*[F.col(c) for c in order_by])
@@ -467,6 +466,5 @@ def durbin_watson(fit: OlsFit, order_by: Sequence[str], buckets: int = 1024) ->
         ((F.coalesce(F.sum("_num"), F.lit(0.0)) + F.coalesce(F.sum(F.col("_cross") * F.col("_cross")), F.lit(0.0)))
          / F.sum("_den")).alias("durbin_watson")
     )
-    if not by:
-        out = out.drop(SEGMENT)
-    return out
+    # A segment without residuals is not identified and keeps its row.
+    return fit.segments.select(*by).join(out, list(by), "left") if by else out.drop(SEGMENT)

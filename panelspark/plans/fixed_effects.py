@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelspark.functions.distributions import t_half_width, t_p_value
 from panelspark.operators.fixed_effects import TwfeFit, absorb_slope, period_values, twfe
 from panelspark.operators.regression import ols, wald_test
-from panelspark.plans.did import model_input_frame, network_model_input
+from panelspark.plans.did import add_did_flags, did_table, flag_cohort, model_input_frame, network_model_input
+from panelspark.plans.scores import build_panel, current_scores
+from panelspark.plans.survey import treated_units
 from panelspark.session import materialize
+from panelspark.sources.tables import read_table
 
 # Reference edition of the event study: the last one before the closures.
 REFERENCE_YEAR = 2019
@@ -58,6 +62,38 @@ def twfe_estimate(spark: SparkSession, root: str, scale: str = "df") -> DataFram
     return twfe_table(model_rows(spark, root), SEGMENT, scale)
 
 
+def with_inference(table: DataFrame) -> DataFrame:
+    """Add degrees of freedom, Student's t p-value and 95 percent interval to a
+    table of fixed-effects slopes."""
+    df = F.col("n_obs") - F.col("n_units") - F.col("n_periods")
+    sure = (df >= 1) & F.col("estimate").isNotNull()
+    error = F.when(sure, F.col("std_error"))
+    half = error * t_half_width(df)
+    t = F.when(error > 0, F.col("estimate") / error)
+    return table.withColumns({"df": df.cast("long"), "std_error": error, "t_stat": t, "p_value": t_p_value(t, df),
+                              "ci_lower": F.col("estimate") - half, "ci_upper": F.col("estimate") + half})
+
+
+def twfe_inference(spark: SparkSession, root: str) -> DataFrame:
+    """P-value and 95 percent interval of the fixed-effects DiD per subject."""
+    return with_inference(twfe_estimate(spark, root)).select(
+        *SEGMENT, "estimate", "std_error", "t_stat", "df", "p_value", "ci_lower", "ci_upper")
+
+
+def script_did_study(spark: SparkSession, root: str) -> DataFrame:
+    """Pooled and fixed-effects DiD of the Portuguese score on the network that
+    joins state and municipal schools, for the cohort with mostly "no" answers."""
+    scores = current_scores(read_table(spark, root, "assessment_scores"))
+    panel = build_panel(scores, networks=["total - estadual e municipal"], subjects=["LP"]).where("media is not null")
+    rows = materialize(add_did_flags(flag_cohort(panel, treated_units(spark, root, "no"))))
+    names = ["term", "estimate", "std_error", "statistic", "p_value", "ci_lower", "ci_upper"]
+    pooled = did_table(rows).withColumnRenamed("z", "statistic").select(F.lit("pooled").alias("model"), *names)
+    fixed = (with_inference(twfe_table(rows)).withColumn("term", F.lit("did")).withColumnRenamed("t_stat", "statistic")
+             .select(F.lit("fixed_effects").alias("model"), *names))
+    n_obs, n_units = rows.agg(F.count("*"), F.count_distinct("id_municipio")).head()
+    return pooled.unionByName(fixed).withColumns({"n_obs": F.lit(n_obs).cast("long"), "n_units": F.lit(n_units).cast("long")})
+
+
 def twfe_by_network(spark: SparkSession, root: str, scale: str = "df") -> DataFrame:
     """TWFE DiD slope per subject and real school network, on the
     network-level outcome panel (unit and year effects within each network),
@@ -123,7 +159,7 @@ def twfe_iterative_absorption(spark: SparkSession, root: str, tol: float = 1e-10
     schema = T.StructType([
         T.StructField("disciplina", T.StringType()), T.StructField("estimate", T.DoubleType()),
         T.StructField("iterations", T.IntegerType()), T.StructField("converged", T.BooleanType())])
-    data = [(key[0], res.slopes[key], res.iterations, bool(res.converged.get(key, False)))
+    data = [(key[0], res.slopes[key], res.rounds[key], bool(res.converged.get(key, False)))
             for key in sorted(res.slopes)]
     return spark.createDataFrame(data, schema)
 

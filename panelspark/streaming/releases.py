@@ -6,7 +6,7 @@ edition (``ano``): only the editions a batch touches are rewritten.
 
 A batch is made restart-safe in two steps.  The merged content of the
 touched partitions is first written to a staging folder named after the
-batch id; only when that write has committed (its ``_SUCCESS`` marker
+query's checkpoint and the batch id; only when that write has committed (its ``_SUCCESS`` marker
 exists) are the touched partitions of the target replaced from the staging
 copy with a dynamic partition overwrite.  If the stream stops anywhere in a
 batch, Structured Streaming replays that batch id on restart: a committed
@@ -31,6 +31,7 @@ from panelspark.plans.scores import build_panel, panel_rows
 from panelspark.session import table_path
 from panelspark.sources.files import read_parquet
 from panelspark.sources.schemas import ASSESSMENT_SCORES, SCORE_KEY
+from panelspark.sources.tables import table_file
 
 PANEL_KEY = ["disciplina", "ano", "id_municipio"]
 
@@ -44,7 +45,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def merge_partitions(spark: SparkSession, updates: DataFrame, target: str, partition_col: str,
-                     merge: Callable[[DataFrame | None, DataFrame], DataFrame], batch_id: int) -> None:
+                     merge: Callable[[DataFrame | None, DataFrame], DataFrame], batch_id: int | str) -> None:
     """Replace the partitions of ``target`` that ``updates`` touches with
     ``merge(existing rows of those partitions, updates)``, restart-safely."""
     staging = os.path.join(target, "_staging", f"batch={batch_id}")
@@ -110,9 +111,10 @@ def start_current_scores_stream(spark: SparkSession, source_dir: str, file_glob:
                                 checkpoint: str, files_per_batch: int | None = None,
                                 available_now: bool = True) -> StreamingQuery:
     """Start the stream that keeps ``target`` equal to the latest release per key."""
+    run = _digest(checkpoint)
     stream = read_release_stream(spark, source_dir, file_glob, files_per_batch)
     writer = stream.writeStream.foreachBatch(
-        lambda df, batch_id: upsert_current_scores(spark, df, target, batch_id)
+        lambda df, batch_id: upsert_current_scores(spark, df, target, f"{run}-{batch_id}")
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -122,10 +124,12 @@ def start_panel_stream(spark: SparkSession, source_dir: str, file_glob: str, cur
                        panel_target: str, checkpoint: str, files_per_batch: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
     """Start the stream that keeps the current scores and the panel up to date."""
+    run = _digest(checkpoint)
+
     def each_batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
-        upsert_current_scores(spark, df, current_target, batch_id)
-        refresh_panel(spark, df, current_target, panel_target, batch_id)
+        upsert_current_scores(spark, df, current_target, f"{run}-{batch_id}")
+        refresh_panel(spark, df, current_target, panel_target, f"{run}-{batch_id}")
         df.unpersist()
 
     stream = read_release_stream(spark, source_dir, file_glob, files_per_batch)
@@ -134,9 +138,22 @@ def start_panel_stream(spark: SparkSession, source_dir: str, file_glob: str, cur
     return writer.start()
 
 
+def _digest(path: str) -> str:
+    """Short name of a path that does not depend on the working directory."""
+    return hashlib.sha1((path if "://" in path else os.path.abspath(path)).encode()).hexdigest()[:12]
+
+
+def score_source(spark: SparkSession, root: str) -> tuple[str, str]:
+    """Folder and file pattern of the score releases, stored as files or as a
+    folder of part files."""
+    path = table_file(root, "assessment_scores")
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return (path, "*.parquet") if files.isDirectory(where) else (root, SCORE_FILES)
+
+
 def _stream_name(prefix: str, source_dir: str) -> str:
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    return f"{prefix}_{digest}"
+    return f"{prefix}_{_digest(source_dir)}"
 
 
 SCORE_FILES = "assessment_scores*.parquet"
@@ -157,7 +174,7 @@ def score_release_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     (one per source folder, resumed on later runs) and return the table."""
     name = _stream_name("current_scores_stream", root)
     target = table_path(spark, name)
-    query = start_current_scores_stream(spark, root, SCORE_FILES, target,
+    query = start_current_scores_stream(spark, *score_source(spark, root), target,
                                         table_path(spark, f"_checkpoints/{name}"))
     query.awaitTermination()
     return current_scores_table(spark, target)
@@ -168,7 +185,7 @@ def score_panel_incremental(spark: SparkSession, root: str) -> DataFrame:
     name = _stream_name("panel_stream", root)
     current_target = table_path(spark, f"{name}_current")
     panel_target = table_path(spark, f"{name}_panel")
-    query = start_panel_stream(spark, root, SCORE_FILES, current_target, panel_target,
+    query = start_panel_stream(spark, *score_source(spark, root), current_target, panel_target,
                                table_path(spark, f"_checkpoints/{name}"))
     query.awaitTermination()
     return panel_table(spark, panel_target)

@@ -1,30 +1,8 @@
-"""Size-checked broadcast join and the mark join."""
+"""The mark join."""
 
 from __future__ import annotations
 
-from panelspark.operators.joins import flag_members, join_small
-
-
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
-def test_join_small_broadcasts_only_within_the_bound(spark):
-    big = spark.createDataFrame([(k % 4 if k % 9 else None, k) for k in range(60)], "g int, v int")
-    small = spark.createDataFrame([(0, "a"), (1, "b"), (2, "c"), (2, "c2")], "g int, label string")
-    expected = sorted(tuple(r) for r in big.join(small, "g").collect())
-
-    under = join_small(big, small, "g", limit=10)
-    assert sorted(tuple(r) for r in under.collect()) == expected
-    assert "BroadcastHashJoin" in _plan(under)
-
-    # Over the bound the join is an ordinary one (AQE may still broadcast
-    # it at run time); the rows are the same.
-    over = join_small(big, small, "g", limit=3)
-    assert sorted(tuple(r) for r in over.collect()) == expected
-
-    left = join_small(big, small, ["g"], how="left", limit=10)
-    assert left.count() == big.join(small, "g", "left").count()
+from panelspark.operators.joins import flag_members
 
 
 def test_flag_members_neither_drops_nor_repeats_rows(spark):
