@@ -50,12 +50,12 @@ class OlsFit:
 
     ``segments`` has one row per segment with sizes, status, coefficient
     arrays and fit statistics; ``residuals`` is the lazy row-level frame with
-    the residual ``_e`` and any ``keep`` columns; ``terms`` names the
-    coefficients in array order.
+    the residual ``_e`` and any ``keep`` columns (None for a fit from sums
+    alone); ``terms`` names the coefficients in array order.
     """
 
     segments: DataFrame
-    residuals: DataFrame
+    residuals: DataFrame | None
     terms: list[str]
     by: list[str]
 
@@ -276,6 +276,21 @@ def _finish_segments(k: int, seg: list[str], scale: str, dist: str, absorbed_uni
     return finish
 
 
+def solve_sums(gram: DataFrame, k: int, seg: list[str], on_singular: str = "null") -> DataFrame:
+    """Coefficients of each segment from ``_n``, ``_sy``, X'X (``_g{i}_{j}``)
+    and X'y (``_gy{i}``)."""
+    return gram.mapInPandas(_solve_segments(k, seg, on_singular), _gram_schema([gram.schema[c] for c in seg]))
+
+
+def infer_from_sums(solution: DataFrame, meat: DataFrame, k: int, seg: list[str], scale: str = "cluster",
+                    dist: str = "normal", absorbed_units: bool = False) -> DataFrame:
+    """Covariance and fit statistics of each segment from its coefficients and
+    from ``meat``: clusters ``_G``, score products ``_m{i}_{j}``, residual power
+    sums ``_e1`` to ``_e4`` (``_ssr`` is the second), ``_tss`` and ``_syy``."""
+    schema = T.StructType([solution.schema[c] for c in seg] + SEGMENT_RESULT_FIELDS)
+    return solution.join(meat, seg, "left").mapInPandas(_finish_segments(k, seg, scale, dist, absorbed_units), schema)
+
+
 def ols(df: DataFrame, y: str, xs: Sequence[str], cluster: str, by: Sequence[str] = (),
         intercept: bool = True, on_singular: str = "null", scale: str = "cluster",
         dist: str = "normal", absorbed_units: bool = False, keep: Sequence[str] = (),
@@ -315,8 +330,7 @@ def ols(df: DataFrame, y: str, xs: Sequence[str], cluster: str, by: Sequence[str
     gram_aggs += [F.sum(x[i] * x[j]).alias(f"_g{i}_{j}") for i in range(k) for j in range(i, k)]
     gram_aggs += [F.sum(x[i] * yv).alias(f"_gy{i}") for i in range(k)]
     gram = data.groupBy(*seg).agg(*gram_aggs)
-    seg_fields = [data.schema[c] for c in seg]
-    solution = gram.mapInPandas(_solve_segments(k, seg, on_singular), _gram_schema(seg_fields))
+    solution = solve_sums(gram, k, seg, on_singular)
 
     joined = data.join(F.broadcast(solution.select(*seg, "_bfit", "_ybar")), seg)  # one row per segment
     fitted = F.lit(0.0)
@@ -340,9 +354,7 @@ def ols(df: DataFrame, y: str, xs: Sequence[str], cluster: str, by: Sequence[str
         F.sum("_c3").alias("_e3"), F.sum("_c4").alias("_e4"), F.sum("_ctss").alias("_tss"),
         F.sum("_cyy").alias("_syy"),
     )
-    combined = solution.join(meat, seg, "left")
-    out_schema = T.StructType(seg_fields + SEGMENT_RESULT_FIELDS)
-    segments = combined.mapInPandas(_finish_segments(k, seg, scale, dist, absorbed_units), out_schema)
+    segments = infer_from_sums(solution, meat, k, seg, scale, dist, absorbed_units)
     if not by:
         segments = segments.drop(SEGMENT)
         resid = resid.drop(SEGMENT)

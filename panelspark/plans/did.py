@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.scalar import effect_direction, post_indicator, significance_stars
 from panelspark.operators.joins import flag_members
-from panelspark.operators.pooled_did import pooled_did
+from panelspark.operators.pooled_did import pooled_did, pooled_did_fit, pooled_did_without_each
 from panelspark.operators.ranking import global_row_number
 from panelspark.operators.regression import OlsFit, durbin_watson as dw_statistic, ols, wald_test, with_omnibus
 from panelspark.plans.scores import (
@@ -68,6 +68,12 @@ def did_table(model_input: DataFrame, by: Sequence[str] = ("disciplina",), with_
                       terms=["Intercept", *DID_REGRESSORS], with_interval=with_interval)
 
 
+def did_diagnostics(model_input: DataFrame, by: Sequence[str] = ("disciplina",)) -> OlsFit:
+    """Pooled DiD fit with covariance and fit statistics, from cell sums."""
+    return pooled_did_fit(model_input, "media", "sem_estrategia", "pos", "id_municipio", by=by,
+                          terms=["Intercept", *DID_REGRESSORS])
+
+
 def did_coefficients(fit: OlsFit, with_interval: bool = True) -> DataFrame:
     coefs = fit.coefficients("z")
     cols = [*fit.by, "term", "estimate", "std_error", "z", "p_value"]
@@ -132,17 +138,17 @@ def did_significance_report(spark: SparkSession, root: str) -> DataFrame:
 
 def did_fit_statistics(spark: SparkSession, root: str) -> DataFrame:
     """Goodness of fit of the pooled DiD per subject."""
-    return fit_statistics(fit_did(model_input_frame(spark, root)))
+    return fit_statistics(did_diagnostics(model_input_frame(spark, root)))
 
 
 def did_wald_test(spark: SparkSession, root: str) -> DataFrame:
     """Robust F test that the three slopes are zero, per subject."""
-    return wald_test(fit_did(model_input_frame(spark, root)), DID_REGRESSORS)
+    return wald_test(did_diagnostics(model_input_frame(spark, root)), DID_REGRESSORS)
 
 
 def residual_normality(spark: SparkSession, root: str) -> DataFrame:
     """Skew, kurtosis, Jarque-Bera and omnibus tests of the DiD residuals."""
-    seg = fit_did(model_input_frame(spark, root)).segments
+    seg = did_diagnostics(model_input_frame(spark, root)).segments
     jb = F.col("n_obs") / 6 * (F.col("skew") ** 2 + (F.col("kurtosis") - 3) ** 2 / 4)
     tests = seg.select("disciplina", "n_obs", "skew", "kurtosis", jb.alias("jarque_bera")).withColumn(
         "jb_p_value", F.exp(-F.col("jarque_bera") / 2))
@@ -157,13 +163,13 @@ def durbin_watson(spark: SparkSession, root: str) -> DataFrame:
 
 def condition_number(spark: SparkSession, root: str) -> DataFrame:
     """Condition number of the unscaled DiD design per subject."""
-    return fit_did(model_input_frame(spark, root)).segments.select("disciplina", "condition_number")
+    return did_diagnostics(model_input_frame(spark, root)).segments.select("disciplina", "condition_number")
 
 
 def did_results_write(spark: SparkSession, root: str) -> DataFrame:
     """Fit every subject once, store coefficients and fit statistics
     partitioned by subject, and return the stored coefficients."""
-    fit = fit_did(model_input_frame(spark, root))
+    fit = did_diagnostics(model_input_frame(spark, root))
     fit.segments = materialize(fit.segments)
     coef_path = new_table_path(spark, "did_coefficients")
     write_parquet(did_coefficients(fit), coef_path, ["disciplina"])
@@ -263,18 +269,12 @@ def did_leave_one_state_out(spark: SparkSession, root: str) -> DataFrame:
     """Pooled DiD per subject refitted once per state with that state's units
     left out, to show whether one state drives the estimate.
 
-    The distinct states are one global aggregate row (a set with one entry
-    per state), so attaching it to every row is a bounded broadcast.  Each
-    row is then repeated for every state other than its own, and the left-out
-    state is a segment of a single fit.  Units without a state take part in
-    every fit.
+    Units without a state take part in every fit.
     """
     rows = model_input_frame(spark, root).join(unit_states(spark, root), "id_municipio", "left")
-    states = rows.agg(F.collect_set("sigla_uf").alias("_states")).withColumn("_one", F.lit(1))
-    rows = rows.withColumn("_one", F.lit(1)).join(F.broadcast(states), "_one")
-    rows = rows.withColumn("left_out_state", F.explode("_states")).where(
-        F.col("sigla_uf").isNull() | (F.col("sigla_uf") != F.col("left_out_state")))
-    return did_table(rows, by=["left_out_state", "disciplina"], with_interval=False)
+    return pooled_did_without_each(rows, "media", "sem_estrategia", "pos", "id_municipio", "sigla_uf",
+                                   out="left_out_state", by=["disciplina"], terms=["Intercept", *DID_REGRESSORS],
+                                   with_interval=False)
 
 
 def inse_thirds(spark: SparkSession, root: str, year: int = 2019) -> DataFrame:
