@@ -53,45 +53,32 @@ def histogram(df: DataFrame, value: str | Column, bins: int = 10, by: Sequence[s
     """Equal-width histogram per group over the observed minimum and maximum.
 
     Bin b covers [lo + (b-1) step, lo + b step); the last bin also holds the
-    maximum.  A constant column uses lo - 0.5 and hi + 0.5; a group without
+    maximum.  A constant column uses lo - 0.5 and hi + 0.5; a table without
     values (only possible with no ``by``) uses 0 and 1.  Every bin is
     returned, empty ones with n = 0, and counts sum to the number of values.
-    Bounds are one row per group, joined back with a counted broadcast.
+    ``df`` is read twice: for the bounds, which are one row per group, and for
+    one aggregation that counts every bin of a group.
     """
     by = list(by)
     v = F.col(value) if isinstance(value, str) else value
-    values = df.select(*[F.col(c) for c in by], v.cast("double").alias("_v")).where(
+    values = df.select(*by, F.lit(0).alias("_all"), v.cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v"))
-    if by:
-        bounds = values.groupBy(*by).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-    else:
-        bounds = values.agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-        bounds = bounds.select(F.coalesce("_lo", F.lit(0.0)).alias("_lo"),
-                               F.coalesce("_hi", F.lit(1.0)).alias("_hi"))
-        bounds = bounds.withColumn("_seg", F.lit(0))
-        values = values.withColumn("_seg", F.lit(0))
-        by = ["_seg"]
+    keys = [*by, "_all"]
+    bounds = values.groupBy(*keys).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
     same = F.col("_lo") == F.col("_hi")
-    bounds = bounds.select(*by, F.when(same, F.col("_lo") - 0.5).otherwise(F.col("_lo")).alias("_lo"),
+    bounds = bounds.select(*keys, F.when(same, F.col("_lo") - 0.5).otherwise(F.col("_lo")).alias("_lo"),
                            F.when(same, F.col("_hi") + 0.5).otherwise(F.col("_hi")).alias("_hi"))
-    bounds = bounds.withColumn("_step", (F.col("_hi") - F.col("_lo")) / bins)
-
-    lo, hi, step = F.col("_lo"), F.col("_hi"), F.col("_step")
-    joined = values.join(F.broadcast(bounds), by)  # one row per group
-    guess = F.least(F.greatest(F.floor((F.col("_v") - lo) / step).cast("int") + 1, F.lit(1)), F.lit(bins))
-    joined = joined.withColumn("_b0", guess)
-    b0 = F.col("_b0")
-    bin_expr = (F.when((b0 > 1) & (F.col("_v") < lo + (b0 - 1) * step), b0 - 1)
-                .when((b0 < bins) & (F.col("_v") >= lo + b0 * step), b0 + 1)
-                .otherwise(b0))
-    counts = joined.groupBy(*by, bin_expr.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-
-    grid = bounds.select(*by, "_lo", "_hi", "_step", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    grid = grid.select(
-        *by, F.col("bin").cast("int").alias("bin"),
-        (lo + (F.col("bin") - 1) * step).alias("bin_lo"),
-        F.when(F.col("bin") == bins, hi).otherwise(lo + F.col("bin") * step).alias("bin_hi"),
-    )
-    out = grid.join(counts, [*by, "bin"], "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("long"))
-    out = out.select(*by, "bin", "bin_lo", "bin_hi", "n")
-    return out.drop("_seg") if "_seg" in by else out
+
+    def edge(b: int) -> Column:
+        return F.col("_lo") + b * ((F.col("_hi") - F.col("_lo")) / bins)
+
+    joined = values.join(F.broadcast(bounds), keys)  # one row per group
+    reached = [F.count_if(F.col("_v") >= edge(b)) for b in range(1, bins)]
+    at_least = [F.count(F.lit(1)), *reached, F.lit(0).cast("long")]
+    counts = joined.groupBy(*by).agg(
+        F.coalesce(F.min("_lo"), F.lit(0.0)).alias("_lo"), F.coalesce(F.min("_hi"), F.lit(1.0)).alias("_hi"),
+        F.array(*[at_least[b] - at_least[b + 1] for b in range(bins)]).alias("_counts"))
+    edges = F.array(*[edge(b) for b in range(bins)], F.col("_hi"))
+    return counts.select(*by, edges.alias("_edges"), F.posexplode("_counts").alias("_at", "n")).select(
+        *by, (F.col("_at") + 1).alias("bin"), F.get("_edges", F.col("_at")).alias("bin_lo"),
+        F.get("_edges", F.col("_at") + 1).alias("bin_hi"), "n")

@@ -104,8 +104,8 @@ def municipal_network_share(spark: SparkSession, root: str) -> DataFrame:
 
 def enrolments_per_school(spark: SparkSession, root: str) -> DataFrame:
     """Enrolments per school and year of the census, 0 for empty schools."""
-    schools = distinct_schools(read_table(spark, root, "school_census")).select(
-        "id_escola", "ano", "id_municipio", "rede")
+    schools = distinct_schools(read_table(spark, root, "school_census").select(
+        "id_escola", "ano", "id_municipio", "rede"))
     enr = distinct_enrolments(read_table(spark, root, "enrolments").select("id_matricula", "id_escola", "ano"))
     counts = enr.groupBy("id_escola", "ano").agg(F.count(F.lit(1)).alias("n_enrolments"))
     return schools.join(counts, ["id_escola", "ano"], "left").select(
@@ -113,14 +113,16 @@ def enrolments_per_school(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.col("n_enrolments"), F.lit(0)).cast("long").alias("n_enrolments"))
 
 
-def approx_distinct_schools(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_schools(spark: SparkSession, root: str, log2_buckets: int = 14) -> DataFrame:
     """Approximate distinct schools with enrolments per unit and year.
 
-    HyperLogLog++ sketches merge map-side, so the skewed unit costs one
-    fixed-size sketch per task; no enrolment is shuffled."""
+    HyperLogLog sketches merge map-side, so the skewed unit costs one sketch
+    per task and no enrolment is shuffled.  A unit with few schools has a
+    sketch of a few bytes; the largest have ``2 ** log2_buckets`` buckets,
+    with a standard error under one percent."""
     enr = read_table(spark, root, "enrolments").select("ano", "id_municipio", "id_escola")
     return enr.groupBy("ano", "id_municipio").agg(
-        F.approx_count_distinct("id_escola", rsd).alias("n_schools"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("id_escola", log2_buckets)).alias("n_schools"))
 
 
 # DuckDB statements over views named as the tables.

@@ -57,7 +57,10 @@ def uniform_hash(seed: int, *cols) -> F.Column:
 
 
 def poisson_one(u: F.Column, max_k: int = 20) -> F.Column:
-    """Inverse CDF of the Poisson(1) distribution at ``u``."""
+    """Inverse CDF of the Poisson(1) distribution at ``u``.
+
+    Values end at ``max_k``; a draw of 20 or more has a chance under 1e-18,
+    less than the spacing of the uniform numbers that feed it."""
     expr = None
     cdf = 0.0
     for k in range(max_k):
@@ -109,19 +112,20 @@ def permuted_labels(stats: DataFrame, permutations: int, seed: int, buckets: int
         "disciplina", "permutation", F.col("_bucket").alias("_cut"), (F.col("_m") - (F.col("_cum") - F.col("_c")))
         .alias("_need"))
     perm = perm.join(cut, ["disciplina", "permutation"], "left")
-    in_cut = F.col("_bucket") == F.col("_cut")
-    rank = F.row_number().over(Window.partitionBy("disciplina", "permutation", "_bucket").orderBy("_h", "id_municipio"))
-    perm = perm.withColumn("_rank", F.when(in_cut, rank))
-    label = F.when(F.col("_cut").isNull(), 0).when(F.col("_bucket") < F.col("_cut"), 1).when(
-        in_cut & (F.col("_rank") <= F.col("_need")), 1).otherwise(0)
-    return perm.withColumn("treated", label)
+    below = F.coalesce(F.col("_bucket") < F.col("_cut"), F.lit(False))
+    in_cut = F.coalesce(F.col("_bucket") == F.col("_cut"), F.lit(False))
+    sure = perm.where(~in_cut).withColumn("treated", below.cast("int"))
+    rank = F.row_number().over(Window.partitionBy("disciplina", "permutation").orderBy("_h", "id_municipio"))
+    ranked = perm.where(in_cut).withColumn("treated", (rank <= F.col("_need")).cast("int"))
+    return sure.unionByName(ranked)
 
 
 def randomization_inference(spark: SparkSession, root: str, permutations: int = 500,
                             seed: int = 4242) -> DataFrame:
     """Permutation p-value of the DiD per subject: the share of random
     relabellings of treated units (same number treated) with an effect at
-    least as large in absolute value, counting the observed labelling."""
+    least as large in absolute value, counting the observed labelling.  It is
+    NULL where the effect is not identified."""
     # Written once: the observed fit and every permutation read these rows.
     stats = materialize(unit_stats(model_input_frame(spark, root)))
     observed = did_from_cells(stats, ["disciplina"]).withColumnRenamed("did", "estimate")
@@ -130,8 +134,9 @@ def randomization_inference(spark: SparkSession, root: str, permutations: int =
     extreme = F.when(F.abs(F.col("did")) >= F.abs(F.col("estimate")) - 1e-12, 1).otherwise(0)
     summary = joined.groupBy("disciplina", "estimate").agg(
         F.sum(extreme).alias("_ext"), F.count("did").alias("valid_permutations"))
+    identified = F.col("estimate").isNotNull() & (F.col("valid_permutations") > 0)
     return summary.select("disciplina", "estimate",
-                          ((F.col("_ext") + 1) / (F.col("valid_permutations") + 1)).alias("p_value"),
+                          F.when(identified, (F.col("_ext") + 1) / (F.col("valid_permutations") + 1)).alias("p_value"),
                           F.lit(permutations).alias("permutations"), "valid_permutations")
 
 

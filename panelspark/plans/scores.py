@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from panelspark.functions.scalar import exact_mean_if, exact_mean_rounded
 from panelspark.operators.aggregates import histogram
 from panelspark.operators.cleaning import latest_per_key
-from panelspark.session import new_table_path
+from panelspark.session import materialize, new_table_path
 from panelspark.sources.files import read_csv, store, write_csv
 from panelspark.sources.schemas import SCORE_KEY
 from panelspark.sources.tables import read_table
@@ -149,7 +149,9 @@ def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def score_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Ten equal-width bins of the outcome per subject."""
-    return histogram(outcome_rows(spark, root), "media", bins=10, by=["disciplina"])
+    # The panel is reduced from all releases, so it is written once and read twice.
+    values = materialize(outcome_rows(spark, root).select("disciplina", "media"))
+    return histogram(values, "media", bins=10, by=["disciplina"])
 
 
 def saeb_subject_pivot(spark: SparkSession, root: str, year: int = 2019) -> DataFrame:
