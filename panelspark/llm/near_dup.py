@@ -1,7 +1,8 @@
 """Near-duplicate documents by a MinHash forest.
 
 Documents are compared by their distinct five-word shingles.  Each document
-gets ``TREES`` labels of ``DEPTH`` min-hashes.  Sorting the documents by one
+gets ``TREES`` labels of ``DEPTH`` min-hashes; each hash is in two labels, with
+other hashes before it.  Sorting the documents by one
 label puts those with the longest common prefix next to each other, so crowded
 regions are told apart by deeper hashes and sparse ones by few.  Neighbours that
 look alike by all their hashes become candidates, candidates are confirmed on
@@ -22,8 +23,8 @@ from panelspark.sources.tables import table_file
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
-TREES, DEPTH = 16, 8
-HASHES = TREES * DEPTH
+TREES, DEPTH = 32, 8
+HASHES = TREES * DEPTH // 2
 # Neighbours compared on either side in each order.
 REACH = 8
 # Share of equal hashes below which a pair is no candidate: five standard
@@ -54,6 +55,16 @@ def _constants():
     return _WordHashes(), odd, factors, random.integers(0, 1 << 32, (HASHES, 1), np.uint32)
 
 
+@lru_cache(maxsize=1)
+def label_hashes():
+    """The hashes in each tree's label: runs of neighbours in half of the trees,
+    evenly spread ones in the other half."""
+    import numpy as np
+
+    runs = np.arange(HASHES).reshape(-1, DEPTH)
+    return np.vstack([runs, np.arange(HASHES).reshape(DEPTH, -1).T])
+
+
 def shingle_set(text: str | None):
     """Sorted 64-bit hashes of a text's distinct shingles.  A text with fewer
     words than a shingle is one shingle; one without words has none."""
@@ -93,7 +104,7 @@ def _sketches(batches: Iterator) -> Iterator:
             shingles = shingle_set(text.as_py())
             least = min_hashes(shingles)
             same = np.array([shingles.sum(), (shingles * shingles).sum()], np.uint64).tobytes()
-            rows.append((doc_id.as_py(), len(shingles), same, (least >> 16).astype(">u2").tobytes(),
+            rows.append((doc_id.as_py(), len(shingles), same, (least >> 16).astype(">u2")[label_hashes()].tobytes(),
                          (least & 0xFF).astype(np.uint8).tobytes()))
         if rows:
             types = batch.schema.field(0).type, pa.int64(), pa.binary(), pa.binary(), pa.binary()
