@@ -27,9 +27,9 @@ TREES, DEPTH = 32, 8
 HASHES = TREES * DEPTH // 2
 # Neighbours compared on either side in each order.
 REACH = 8
-# Share of equal hashes below which a pair is no candidate: five standard
-# deviations under the similarity to find.
-MIN_EQUAL_HASHES = 0.55
+# Share of hashes with equal last digits (of 16) below which a pair is no
+# candidate: five standard deviations under what the similarity to find gives.
+MIN_EQUAL_HASHES = 0.58
 SHINGLES_AT_ONCE = 4096
 
 
@@ -94,6 +94,14 @@ def min_hashes(shingles):
     return np.zeros(HASHES, np.uint32) if least is None else least
 
 
+def packed_digits(least):
+    """A hexadecimal digit of each min-hash, two to a byte."""
+    import numpy as np
+
+    digits = (least >> 12 & 15).astype(np.uint8)
+    return digits[0::2] << 4 | digits[1::2]
+
+
 def _sketches(batches: Iterator) -> Iterator:
     import numpy as np
     import pyarrow as pa
@@ -105,7 +113,7 @@ def _sketches(batches: Iterator) -> Iterator:
             least = min_hashes(shingles)
             same = np.array([shingles.sum(), (shingles * shingles).sum()], np.uint64).tobytes()
             rows.append((doc_id.as_py(), len(shingles), same, (least >> 16).astype(">u2")[label_hashes()].tobytes(),
-                         (least & 0xFF).astype(np.uint8).tobytes()))
+                         packed_digits(least).tobytes()))
         if rows:
             types = batch.schema.field(0).type, pa.int64(), pa.binary(), pa.binary(), pa.binary()
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
@@ -117,7 +125,8 @@ def _neighbours(batches: Iterator) -> Iterator:
     import numpy as np
     import pyarrow as pa
 
-    kept = None
+    kept, xor = None, np.arange(256)
+    equal_digits = ((xor >> 4 == 0) * 1 + (xor & 15 == 0)).astype(np.uint8)
     for batch in batches:
         table = pa.Table.from_batches([batch] if kept is None else [kept, batch]).combine_chunks()
         n, old = table.num_rows, 0 if kept is None else kept.num_rows
@@ -126,7 +135,7 @@ def _neighbours(batches: Iterator) -> Iterator:
             continue
         tree, doc = table["tree"].to_numpy(), table["doc_id"].to_numpy()
         label = np.frombuffer(b"".join(table["label"].to_pylist()), ">u2").reshape(n, DEPTH)
-        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(n, HASHES)
+        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(n, HASHES // 2)
         near = (tree[1:] == tree[:-1]) & (label[1:, 0] == label[:-1, 0])
         region = np.append(0, np.cumsum(~near))
         crowded = (np.bincount(region) > REACH + 1)[region]
@@ -135,7 +144,7 @@ def _neighbours(batches: Iterator) -> Iterator:
             at = np.flatnonzero(region[step:] == region[:-step])
             at = at[at + step >= old]  # earlier pairs came with the batch before
             for some in np.array_split(at, len(at) // 65536 + 1):
-                alike[step, some] = (sketch[some] == sketch[some + step]).mean(axis=1)
+                alike[step, some] = equal_digits[sketch[some] ^ sketch[some + step]].sum(axis=1) / HASHES
         alike[alike < MIN_EQUAL_HASHES] = 0
         # In a crowded region a document's most alike neighbour on either side
         # stands for the rest; the other orders bring other neighbours.
