@@ -72,32 +72,36 @@ def _join_segments(left: DataFrame, right: DataFrame, seg: list[str], how: str =
 
 
 def _model_rows(df: DataFrame, y: str, treated: str, post: str, cluster: str, by: list[str],
-                group: str | None = None) -> DataFrame:
+                group: str | None = None, weight: str | None = None) -> DataFrame:
     """Complete model rows: the segment, cluster ``_g``, outcome ``_y``, flags
-    ``_d`` and ``_p``, and ``_group`` if asked for."""
+    ``_d`` and ``_p``, and ``_group`` and weight ``_w`` if asked for."""
     seg = [F.col(c) for c in by] if by else [F.lit(0).alias(SEGMENT)]
     extra = [] if group is None else [F.col(group).alias("_group")]
+    extra += [] if weight is None else [F.col(weight).cast("double").alias("_w")]
     return df.select(*seg, F.col(cluster).alias("_g"), F.col(y).cast("double").alias("_y"),
                      F.col(treated).cast("int").alias("_d"), F.col(post).cast("int").alias("_p"), *extra
                      ).dropna(subset=["_g", "_y", "_d", "_p"])
 
 
 def _cluster_sums(base: DataFrame, keys: list[str]) -> DataFrame:
-    """Row counts ``_k`` and outcome sums ``_s`` of each cluster's cells."""
+    """Each cluster's rows ``_r`` and, per cell, the row counts ``_k`` and
+    outcome sums ``_s``; both are weighted if the rows have a weight."""
+    weighted = "_w" in base.columns
+    size = F.col("_w") if weighted else F.lit(1)
+    value = F.col("_w") * F.col("_y") if weighted else F.col("_y")
     return base.groupBy(*keys, "_g").agg(
-        *[F.count(F.when(_cell() == c, 1)).alias(f"_k{c}") for c in range(K)],
-        *[F.coalesce(F.sum(F.when(_cell() == c, F.col("_y"))), F.lit(0.0)).alias(f"_s{c}")
-          for c in range(K)])
+        F.count(F.lit(1)).alias("_r"),
+        *[F.coalesce(F.sum(F.when(_cell() == c, size)), F.lit(0)).alias(f"_k{c}") for c in range(K)],
+        *[F.coalesce(F.sum(F.when(_cell() == c, value)), F.lit(0.0)).alias(f"_s{c}") for c in range(K)])
 
 
 def _cell_means(per_cluster: DataFrame, seg: list[str]) -> DataFrame:
-    """Clusters ``_G``, rows ``_n`` and per cell rows ``_n{c}`` and mean ``_m{c}``."""
+    """Clusters ``_G``, rows ``_n`` and per cell size ``_n{c}`` and mean ``_m{c}``."""
     return per_cluster.groupBy(*seg).agg(
-        F.count(F.lit(1)).alias("_G"),
+        F.count(F.lit(1)).alias("_G"), F.sum("_r").alias("_n"),
         *[F.sum(f"_k{c}").alias(f"_n{c}") for c in range(K)],
         *[F.sum(f"_s{c}").alias(f"_t{c}") for c in range(K)],
-    ).select(*seg, "_G", *[f"_n{c}" for c in range(K)],
-             sum((F.col(f"_n{c}") for c in range(K)), F.lit(0)).alias("_n"),
+    ).select(*seg, "_G", "_n", *[f"_n{c}" for c in range(K)],
              *[F.when(F.col(f"_n{c}") > 0, F.col(f"_t{c}") / F.col(f"_n{c}")).alias(f"_m{c}")
                for c in range(K)])
 
@@ -135,7 +139,7 @@ def _term_table(fit: DataFrame, seg: list[str], by: list[str], terms: Sequence[s
 
 def pooled_did(df: DataFrame, y: str, treated: str, post: str, cluster: str, by: Sequence[str] = (),
                terms: Sequence[str] = ("Intercept", "treated", "post", "did"),
-               with_interval: bool = True) -> DataFrame:
+               with_interval: bool = True, weight: str | None = None) -> DataFrame:
     """Coefficient table (``by``..., term, estimate, std_error, z, p_value
     [, ci_lower, ci_upper]) of the pooled DiD per segment, clustered by
     ``cluster``.
@@ -143,10 +147,12 @@ def pooled_did(df: DataFrame, y: str, treated: str, post: str, cluster: str, by:
     Rows with a missing outcome, flag or cluster are dropped before n and G
     are counted.  A segment with an empty cell is not identified and gets
     NULL everywhere; standard errors are NULL with fewer than two clusters.
+    With ``weight``, a column of positive numbers, the fit minimizes the
+    weighted squares; only the weights' proportions matter.
     """
     by = list(by)
     seg = by or [SEGMENT]
-    per_cluster = _cluster_sums(_model_rows(df, y, treated, post, cluster, by), seg)
+    per_cluster = _cluster_sums(_model_rows(df, y, treated, post, cluster, by, weight=weight), seg)
     cells = _cell_means(per_cluster, seg)
 
     # The cell means are NULL for an empty cell, and such a segment is not

@@ -12,6 +12,8 @@ matching spending rows repeat the row once per match.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from panelspark.functions.scalar import NETWORK_CODES, decode_network, product_o
 from panelspark.operators.joins import flag_members
 from panelspark.operators.regression import ols
 from panelspark.plans.survey import treated_units
+from panelspark.session import materialize
 from panelspark.sources.files import store
 from panelspark.sources.tables import read_table
 
@@ -41,6 +44,10 @@ INSE_TOTAL_LOCATION = "0"
 MEASURES = ["ideb_media", "proporcao_ed_infantil", "pib_pc", "valor_despesas_educacao_pc", "prop_internet",
             "perc_docente_superior", "aluno_turma", "inse", "media_saeb_lp", "media_saeb_mt"]
 
+# The sources that the covariate table joins to its starting pairs.
+COVARIATE_SOURCES = ["internet_coverage", "teacher_indicators_2019", "inse_by_network", "saeb_subject_pivot",
+                     "primary_enrolment_ratio", "gdp_per_capita", "education_spending_per_capita"]
+
 
 def safe_ratio(num: str, den: str):
     """num / den as a double; NULL when either is NULL or den is 0."""
@@ -223,6 +230,51 @@ def network_code_validation(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def covariate_pair_sources(spark: SparkSession, root: str) -> DataFrame:
+    """The pairs of unit and network that start the covariate table, each with
+    its treated flag and the sources that lack it (``missing``, sorted).
+
+    Sources are stacked by grain and reduced to one row of flags per key, so
+    seven sources cost two joins, and repeated matches count once.
+    """
+    by_network = {"internet_coverage": internet_frame, "teacher_indicators_2019": teacher_frame,
+                  "inse_by_network": inse_frame, "saeb_subject_pivot": saeb_frame}
+    by_unit = {"primary_enrolment_ratio": primary_enrolment_frame, "gdp_per_capita": gdp_frame,
+               "education_spending_per_capita": spending_frame}
+
+    def found(sources: dict, keys: list[str], out: str) -> DataFrame:
+        stacked = reduce(DataFrame.unionByName, [
+            frame(spark, root).select(*keys, F.lit(name).alias("_source")) for name, frame in sources.items()])
+        return stacked.groupBy(*keys).agg(F.collect_set("_source").alias(out))
+
+    none = F.array().cast("array<string>")
+    pairs = (ideb_frame(spark, root).select("id_municipio", "rede")
+             .join(found(by_network, ["id_municipio", "rede"], "_network"), ["id_municipio", "rede"], "left")
+             .join(found(by_unit, ["id_municipio"], "_unit"), "id_municipio", "left"))
+    every = F.array(*[F.lit(s) for s in COVARIATE_SOURCES])
+    missing = F.array_except(every, F.concat(F.coalesce("_network", none), F.coalesce("_unit", none)))
+    flagged = flag_members(pairs, treated_units(spark, root), "id_municipio", "tratamento", member_key="co_municipio")
+    return flagged.select("id_municipio", "rede", "tratamento", missing.alias("missing"))
+
+
+def covariate_join_loss(spark: SparkSession, root: str) -> DataFrame:
+    """How many pairs of unit and network each source costs the covariate
+    table, for treated and control units.
+
+    The lost pairs are stored as ``lost_covariate_pairs`` with the sources
+    that lack them.
+    """
+    pairs = materialize(covariate_pair_sources(spark, root))
+    store(spark, pairs.where(F.size("missing") > 0), "lost_covariate_pairs")
+    counts = pairs.groupBy("tratamento").agg(
+        F.count(F.lit(1)).alias("n_base"), F.count_if(F.size("missing") == 0).alias("n_kept"),
+        F.array(*[F.struct(F.lit(s).alias("source"), F.count_if(F.array_contains("missing", s)).alias("n_missing"),
+                           F.count_if(F.col("missing") == F.array(F.lit(s))).alias("n_only_missing"))
+                  for s in COVARIATE_SOURCES]).alias("_sources"))
+    return counts.select("tratamento", "n_base", "n_kept", F.inline("_sources")).select(
+        "source", "tratamento", "n_base", "n_kept", "n_missing", "n_only_missing")
+
+
 def covariate_balance_table(spark: SparkSession, root: str) -> DataFrame:
     """Mean, spread and standardized difference of each covariate by treatment."""
     cov = covariate_frame(spark, root)

@@ -9,6 +9,7 @@ accent-sensitive strings.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -127,6 +128,20 @@ SOCIOECONOMIC_INDEX = _schema(
     ("n_alunos", IntegerType()),
 )
 
+SCHOOL_REOPENING = _schema(
+    ("co_municipio", LongType()),
+    ("tp_dependencia", StringType()),
+    ("dt_retorno", DateType()),
+)
+
+ASSESSMENT_PARTICIPATION = _schema(
+    ("ano", IntegerType()),
+    ("id_municipio", LongType()),
+    ("rede", StringType()),
+    ("serie", IntegerType()),
+    ("alunos_avaliados", IntegerType()),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "survey_sheet": SURVEY_SHEET,
     "assessment_scores": ASSESSMENT_SCORES,
@@ -139,6 +154,8 @@ SCHEMAS: dict[str, StructType] = {
     "education_spending": EDUCATION_SPENDING,
     "teaching_indicators": TEACHING_INDICATORS,
     "socioeconomic_index": SOCIOECONOMIC_INDEX,
+    "school_reopening": SCHOOL_REOPENING,
+    "assessment_participation": ASSESSMENT_PARTICIPATION,
 }
 
 # Score key: one assessment result before releases are reduced.

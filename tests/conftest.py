@@ -12,7 +12,7 @@ from panelspark.session import build_session
 TABLES = [
     "survey_sheet", "assessment_scores", "quality_index", "enrolments", "school_census",
     "population_age", "population_total", "municipal_gdp", "education_spending",
-    "teaching_indicators", "socioeconomic_index",
+    "teaching_indicators", "socioeconomic_index", "school_reopening", "assessment_participation",
 ]
 
 
