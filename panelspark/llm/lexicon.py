@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm.expressions import text_or_empty, words_of
+from panelspark.llm.frequency import most_frequent
 from panelspark.llm.tokens import WordEncoder, vocabulary_file
 from panelspark.session import shared_dir
+from panelspark.sources.files import store
 from panelspark.sources.tables import table_file
 
 # Bound on the compiled words, and so on the automaton's size.
@@ -95,10 +97,11 @@ class Lexicon:
 
 
 def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
-    """The ``limit`` most frequent words over all texts, ties by word."""
+    """Up to ``limit`` most frequent words over all texts."""
     words = docs.select(F.explode(words_of(text_or_empty("text"))).alias("word"))
     counts = words.where(F.octet_length("word") <= MAX_WORD_BYTES).groupBy("word").count()
-    return [r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(limit).collect()]
+    # Words that occur once are merged as fast as they would be looked up.
+    return [word for word, _ in most_frequent(store(docs.sparkSession, counts.where("count > 1"), "word_counts"), limit)]
 
 
 def share_lexicon(spark: SparkSession, words: list[str], vocabulary: str) -> str:
