@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm.expressions import ascii_lower, text_or_empty, words_of
+from panelspark.llm.frequency import most_frequent
 from panelspark.sources.files import store
 from panelspark.sources.tables import table_file
 
@@ -268,7 +269,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     counts = store(spark, word_counts(docs.where("not held_out")), "word_counts")
     ends = docs.where("not held_out").count()
     words, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).head()
-    common = [tuple(r) for r in counts.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).collect()]
+    common = most_frequent(counts, COMMON_WORDS)
     encoded = store(spark, _encoded(docs, common, ends), "encoded_texts")
 
     frequent = [n for _, n in common[:CLASSES]]
