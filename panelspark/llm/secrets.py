@@ -29,17 +29,26 @@ class Rule(NamedTuple):
     min_chars: int = 1
 
 
+# A key with all its lines, up to its end line.  If that is missing, the header
+# and base64 lines that follow; line breaks may be written as escapes.
+_BREAK = r"(?:\s|\\[nrt])"
+PRIVATE_KEY = (
+    r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----(?:"
+    r"[^-]*+(?:-(?!----)[^-]*+)*+-----END (?:[A-Z]+ )*PRIVATE KEY-----|"
+    rf"(?:{_BREAK}*+(?:Proc-Type|DEK-Info): [^\r\n\\]*+)*+(?:{_BREAK}*+[A-Za-z0-9+/=]{{32,}})*+"
+    rf"(?:{_BREAK}++[A-Za-z0-9+/=]++(?=[\x20\t]*+(?:[\r\n\\\"']|\z)))?)"
+)
 # In the order in which findings at the same place are listed.
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
          2, 12),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 18),
     Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("private-key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    Rule("private-key", PRIVATE_KEY),
     Rule("code-host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 )
 # Raise when a rule changes: every text then counts as unseen again.
-RULE_VERSION = 1
+RULE_VERSION = 2
 
 
 def _matches(text: Column, rank: int, rule: Rule) -> Column:
@@ -107,7 +116,8 @@ def redacted(text: Column) -> Column:
             F.char_length(x["secret"]) >= rule.min_chars, F.lit(f"[{rule.kind}]")).otherwise(
             F.coalesce(x["match"], F.lit(""))))), "")).otherwise(t)
 
-    return reduce(one, RULES, text)
+    # Keys go first, as a label inside a key would break it up.
+    return reduce(one, sorted(RULES, key=lambda r: r.kind != "private-key"), text)
 
 
 def redact_documents(docs: DataFrame) -> DataFrame:
