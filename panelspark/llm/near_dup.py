@@ -78,8 +78,8 @@ def shingle_set(text: str | None):
     if len(words) < SHINGLE_WORDS:
         values = np.append(values, np.zeros(SHINGLE_WORDS - len(words), np.uint64))
     n = len(values) - SHINGLE_WORDS + 1
-    mixed = sum(values[i:n + i] * odd[i] for i in range(SHINGLE_WORDS))
-    return np.unique((mixed ^ (mixed >> np.uint64(32))) * odd[0])
+    summed = sum(values[i:n + i] * odd[i] for i in range(SHINGLE_WORDS))
+    return np.unique((summed ^ (summed >> np.uint64(32))) * odd[0])
 
 
 def min_hashes(shingles):
@@ -94,6 +94,14 @@ def min_hashes(shingles):
     return np.zeros(HASHES, np.uint32) if least is None else least
 
 
+def mixed(least):
+    """Min-hashes spread over all 32 bits.  Those of long texts are small
+    numbers, whose upper bits alone are nearly always 0."""
+    import numpy as np
+
+    return least * np.uint32(0x9E3779B1)
+
+
 def packed_digits(least):
     """A hexadecimal digit of each min-hash, two to a byte."""
     import numpy as np
@@ -110,7 +118,7 @@ def _sketches(batches: Iterator) -> Iterator:
         rows = []
         for doc_id, text in zip(batch.column(0), batch.column(1)):
             shingles = shingle_set(text.as_py())
-            least = min_hashes(shingles)
+            least = mixed(min_hashes(shingles))
             same = np.array([shingles.sum(), (shingles * shingles).sum()], np.uint64).tobytes()
             rows.append((doc_id.as_py(), len(shingles), same, (least >> 16).astype(">u2")[label_hashes()].tobytes(),
                          packed_digits(least).tobytes()))

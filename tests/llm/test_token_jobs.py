@@ -100,6 +100,15 @@ def test_near_duplicates_equal_comparing_all_pairs(spark):
     assert near_dup.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_near_copies_among_very_long_texts(spark):
+    # Random words, 400,000 a text; the last two texts nearly repeat the first two.
+    random = np.random.default_rng(11)
+    texts = [" ".join(map(str, random.integers(0, 1 << 30, 400_000).tolist())) for _ in range(40)]
+    texts += [text + " and a few words more" for text in texts[:2]]
+    rows = near_dup.near_duplicates(documents(spark, texts)).where("not kept").collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {120: 0, 123: 3}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 30)] + [(3, 3), (50, 49), (49, 50)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
