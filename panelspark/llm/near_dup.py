@@ -7,6 +7,12 @@ label puts those with the longest common prefix next to each other, so crowded
 regions are told apart by deeper hashes and sparse ones by few.  Neighbours that
 look alike by all their hashes become candidates, candidates are confirmed on
 their full shingle sets, and confirmed links are joined into groups.
+
+This sees only a few neighbours of each document.  So all documents that share
+the first ``BAND`` hashes of a label are then compared with each other, unless
+they are in one group already.  How crowded a region is has no influence on
+what this finds: of pairs that are 75 percent alike, it misses about one in
+40,000, and fewer of closer ones.
 """
 
 from __future__ import annotations
@@ -14,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelspark.llm.components import connected_components
@@ -25,12 +31,15 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 TREES, DEPTH = 32, 8
 HASHES = TREES * DEPTH // 2
+# First hashes of a label that documents share to be compared across groups.
+BAND = 4
 # Neighbours compared on either side in each order.
 REACH = 8
 # Share of hashes with equal last digits (of 16) below which a pair is no
 # candidate: five standard deviations under what the similarity to find gives.
 MIN_EQUAL_HASHES = 0.58
 SHINGLES_AT_ONCE = 4096
+PAIRS_AT_ONCE = 1 << 16
 
 
 class _WordHashes(dict):
@@ -128,13 +137,21 @@ def _sketches(batches: Iterator) -> Iterator:
                                              ["doc_id", "n_shingles", "set_id", "labels", "sketch"])
 
 
+@lru_cache(maxsize=1)
+def _equal_digits():
+    """How many of two packed digits are equal, by their exclusive or."""
+    import numpy as np
+
+    xor = np.arange(256)
+    return ((xor >> 4 == 0) * 1 + (xor & 15 == 0)).astype(np.uint8)
+
+
 def _neighbours(batches: Iterator) -> Iterator:
     """Alike pairs among rows that come sorted by tree and label."""
     import numpy as np
     import pyarrow as pa
 
-    kept, xor = None, np.arange(256)
-    equal_digits = ((xor >> 4 == 0) * 1 + (xor & 15 == 0)).astype(np.uint8)
+    kept, equal_digits = None, _equal_digits()
     for batch in batches:
         table = pa.Table.from_batches([batch] if kept is None else [kept, batch]).combine_chunks()
         n, old = table.num_rows, 0 if kept is None else kept.num_rows
@@ -151,11 +168,12 @@ def _neighbours(batches: Iterator) -> Iterator:
         for step in range(1, min(REACH, n - 1) + 1):
             at = np.flatnonzero(region[step:] == region[:-step])
             at = at[at + step >= old]  # earlier pairs came with the batch before
-            for some in np.array_split(at, len(at) // 65536 + 1):
+            for some in np.array_split(at, len(at) // PAIRS_AT_ONCE + 1):
                 alike[step, some] = equal_digits[sketch[some] ^ sketch[some + step]].sum(axis=1) / HASHES
         alike[alike < MIN_EQUAL_HASHES] = 0
         # In a crowded region a document's most alike neighbour on either side
-        # stands for the rest; the other orders bring other neighbours.
+        # stands for the rest, which are compared again if this leaves them in
+        # different groups.
         back = np.zeros_like(alike)
         for step in range(1, min(REACH, n - 1) + 1):
             back[step, step:] = alike[step, :-step]
@@ -180,6 +198,70 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
     return ordered.mapInArrow(_neighbours, "a bigint, b bigint").distinct()
 
 
+def _whole_bands(batches: Iterator) -> Iterator:
+    """Rows that come sorted by band, as tables that never part a band."""
+    import numpy as np
+    import pyarrow as pa
+
+    held = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        band = batch["band"].to_numpy()
+        if held and held[-1]["band"][-1].as_py() != band[0]:
+            yield pa.Table.from_batches(held)
+            held = []
+        last = int(np.searchsorted(band, band[-1]))
+        if last:
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _across_groups(batches: Iterator) -> Iterator:
+    """All alike pairs of different groups within each band, among rows that
+    come sorted by band and group."""
+    import numpy as np
+    import pyarrow as pa
+
+    equal_digits = _equal_digits()
+    for table in _whole_bands(batches):
+        n, band, group, doc = table.num_rows, *(table[c].to_numpy() for c in ("band", "component", "doc_id"))
+        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(n, HASHES // 2)
+        new_band = np.append(True, band[1:] != band[:-1])
+        new_group = new_band | np.append(True, group[1:] != group[:-1])
+        # Each row meets the rows from the next group to the end of its band.
+        first = np.append(np.flatnonzero(new_group), n)[np.cumsum(new_group)]
+        meets = np.append(np.flatnonzero(new_band), n)[np.cumsum(new_band)] - first
+        done = np.append(0, np.cumsum(meets))
+        for at in range(0, int(done[-1]), PAIRS_AT_ONCE):
+            pair = np.arange(at, min(at + PAIRS_AT_ONCE, int(done[-1])))
+            one = np.searchsorted(done, pair, "right") - 1
+            other = first[one] + pair - done[one]
+            alike = equal_digits[sketch[one] ^ sketch[other]].sum(axis=1) >= MIN_EQUAL_HASHES * HASHES
+            a, b = doc[one[alike]], doc[other[alike]]
+            if a.size:
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+
+def pairs_across_groups(sketches: DataFrame, groups: DataFrame) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` that look alike, share a band and are in
+    different groups.  ``groups`` has ``node`` and ``component``; a document
+    that it lacks is a group of its own."""
+    bands = F.array(*[F.xxhash64(F.lit(t), F.substring("labels", 2 * DEPTH * t + 1, 2 * BAND)) for t in range(TREES)])
+    rows = (sketches.join(groups, sketches["doc_id"] == groups["node"], "left")
+            .select("doc_id", F.coalesce("component", "doc_id").alias("component"), F.explode(bands).alias("band")))
+    # Most bands hold one group only, so sketches are joined to the rest.
+    same = Window.partitionBy("band")
+    shared = (rows.withColumn("least", F.min("component").over(same)).withColumn("most", F.max("component").over(same))
+              .where("least < most").select("band", "component", "doc_id"))
+    ordered = (shared.join(sketches.select("doc_id", "sketch"), "doc_id").select("band", "component", "doc_id", "sketch")
+               .repartition("band").sortWithinPartitions("band", "component"))
+    return ordered.mapInArrow(_across_groups, "a bigint, b bigint").distinct()
+
+
 def _shingle_rows(batches: Iterator) -> Iterator:
     import numpy as np
     import pyarrow as pa
@@ -218,6 +300,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     distinct = filled.join(copies.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     pairs = store(spark, candidate_pairs(distinct), "candidates")
     groups = connected_components(confirmed_links(pairs, docs))
+    missed = confirmed_links(store(spark, pairs_across_groups(distinct, groups), "candidates"), docs)
+    groups = connected_components(groups.toDF("a", "b").union(missed))
     first = copies.join(groups, copies["first_id"] == groups["node"], "left").select(
         "n_shingles", "set_id", F.coalesce("component", "first_id").alias("component_id"))
     return (sketches.select("doc_id", "n_shingles", "set_id").join(first, ["n_shingles", "set_id"], "left")

@@ -109,6 +109,20 @@ def test_near_copies_among_very_long_texts(spark):
     assert {r["doc_id"]: r["component_id"] for r in rows} == {120: 0, 123: 3}
 
 
+def test_groups_in_a_crowded_region(spark):
+    # Forms that are 74.2 percent alike, and copies that are 75.8 percent like one of them.
+    random = np.random.default_rng(12)
+    form = [f"w{n}" for n in random.permutation(10_000)[:200]]
+
+    def filled(words, fields):
+        return [f"x{n}" for n in random.integers(0, 1 << 40, fields)] + words[fields:]
+
+    forms = [filled(form, 29) for _ in range(400)]
+    copies = [filled(words, 27) for words in forms[:100]]
+    found = near_dup.near_duplicates(documents(spark, [" ".join(words) for words in forms + copies])).where("not kept")
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {1200 + 3 * i: 3 * i for i in range(100)}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 30)] + [(3, 3), (50, 49), (49, 50)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
