@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from panelspark.llm.expressions import let, text_or_empty
+from panelspark.llm.expressions import ascii_lower, let, text_or_empty
 from panelspark.sources.files import store
 from panelspark.sources.tables import table_file
 
@@ -62,14 +62,12 @@ def template_words() -> list[tuple[str, list[str]]]:
 
 def phrase_places(docs: DataFrame) -> DataFrame:
     """Per document: word count, places of the phrases, and for each block the
-    template words it has (in lower case, upper case or with a capital)."""
+    template words it has, whatever the case of their letters A-Z."""
     text = text_or_empty("text")
-    vocabulary = {w for _, words in template_words() for w in words}
-    spellings = F.array(*[F.lit(w) for w in sorted(vocabulary | {w.upper() for w in vocabulary} | {w.title() for w in vocabulary})])
+    vocabulary = F.array(*[F.lit(w) for w in sorted({w for _, words in template_words() for w in words})])
 
     def block(words: Column) -> Column:
-        known = F.array_distinct(F.transform(F.array_intersect(spellings, words), F.lower))
-        return F.struct(F.size(words).alias("n"), known.alias("words"))
+        return F.struct(F.size(words).alias("n"), F.array_intersect(vocabulary, words).alias("words"))
 
     labels = F.array_compact(F.array(*[F.when(text.rlike(_phrase_pattern(p)), label) for p, label in PHRASES.items()]))
     labelled = docs.select("doc_id", text.alias("text"), labels.alias("phrase_labels"))
@@ -77,7 +75,7 @@ def phrase_places(docs: DataFrame) -> DataFrame:
     places = F.when(F.size("phrase_labels") > 0, F.struct(
         F.size(found).cast("long").alias("n"), F.size(_words(F.get(pieces, 0))).cast("long").alias("first"),
         F.size(_words(F.concat(F.element_at(found, -1), F.lit(" "), F.element_at(pieces, -1)))).cast("long").alias("tail")))
-    blocks = F.transform(F.split("text", BLANK_LINE), lambda b: let(_words(b), block))
+    blocks = F.transform(F.split("text", BLANK_LINE), lambda b: let(_words(ascii_lower(b)), block))
     n_words = F.aggregate("_blocks", F.lit(0).cast("long"), lambda total, b: total + b["n"])
     return (labelled.select("doc_id", "phrase_labels", blocks.alias("_blocks"), places.alias("_places"))
             .select("doc_id", n_words.alias("n_words"), F.coalesce("_places.n", F.lit(0).cast("long")).alias("n_phrases"),
