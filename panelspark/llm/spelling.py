@@ -6,11 +6,11 @@ prefix is its three rarest grams, and its pivots are two of them that do not
 overlap.  One changed letter spoils one pivot at most.  So of two near words,
 the one whose prefix ends earlier has a pivot that stands in the other's prefix.
 
-The changed letter is either behind that pivot or before it.  The pivot is
-therefore at the same place counted from the start, with equal letters up to
-it, or at the same place counted from the end, with equal letters from it on.
-Both are joined by equality, together with the length, so no gram's words are
-all compared with each other.
+A changed letter that is not behind the first pivot is before the second.  So
+either the first pivot is at the same place counted from the start, with equal
+letters up to it, or the second is at the same place counted from the end, with
+equal letters from it on.  Both are joined by equality, together with the
+length, so no gram's words are all compared with each other.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
+from operator import xor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,6 +96,20 @@ def word_grams(word: str, frequency: dict[str, int]) -> tuple[tuple[int, str], l
     return last, [i for n, gram, i in order if (n, gram) <= last], pivotal_places(first)
 
 
+class _LetterBits(dict):
+    """One of 63 bits for each letter."""
+
+    def __missing__(self, letter: str) -> int:
+        bit = self[letter] = 1 << ord(letter) % 63
+        return bit
+
+
+def odd_letters(word: str, bits=_LetterBits()) -> int:
+    """Bits of the letters that occur an odd number of times.  Near words
+    differ in two of them at most."""
+    return reduce(xor, map(bits.__getitem__, word))
+
+
 def _index_rows(frequency: dict[str, int]):
     """Rows under which words look for near words (pivots) or are found."""
     def rows(batches: Iterator) -> Iterator:
@@ -104,15 +120,14 @@ def _index_rows(frequency: dict[str, int]):
             out = []
             for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 (count, gram), prefix, pivots = word_grams(word, frequency)
-                for pivot, places, lengths in ((False, prefix, (0,)), (True, pivots, (-1, 0, 1))):
-                    for place in places:
-                        for kept in ("<" + word[:place + GRAM], ">" + word[place:]):
-                            for longer in lengths:
-                                key = digest(f"{len(word) + longer}{kept}") - (1 << 63)
-                                out.append((key, pivot, word, n, count, gram))
-            types = pa.int64(), pa.bool_(), pa.string(), pa.int64(), pa.int64(), pa.string()
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], t) for i, t in enumerate(types)],
-                                             ["key", "pivot", "word", "n", "last_n", "last_gram"])
+                letters, size = odd_letters(word), len(word)
+                kept = [f"<{word[:place + GRAM]}" for place in prefix] + [f">{word[place:]}" for place in prefix]
+                sought = f"<{word[:pivots[0] + GRAM]}", f">{word[pivots[-1]:]}"
+                keys = [(f"{size}{k}", False) for k in kept] + [(f"{size + d}{k}", True) for k in sought for d in (-1, 0, 1)]
+                out += [(digest(key) - (1 << 63), pivot, word, n, letters, count, gram) for key, pivot in keys]
+            types = pa.int64(), pa.bool_(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string()
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * len(types), types)],
+                                             ["key", "pivot", "word", "n", "letters", "last_n", "last_gram"])
     return rows
 
 
@@ -125,10 +140,12 @@ def near_words(words: DataFrame) -> DataFrame:
     # Words have 90 different letters, so there are at most 8,100 grams.
     frequency = {r["gram"]: r["count"] for r in grams.groupBy("gram").count().collect()}
     index = store(words.sparkSession, words.select("word", "n").mapInArrow(
-        _index_rows(frequency), "key bigint, pivot boolean, word string, n bigint, last_n bigint, last_gram string"), "spelling_index")
+        _index_rows(frequency), "key bigint, pivot boolean, word string, n bigint, letters bigint, last_n bigint, last_gram string"),
+        "spelling_index")
     a, b = index.where("pivot").alias("a"), index.where("not pivot").alias("b")
-    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.struct("a.last_n", "a.last_gram") <= F.struct("b.last_n", "b.last_gram"))
-                   & (F.levenshtein("a.word", "b.word", 1) == 1))
+    alike = F.bit_count(F.col("a.letters").bitwiseXOR(F.col("b.letters"))) <= 2
+    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & alike & (F.levenshtein("a.word", "b.word", 1) == 1)
+                   & (F.struct("a.last_n", "a.last_gram") <= F.struct("b.last_n", "b.last_gram")))
     one, other = F.struct("a.word", "a.n"), F.struct("b.word", "b.n")
     pairs = pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
     both = pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p"))
