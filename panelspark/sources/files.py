@@ -8,7 +8,9 @@ afterwards cost nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -42,6 +44,28 @@ def store(spark: SparkSession, df: DataFrame, name: str, partition_by: Sequence[
     return read_parquet(spark, path, df.schema)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A way to store tables that only one job needs.
+
+    Inside the block, ``keep(df, name)`` works as ``store`` does.  At its end all
+    tables so kept are removed, so a result that reads them has to be stored
+    elsewhere before.
+    """
+    folder = new_table_path(spark, "scratch")
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        path = f"{folder}/{name}-{uuid.uuid4().hex}"
+        write_parquet(df, path)
+        return read_parquet(spark, path, df.schema)
+
+    try:
+        yield keep
+    finally:
+        place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Save a table as a CSV folder with a header row, replacing earlier output."""
     df.write.mode("overwrite").option("header", True).csv(path)
