@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.sources.files import store
-
 
 def _point_to_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
     """Link each node's neighbours (all that are larger, or the node and those
@@ -22,23 +22,22 @@ def _point_to_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
             .union(least.select(F.col("node").alias("a"), F.col("least").alias("b"))))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """``node`` and ``component``, the smallest node it is connected with, for
     every linked node that is not itself the smallest.
 
     ``links`` has two node columns and may repeat links, in either direction.
     Each round points neighbourhoods at their smallest node and stores the
-    links, whose number never grows; the rounds needed grow with the logarithm
-    of the number of nodes.
+    links by ``keep``; their number never grows, and the rounds needed grow with
+    the logarithm of the number of nodes.
     """
-    spark = links.sparkSession
     a, b = links.columns
-    links = store(spark, links.where(F.col(a) != F.col(b))
-                  .select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct(), "links")
+    links = keep(links.where(F.col(a) != F.col(b))
+                 .select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct(), "links")
     before = None
     while True:
         large = _point_to_smallest(links, larger_only=True).distinct()
-        links = store(spark, _point_to_smallest(large, larger_only=False).distinct(), "links")
+        links = keep(_point_to_smallest(large, larger_only=False).distinct(), "links")
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).head()
         if state == before:
             return links.toDF("node", "component")

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from functools import partial
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ import corpus_pipeline
 from panelspark.llm import hidden_markov, lexicon, near_dup, packing, tokens, warc
 from panelspark.llm.components import connected_components
 from panelspark.session import new_table_path
+from panelspark.sources.files import store
 from tests.llm.rows import documents, odd_texts, prose
 
 
@@ -109,7 +111,9 @@ def test_near_copies_among_very_long_texts(spark):
     assert {r["doc_id"]: r["component_id"] for r in rows} == {120: 0, 123: 3}
 
 
-def test_groups_in_a_crowded_region(spark):
+@pytest.mark.parametrize("block", [near_dup.BLOCK, 64])
+def test_groups_in_a_crowded_region(spark, monkeypatch, block):
+    monkeypatch.setattr(near_dup, "BLOCK", block)
     # Forms that are 74.2 percent alike, and copies that are 75.8 percent like one of them.
     random = np.random.default_rng(12)
     form = [f"w{n}" for n in random.permutation(10_000)[:200]]
@@ -123,9 +127,26 @@ def test_groups_in_a_crowded_region(spark):
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {1200 + 3 * i: 3 * i for i in range(100)}
 
 
+def test_one_row_stays_of_repeated_rows_and_rows_without_id(spark):
+    rows = [(None, prose(1)), (None, prose(1)), (None, prose(2)), (5, prose(2)), (5, prose(2)), (6, prose(3)), (7, ""), (None, None), (None, None)]
+    docs = spark.createDataFrame([(i, t, "own") for i, t in rows], "doc_id long, text string, _key string")
+    kept = [tuple(r)[:2] for r in near_dup.keep_one_of_each(docs).collect()]
+    assert len(kept) == 5 and {t for _, t in kept} == {prose(1), prose(2), prose(3), "", None}
+
+
+def test_samples_of_long_texts_are_comparable():
+    random = np.random.default_rng(13)
+    long = np.unique(random.integers(0, 1 << 63, 20_000, np.uint64) * np.uint64(2))
+    (level, whole), (other, part) = near_dup.text_sample(long), near_dup.text_sample(long[::4])
+    assert (level, other) == (3, 1) and len(whole) <= 4 * near_dup.SAMPLE
+    samples = [np.frombuffer(x, np.uint32) for x in (whole, part)]
+    cut = samples[1][samples[1] < 1 << (32 - level)]
+    assert near_dup.shared_counts([samples[0]], [cut])[0, 0] == len(cut) == len(np.intersect1d(*samples))
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 30)] + [(3, 3), (50, 49), (49, 50)]
-    found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long"), partial(store, spark)).collect()}
     assert found == {i: 100 for i in range(101, 141)} | {i: 7 for i in range(8, 30)} | {50: 49}
 
 
