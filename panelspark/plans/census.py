@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.plans.covariates import PRIMARY_STAGE_CODES
-from panelspark.sources.files import store
+from panelspark.session import source_table_path
+from panelspark.sources.files import replace_partitions, store
 from panelspark.sources.tables import read_table
 
 # Enrolment stage codes by band.
@@ -57,9 +58,10 @@ def distinct_schools(census: DataFrame) -> DataFrame:
 # --- jobs -----------------------------------------------------------------
 
 def enrolments_clean_write(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct enrolments stored by year, replacing only the years present."""
-    clean = distinct_enrolments(read_table(spark, root, "enrolments"))
-    return store(spark, clean, "enrolments_clean", partition_by=["ano"])
+    """Distinct enrolments in a lasting table of the source folder, stored by
+    year.  A run replaces the years that it has rows for and returns them."""
+    enrolments = read_table(spark, root, "enrolments")
+    return replace_partitions(distinct_enrolments(enrolments), source_table_path(spark, "enrolments_clean", root), ["ano"], enrolments)
 
 
 def school_census_clean(spark: SparkSession, root: str) -> DataFrame:

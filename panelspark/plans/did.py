@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.scalar import effect_direction, post_indicator, significance_stars
+from panelspark.operators.few_clusters import few_cluster_did
 from panelspark.operators.joins import flag_members
 from panelspark.operators.pooled_did import pooled_did, pooled_did_fit, pooled_did_without_each
 from panelspark.operators.ranking import global_row_number
@@ -25,8 +26,8 @@ from panelspark.plans.scores import (
     outcome_rows,
 )
 from panelspark.plans.survey import clean_survey, treated_units
-from panelspark.session import materialize, new_table_path
-from panelspark.sources.files import read_parquet, store, write_parquet
+from panelspark.session import materialize, source_table_path
+from panelspark.sources.files import replace_partitions, store
 from panelspark.sources.tables import read_table
 
 # The event year of the study: only 2021 is post.
@@ -128,6 +129,12 @@ def did_cell_means(spark: SparkSession, root: str) -> DataFrame:
         F.avg("media").alias("mean_media"))
 
 
+def did_few_treated_inference(spark: SparkSession, root: str) -> DataFrame:
+    """The effect per subject with an error, degrees of freedom and interval
+    that stay sound with few treated units."""
+    return few_cluster_did(model_input_frame(spark, root), "media", "sem_estrategia", "pos", "id_municipio", by=["disciplina"])
+
+
 def did_significance_report(spark: SparkSession, root: str) -> DataFrame:
     """The DiD effect per subject with significance stars and direction."""
     coefs = did_estimate(spark, root).where(F.col("term") == "did")
@@ -168,14 +175,14 @@ def condition_number(spark: SparkSession, root: str) -> DataFrame:
 
 def did_results_write(spark: SparkSession, root: str) -> DataFrame:
     """Fit every subject once, store coefficients and fit statistics
-    partitioned by subject, and return the stored coefficients."""
+    partitioned by subject, and return the stored coefficients.
+
+    Each source folder has one lasting table of either kind.  A run replaces the
+    subjects that it fits and leaves the results of others in place."""
     fit = did_diagnostics(model_input_frame(spark, root))
     fit.segments = materialize(fit.segments)
-    coef_path = new_table_path(spark, "did_coefficients")
-    write_parquet(did_coefficients(fit), coef_path, ["disciplina"])
-    write_parquet(fit_statistics(fit), new_table_path(spark, "did_fit_statistics"), ["disciplina"])
-    schema = did_coefficients(fit).schema
-    return read_parquet(spark, coef_path, schema)
+    replace_partitions(fit_statistics(fit), source_table_path(spark, "did_fit_statistics", root), ["disciplina"])
+    return replace_partitions(did_coefficients(fit), source_table_path(spark, "did_coefficients", root), ["disciplina"])
 
 
 def parallel_trends(spark: SparkSession, root: str) -> DataFrame:

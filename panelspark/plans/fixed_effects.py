@@ -20,7 +20,7 @@ from panelspark.plans.did import add_did_flags, did_table, flag_cohort, model_in
 from panelspark.plans.scores import build_panel, current_scores
 from panelspark.plans.survey import treated_units
 from panelspark.session import materialize
-from panelspark.sources.tables import read_table
+from panelspark.sources.tables import read_with_key
 
 # Reference edition of the event study: the last one before the closures.
 REFERENCE_YEAR = 2019
@@ -82,10 +82,13 @@ def twfe_inference(spark: SparkSession, root: str) -> DataFrame:
 
 def script_did_study(spark: SparkSession, root: str) -> DataFrame:
     """Pooled and fixed-effects DiD of the Portuguese score on the network that
-    joins state and municipal schools, for the cohort with mostly "no" answers."""
-    scores = current_scores(read_table(spark, root, "assessment_scores"))
+    joins state and municipal schools, for the cohort with mostly "no" answers.
+
+    Unit codes may be stored as decimal numbers; a fractional one fails the job."""
+    scores = current_scores(read_with_key(spark, root, "assessment_scores", "id_municipio"))
     panel = build_panel(scores, networks=["total - estadual e municipal"], subjects=["LP"]).where("media is not null")
-    rows = materialize(add_did_flags(flag_cohort(panel, treated_units(spark, root, "no"))))
+    rows = materialize(add_did_flags(flag_cohort(panel, treated_units(
+        spark, root, "no", read_with_key(spark, root, "survey_sheet", "co_municipio")))))
     names = ["term", "estimate", "std_error", "statistic", "p_value", "ci_lower", "ci_upper"]
     pooled = did_table(rows).withColumnRenamed("z", "statistic").select(F.lit("pooled").alias("model"), *names)
     fixed = (with_inference(twfe_table(rows)).withColumn("term", F.lit("did")).withColumnRenamed("t_stat", "statistic")

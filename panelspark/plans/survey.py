@@ -49,9 +49,10 @@ def cohort(clean: DataFrame, column: str = "perc_quest_3_s", op: str = "<",
     return threshold_rows(clean, column, op, cutoff).select("co_municipio").distinct()
 
 
-def treated_units(spark: SparkSession, root: str, rule: str = "yes") -> DataFrame:
-    """The treated cohort of the survey under ``rule`` ('yes' or 'no')."""
-    clean = clean_survey(read_table(spark, root, "survey_sheet"))
+def treated_units(spark: SparkSession, root: str, rule: str = "yes", survey: DataFrame | None = None) -> DataFrame:
+    """The treated cohort under ``rule`` ('yes' or 'no'), of the survey sheet in
+    ``root`` or of ``survey``."""
+    clean = clean_survey(read_table(spark, root, "survey_sheet") if survey is None else survey)
     if rule == "yes":
         return cohort(clean, "perc_quest_3_s", "<", YES_CUTOFF)
     if rule == "no":

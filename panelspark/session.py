@@ -9,6 +9,7 @@ checkpoint directory.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -89,6 +90,17 @@ def table_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "tables", name)
 
 
+def path_digest(path: str) -> str:
+    """Short name of a path that does not depend on the working directory."""
+    return hashlib.sha1((path if "://" in path else os.path.abspath(path)).encode()).hexdigest()[:12]
+
+
+def source_table_path(spark: SparkSession, name: str, root: str) -> str:
+    """Lasting location of the table ``name`` made from the folder ``root``.
+    Later runs on the same folder find it again."""
+    return table_path(spark, f"{name}_{path_digest(root)}")
+
+
 def new_table_path(spark: SparkSession, name: str) -> str:
     """A fresh location in the shared folder for one run's table ``name``.
 

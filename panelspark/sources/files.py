@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelspark.session import new_table_path
@@ -33,6 +34,26 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return df.select(*schema.fieldNames()) if schema is not None else df
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the running job made."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], source: DataFrame | None = None) -> DataFrame:
+    """Write ``df`` into the partitioned table at ``path``, replacing only the
+    partitions it has rows for, and return those partitions read back.
+
+    The values of the partition columns are collected, so they should be few.
+    They are read from ``source`` if that has the same ones at less cost.
+    """
+    write = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    write.partitionBy(*partition_by).parquet(path)
+    mine = F.struct(*partition_by).isin([F.struct(*[F.lit(v).cast(df.schema[c].dataType) for v, c in zip(r, partition_by)])
+                                         for r in (df if source is None else source).select(*partition_by).distinct().collect()])
+    return read_parquet(df.sparkSession, path, df.schema).where(mine)
+
+
 def store(spark: SparkSession, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as this run's result table ``name`` and return it read back.
 
@@ -62,8 +83,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], D
     try:
         yield keep
     finally:
-        place = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+        remove_folder(spark, folder)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.operators.cleaning import normalize_key
 from panelspark.sources.schemas import SCHEMAS
 
 
@@ -28,6 +29,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_file(root, name))
 
 
+def read_with_key(spark: SparkSession, root: str, name: str, key: str) -> DataFrame:
+    """Read a source table whose ``key`` may be stored as a decimal number.
+
+    Whole keys become 64-bit integers, NaN becomes NULL, and a fractional key
+    fails the job.  The other columns get their declared types.
+    """
+    stored = normalize_key(spark.read.parquet(table_file(root, name)), key)
+    return stored.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name]])
+
+
 def scan_table(spark: SparkSession, root: str, name: str, columns: Sequence[str] | None = None,
                where: Column | None = None) -> DataFrame:
     """Filtered, projected scan of a source table.

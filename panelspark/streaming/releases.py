@@ -6,9 +6,12 @@ edition (``ano``): only the editions a batch touches are rewritten.
 
 A batch is made restart-safe in two steps.  The merged content of the
 touched partitions is first written to a staging folder named after the
-query's checkpoint and the batch id; only when that write has committed (its ``_SUCCESS`` marker
-exists) are the touched partitions of the target replaced from the staging
-copy with a dynamic partition overwrite.  If the stream stops anywhere in a
+batch id and an id that is stored in the query's checkpoint folder; only when
+that write has committed (its ``_SUCCESS`` marker exists) are the touched
+partitions of the target replaced from the staging copy with a dynamic
+partition overwrite.  Then the staging copy is removed.  A query whose
+checkpoint was cleared has another id, so it never takes over old staging
+copies.  If the stream stops anywhere in a
 batch, Structured Streaming replays that batch id on restart: a committed
 staging copy is reused as is (the target may already be half replaced, so
 it is never re-read), otherwise the merge is recomputed from the untouched
@@ -18,8 +21,8 @@ Progress (which files were read) lives in the query's checkpoint folder.
 
 from __future__ import annotations
 
-import hashlib
 import os
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +31,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelspark.operators.cleaning import latest_per_key
 from panelspark.plans.scores import build_panel, panel_rows
-from panelspark.session import table_path
-from panelspark.sources.files import read_parquet
+from panelspark.session import path_digest, table_path
+from panelspark.sources.files import read_parquet, remove_folder
 from panelspark.sources.schemas import ASSESSMENT_SCORES, SCORE_KEY
 from panelspark.sources.tables import table_file
 
@@ -62,6 +65,7 @@ def merge_partitions(spark: SparkSession, updates: DataFrame, target: str, parti
     staged = read_parquet(spark, staging, schema)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(data))
+    remove_folder(spark, staging)
 
 
 def latest_merge(key: Sequence[str], order: str):
@@ -111,7 +115,7 @@ def start_current_scores_stream(spark: SparkSession, source_dir: str, file_glob:
                                 checkpoint: str, files_per_batch: int | None = None,
                                 available_now: bool = True) -> StreamingQuery:
     """Start the stream that keeps ``target`` equal to the latest release per key."""
-    run = _digest(checkpoint)
+    run = checkpoint_id(spark, checkpoint)
     stream = read_release_stream(spark, source_dir, file_glob, files_per_batch)
     writer = stream.writeStream.foreachBatch(
         lambda df, batch_id: upsert_current_scores(spark, df, target, f"{run}-{batch_id}")
@@ -124,7 +128,7 @@ def start_panel_stream(spark: SparkSession, source_dir: str, file_glob: str, cur
                        panel_target: str, checkpoint: str, files_per_batch: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
     """Start the stream that keeps the current scores and the panel up to date."""
-    run = _digest(checkpoint)
+    run = checkpoint_id(spark, checkpoint)
 
     def each_batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
@@ -138,9 +142,17 @@ def start_panel_stream(spark: SparkSession, source_dir: str, file_glob: str, cur
     return writer.start()
 
 
-def _digest(path: str) -> str:
-    """Short name of a path that does not depend on the working directory."""
-    return hashlib.sha1((path if "://" in path else os.path.abspath(path)).encode()).hexdigest()[:12]
+def checkpoint_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id stored in a checkpoint folder, as the name of an empty folder in
+    it.  A folder without one gets a new id."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(checkpoint).getFileSystem(spark._jsc.hadoopConfiguration())
+    found = files.globStatus(path(checkpoint, "run=*"))
+    if found:
+        return found[0].getPath().getName()
+    name = f"run={uuid.uuid4().hex}"
+    files.mkdirs(path(checkpoint, name))
+    return name
 
 
 def score_source(spark: SparkSession, root: str) -> tuple[str, str]:
@@ -153,7 +165,7 @@ def score_source(spark: SparkSession, root: str) -> tuple[str, str]:
 
 
 def _stream_name(prefix: str, source_dir: str) -> str:
-    return f"{prefix}_{_digest(source_dir)}"
+    return f"{prefix}_{path_digest(source_dir)}"
 
 
 SCORE_FILES = "assessment_scores*.parquet"

@@ -7,13 +7,15 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelspark.functions.distributions import t_quantile_975, t_two_sided
 from panelspark.operators.fixed_effects import absorb_slope
 from panelspark.operators.pooled_did import pooled_did
 from panelspark.operators.regression import durbin_watson
 from panelspark.plans import census, did, fixed_effects, scores
-from panelspark.sources.tables import table_file
+from panelspark.session import source_table_path
+from panelspark.sources.tables import read_with_key, table_file
 from panelspark.streaming import releases
 
 
@@ -95,3 +97,34 @@ def test_script_study_equals_its_parts(spark, sf001):
     effect = mean[True, True] - mean[True, False] - mean[False, True] + mean[False, False]
     assert math.isclose(found["pooled", "did"]["estimate"], effect, rel_tol=1e-9)
     assert found["pooled", "did"]["n_obs"] == len(panel)
+
+
+def test_results_of_other_subjects_and_years_stay(spark, sf001, tmp_path):
+    root, names = str(tmp_path), ("assessment_scores", "survey_sheet", "enrolments")
+    scored, survey, enrolled = (spark.read.parquet(table_file(sf001, n)) for n in names)
+    survey.write.parquet(table_file(root, "survey_sheet"))
+    scored.write.parquet(table_file(root, "assessment_scores"))
+    enrolled.write.parquet(table_file(root, "enrolments"))
+    whole = {r["disciplina"]: r["estimate"] for r in did.did_results_write(spark, root).where("term = 'did'").collect()}
+    years = {r[0] for r in census.enrolments_clean_write(spark, root).select("ano").distinct().collect()}
+    # The next releases have one subject and one year.
+    scored.where("disciplina = 'LP' and ano >= 2019").write.mode("overwrite").parquet(table_file(root, "assessment_scores"))
+    enrolled.where("ano = 2019").limit(50).write.mode("overwrite").parquet(table_file(root, "enrolments"))
+    fitted = did.did_results_write(spark, root).where("term = 'did'").collect()
+    assert [r["disciplina"] for r in fitted] == ["LP"] and fitted[0]["estimate"] != whole["LP"]
+    kept = {r["disciplina"]: r["estimate"] for r in spark.read.parquet(source_table_path(spark, "did_coefficients", root)).where("term = 'did'").collect()}
+    assert kept == {"LP": fitted[0]["estimate"], "MT": whole["MT"]}
+    assert {r[0] for r in census.enrolments_clean_write(spark, root).select("ano").distinct().collect()} == {2019}
+    table = spark.read.parquet(source_table_path(spark, "enrolments_clean", root))
+    assert {r[0] for r in table.select("ano").distinct().collect()} == years and table.where("ano = 2019").count() <= 50
+
+
+def test_unit_codes_stored_as_decimals(spark, sf001, tmp_path):
+    for name, key in (("assessment_scores", "id_municipio"), ("survey_sheet", "co_municipio")):
+        table = spark.read.parquet(table_file(sf001, name))
+        table.withColumn(key, F.col(key).cast("double")).write.parquet(table_file(str(tmp_path), name))
+    assert rows(fixed_effects.script_did_study(spark, str(tmp_path))) == rows(fixed_effects.script_did_study(spark, sf001))
+    survey = spark.read.parquet(table_file(str(tmp_path), "survey_sheet"))
+    survey.withColumn("co_municipio", F.col("co_municipio") + 0.5).write.parquet(table_file(str(tmp_path / "fractional"), "survey_sheet"))
+    with pytest.raises(Exception, match="fractional key"):
+        read_with_key(spark, str(tmp_path / "fractional"), "survey_sheet", "co_municipio").collect()

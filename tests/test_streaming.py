@@ -75,6 +75,22 @@ def test_stream_equals_batch_after_restart(spark):
     assert_same_rows(rows_of(releases.current_scores_table(spark, target)), rows_of(expected))
 
 
+def test_a_cleared_checkpoint_restores_no_old_scores(spark):
+    key = (2019, 1, "municipal", "total", 5, "LP")
+    first, later = [(*key, 1.0, dt.datetime(2020, 1, 1))], [(*key, 2.0, dt.datetime(2020, 6, 1))]
+    src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
+    target, cp = os.path.join(out, "current"), os.path.join(out, "cp")
+    for i, rows in enumerate((first, later)):
+        _write_file(rows, src, i)
+        releases.start_current_scores_stream(spark, src, "assessment_scores_*", target, cp, 1).awaitTermination()
+    # The checkpoint is lost, and a newer release has arrived meanwhile.
+    os.rename(cp, os.path.join(out, "lost"))
+    _write_file([(*key, 3.0, dt.datetime(2020, 9, 1))], src, 2)
+    releases.start_current_scores_stream(spark, src, "assessment_scores_*", target, cp).awaitTermination()
+    assert [r["media"] for r in releases.current_scores_table(spark, target).collect()] == [3.0]
+    assert not os.listdir(os.path.join(target, "_staging"))
+
+
 def test_replayed_batch_is_idempotent(spark):
     rows = _releases()
     out = tempfile.mkdtemp(prefix="out-")
