@@ -12,20 +12,25 @@ matching spending rows repeat the row once per match.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.scalar import NETWORK_CODES, decode_network, product_of_means_rounded, recode_network
 from panelspark.operators.joins import flag_members
 from panelspark.operators.regression import ols
-from panelspark.plans.survey import treated_units
-from panelspark.session import materialize
+from panelspark.plans.scores import SAEB_SUBJECT_PIVOT_SQL
+from panelspark.plans.survey import TREATED_COHORT_SQL, treated_units
+from panelspark.session import materialize, source_table_name
+from panelspark.sources.bucketed import joins_by_bucket, store_bucketed
 from panelspark.sources.files import store
 from panelspark.sources.tables import read_table
 
 BASELINE_YEAR = 2019
+# Years that every covariate source covers.
+COVARIATE_YEARS = (2019, 2021)
 # Public networks of the quality index that start the covariate table.
 PUBLIC_NETWORKS = ["municipal", "estadual", "federal"]
 # School stages of the quality index: early and late primary.
@@ -49,33 +54,41 @@ COVARIATE_SOURCES = ["internet_coverage", "teacher_indicators_2019", "inse_by_ne
                      "primary_enrolment_ratio", "gdp_per_capita", "education_spending_per_capita"]
 
 
+Years = int | Sequence[int]
+
+
+def of_year(year: Years) -> Column:
+    """Rows of a year, or of several."""
+    return F.col("ano").isin(list(year)) if isinstance(year, Sequence) else F.col("ano") == year
+
+
 def safe_ratio(num: str, den: str):
     """num / den as a double; NULL when either is NULL or den is 0."""
     return F.when(F.col(den) != 0, F.col(num).cast("double") / F.col(den).cast("double"))
 
 
-def ideb_frame(spark: SparkSession, root: str, year: int = BASELINE_YEAR) -> DataFrame:
+def ideb_frame(spark: SparkSession, root: str, year: Years = BASELINE_YEAR) -> DataFrame:
     q = read_table(spark, root, "quality_index").where(
-        (F.col("ano") == year) & F.col("rede").isin(PUBLIC_NETWORKS)
+        of_year(year) & F.col("rede").isin(PUBLIC_NETWORKS)
         & F.col("anos_escolares").isin(PRIMARY_STAGE_LABELS))
     return q.groupBy("ano", "id_municipio", "rede").agg(
         product_of_means_rounded("taxa_aprovacao", "ideb").alias("ideb_media"))
 
 
-def child_population_frame(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
+def child_population_frame(spark: SparkSession, root: str, year: Years | None = None) -> DataFrame:
     pop = read_table(spark, root, "population_age").where(F.col("grupo_idade").isin(CHILD_AGE_BANDS))
     if year is not None:
-        pop = pop.where(F.col("ano") == year)
+        pop = pop.where(of_year(year))
     return pop.groupBy("ano", "id_municipio").agg(F.sum("populacao").cast("long").alias("populacao"))
 
 
-def primary_enrolment_frame(spark: SparkSession, root: str, year: int = BASELINE_YEAR) -> DataFrame:
+def primary_enrolment_frame(spark: SparkSession, root: str, year: Years = BASELINE_YEAR) -> DataFrame:
     """Distinct primary-grade enrolments per unit in ``year`` over the child
     population.  Counting is distinct per enrolment id, so repeated rows
     count once; the distinct step is keyed by enrolment, which spreads the
     largest unit evenly before the per-unit count."""
     enr = read_table(spark, root, "enrolments").where(
-        (F.col("ano") == year) & F.col("etapa_ensino").isin(PRIMARY_STAGE_CODES)
+        of_year(year) & F.col("etapa_ensino").isin(PRIMARY_STAGE_CODES)
         & F.col("rede").isin(VALID_NETWORK_CODES)).select("ano", "id_municipio", "id_matricula")
     # Rows sharing an enrolment id are copies: distinct keeps one per id as a
     # hash aggregation on (ano, unit, id), which the id spreads evenly.
@@ -86,27 +99,27 @@ def primary_enrolment_frame(spark: SparkSession, root: str, year: int = BASELINE
                          safe_ratio("numero_alunos", "populacao").alias("proporcao_ed_infantil"))
 
 
-def population_total_frame(spark: SparkSession, root: str, year: int) -> DataFrame:
-    return read_table(spark, root, "population_total").where(F.col("ano") == year).select(
+def population_total_frame(spark: SparkSession, root: str, year: Years) -> DataFrame:
+    return read_table(spark, root, "population_total").where(of_year(year)).select(
         "ano", "id_municipio", "populacao")
 
 
-def gdp_frame(spark: SparkSession, root: str, year: int = BASELINE_YEAR) -> DataFrame:
-    gdp = read_table(spark, root, "municipal_gdp").where(F.col("ano") == year).select("ano", "id_municipio", "pib")
+def gdp_frame(spark: SparkSession, root: str, year: Years = BASELINE_YEAR) -> DataFrame:
+    gdp = read_table(spark, root, "municipal_gdp").where(of_year(year)).select("ano", "id_municipio", "pib")
     joined = gdp.join(population_total_frame(spark, root, year), ["ano", "id_municipio"])
     return joined.select("ano", "id_municipio", safe_ratio("pib", "populacao").alias("pib_pc"))
 
 
-def spending_frame(spark: SparkSession, root: str, year: int = BASELINE_YEAR) -> DataFrame:
+def spending_frame(spark: SparkSession, root: str, year: Years = BASELINE_YEAR) -> DataFrame:
     sp = read_table(spark, root, "education_spending").where(
-        (F.col("ano") == year) & (F.col("estagio_bd") == COMMITTED_STAGE)
+        of_year(year) & (F.col("estagio_bd") == COMMITTED_STAGE)
         & (F.col("id_conta_bd") == EDUCATION_ACCOUNT)).select("ano", "id_municipio", "valor")
     joined = sp.join(population_total_frame(spark, root, year), ["ano", "id_municipio"])
     return joined.select("ano", "id_municipio",
                          safe_ratio("valor", "populacao").alias("valor_despesas_educacao_pc"))
 
 
-def internet_frame(spark: SparkSession, root: str, year: int | None = BASELINE_YEAR) -> DataFrame:
+def internet_frame(spark: SparkSession, root: str, year: Years | None = BASELINE_YEAR) -> DataFrame:
     """Percent of schools with internet per unit, network and year.
 
     The numerator sums every row's flag (a repeated row adds again); the
@@ -114,51 +127,55 @@ def internet_frame(spark: SparkSession, root: str, year: int | None = BASELINE_Y
     """
     sc = read_table(spark, root, "school_census").where(F.col("rede").isin(VALID_NETWORK_CODES))
     if year is not None:
-        sc = sc.where(F.col("ano") == year)
+        sc = sc.where(of_year(year))
     agg = sc.groupBy("ano", "id_municipio", "rede").agg(
         (100 * F.sum("internet") / F.count_distinct("id_escola")).alias("prop_internet"))
     return agg.select("ano", "id_municipio", decode_network("rede").alias("rede"), "prop_internet")
 
 
-def teacher_frame(spark: SparkSession, root: str, year: int = BASELINE_YEAR) -> DataFrame:
+def teacher_frame(spark: SparkSession, root: str, year: Years = BASELINE_YEAR) -> DataFrame:
     from panelspark.plans.scores import REAL_NETWORKS
 
     t = read_table(spark, root, "teaching_indicators").where(
-        (F.col("ano") == year) & (F.col("localizacao") == "total") & F.col("rede").isin(REAL_NETWORKS))
+        of_year(year) & (F.col("localizacao") == "total") & F.col("rede").isin(REAL_NETWORKS))
     return t.select("ano", "id_municipio", "rede", F.col("dsu_ef").alias("perc_docente_superior"),
                     F.col("atu_ef").alias("aluno_turma"))
 
 
-def inse_frame(spark: SparkSession, root: str, year: int = BASELINE_YEAR) -> DataFrame:
+def inse_frame(spark: SparkSession, root: str, year: Years = BASELINE_YEAR) -> DataFrame:
     s = read_table(spark, root, "socioeconomic_index").where(
-        (F.col("ano") == year) & (F.col("tipo_localizacao") == INSE_TOTAL_LOCATION)
+        of_year(year) & (F.col("tipo_localizacao") == INSE_TOTAL_LOCATION)
         & F.col("rede").isin(VALID_NETWORK_CODES))
     return s.select("ano", "id_municipio", decode_network("rede").alias("rede"), "inse")
 
 
-def saeb_frame(spark: SparkSession, root: str, year: int = BASELINE_YEAR) -> DataFrame:
+def saeb_frame(spark: SparkSession, root: str, year: Years = BASELINE_YEAR) -> DataFrame:
     from panelspark.plans.scores import saeb_subject_pivot
 
     return saeb_subject_pivot(spark, root, year)
 
 
-def covariate_frame(spark: SparkSession, root: str, year: int = BASELINE_YEAR) -> DataFrame:
-    """The baseline covariate table (before storing)."""
-    net = ["ano", "id_municipio", "rede"]
-    unit = ["ano", "id_municipio"]
-    base = (ideb_frame(spark, root, year)
-            .join(internet_frame(spark, root, year), net)
-            .join(teacher_frame(spark, root, year), net)
-            .join(inse_frame(spark, root, year), net)
-            .join(saeb_frame(spark, root, year), net)
-            .join(primary_enrolment_frame(spark, root, year).drop("numero_alunos"), unit)
-            .join(gdp_frame(spark, root, year), unit)
-            .join(spending_frame(spark, root, year), unit))
-    flagged = flag_members(base, treated_units(spark, root), "id_municipio", "tratamento",
-                           member_key="co_municipio")
+def covariate_sources(spark: SparkSession, root: str, year: Years = BASELINE_YEAR) -> list[DataFrame]:
+    """The sources of the covariate table in join order, each reduced to its
+    grain; the first one has the pairs of unit and network to start from."""
+    return [frame(spark, root, year) for frame in (ideb_frame, internet_frame, teacher_frame, inse_frame, saeb_frame)] + [
+        primary_enrolment_frame(spark, root, year).drop("numero_alunos"), gdp_frame(spark, root, year), spending_frame(spark, root, year)]
+
+
+def join_covariates(sources: Sequence[DataFrame], cohort: DataFrame) -> DataFrame:
+    """Inner join of the covariate sources on the keys they have, flagged with
+    the treated cohort."""
+    keys = ["ano", "id_municipio", "rede"]
+    base = reduce(lambda left, right: left.join(right, [k for k in keys if k in right.columns]), sources)
+    flagged = flag_members(base, cohort, "id_municipio", "tratamento", member_key="co_municipio")
     return flagged.select("ano", "id_municipio", recode_network("rede").alias("rede"), *MEASURES, "tratamento")
 
 
+def covariate_frame(spark: SparkSession, root: str, year: Years = BASELINE_YEAR) -> DataFrame:
+    """The baseline covariate table (before storing)."""
+    return join_covariates(covariate_sources(spark, root, year), treated_units(spark, root))
+
+
 def covariates(spark: SparkSession, root: str) -> DataFrame:
     """The stored baseline covariate table, reading it back from storage."""
     return store(spark, covariate_frame(spark, root), "baseline_covariates")
@@ -171,6 +188,26 @@ def baseline_covariates(spark: SparkSession, root: str) -> DataFrame:
     return covariates(spark, root)
 
 
+def covariates_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Covariates per unit and public network in 2019 and 2021, to see how the
+    conditions of treated and control units changed over the closures.
+
+    The reduced sources and the cohort are stored once, bucketed by unit, and
+    the join of all nine reads them without a shuffle."""
+    joined = join_covariates(*stored_covariate_sources(spark, root, COVARIATE_YEARS))
+    with joins_by_bucket(spark):
+        return store(spark, joined, "covariates_by_year")
+
+
+def stored_covariate_sources(spark: SparkSession, root: str, years: Years) -> tuple[list[DataFrame], DataFrame]:
+    """The reduced covariate sources and the treated cohort, written in buckets
+    of the unit."""
+    sources = [store_bucketed(source, source_table_name(f"covariates_{i}", root), "id_municipio")
+               for i, source in enumerate(covariate_sources(spark, root, years))]
+    cohort = store_bucketed(treated_units(spark, root), source_table_name("covariates_cohort", root), "co_municipio")
+    return sources, cohort
+
+
 def ideb_rate_product(spark: SparkSession, root: str) -> DataFrame:
     """Mean pass rate times mean quality index per unit and public network, 2019."""
     return ideb_frame(spark, root)
@@ -398,6 +435,21 @@ FROM socioeconomic_index
 WHERE ano = 2019 AND tipo_localizacao = '0' AND rede IN ('1','2','3','4')
 """
 
+BASELINE_COVARIATES_SQL = f"""
+SELECT i.ano, i.id_municipio, CASE i.rede WHEN 'municipal' THEN 0 WHEN 'estadual' THEN 1 ELSE 2 END AS rede,
+       ideb_media, proporcao_ed_infantil, pib_pc, valor_despesas_educacao_pc, prop_internet, perc_docente_superior,
+       aluno_turma, inse, media_saeb_lp, media_saeb_mt,
+       CASE WHEN i.id_municipio IN (SELECT co_municipio FROM ({TREATED_COHORT_SQL}) t) THEN 1 ELSE 0 END AS tratamento
+FROM ({IDEB_RATE_PRODUCT_SQL}) i
+JOIN ({INTERNET_COVERAGE_SQL}) n USING (ano, id_municipio, rede)
+JOIN ({TEACHER_INDICATORS_2019_SQL}) d USING (ano, id_municipio, rede)
+JOIN ({INSE_BY_NETWORK_SQL}) s USING (ano, id_municipio, rede)
+JOIN ({SAEB_SUBJECT_PIVOT_SQL}) a USING (ano, id_municipio, rede)
+JOIN ({PRIMARY_ENROLMENT_RATIO_SQL}) e USING (ano, id_municipio)
+JOIN ({GDP_PER_CAPITA_SQL}) g USING (ano, id_municipio)
+JOIN ({EDUCATION_SPENDING_PER_CAPITA_SQL}) v USING (ano, id_municipio)
+"""
+
 NETWORK_CODE_VALIDATION_SQL = """
 SELECT 'enrolments' AS table_name, rede, count(*) AS n FROM enrolments
 WHERE rede IS NULL OR rede NOT IN ('1','2','3','4') GROUP BY rede

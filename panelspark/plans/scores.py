@@ -10,6 +10,7 @@ from zero to two decimals, per subject, year and unit.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,10 +155,11 @@ def score_histogram(spark: SparkSession, root: str) -> DataFrame:
     return histogram(values, "media", bins=10, by=["disciplina"])
 
 
-def saeb_subject_pivot(spark: SparkSession, root: str, year: int = 2019) -> DataFrame:
-    """Per unit and real network in ``year``, the rounded mean of grades 5
-    and 9 for each subject, one column per subject."""
-    current = current_scores(read_table(spark, root, "assessment_scores").where(F.col("ano") == year))
+def saeb_subject_pivot(spark: SparkSession, root: str, year: int | Sequence[int] = 2019) -> DataFrame:
+    """Per unit and real network in ``year`` (or several), the rounded mean of
+    grades 5 and 9 for each subject, one column per subject."""
+    years = [year] if isinstance(year, int) else list(year)
+    current = current_scores(read_table(spark, root, "assessment_scores").where(F.col("ano").isin(years)))
     rows = current.where((F.col("localizacao") == PANEL_LOCATION) & F.col("serie").isin(PANEL_GRADES)
                          & F.col("rede").isin(REAL_NETWORKS))
     return rows.groupBy("ano", "id_municipio", "rede").agg(

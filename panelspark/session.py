@@ -95,10 +95,15 @@ def path_digest(path: str) -> str:
     return hashlib.sha1((path if "://" in path else os.path.abspath(path)).encode()).hexdigest()[:12]
 
 
+def source_table_name(name: str, root: str) -> str:
+    """Name of the lasting table ``name`` made from the folder ``root``."""
+    return f"{name}_{path_digest(root)}"
+
+
 def source_table_path(spark: SparkSession, name: str, root: str) -> str:
     """Lasting location of the table ``name`` made from the folder ``root``.
     Later runs on the same folder find it again."""
-    return table_path(spark, f"{name}_{path_digest(root)}")
+    return table_path(spark, source_table_name(name, root))
 
 
 def new_table_path(spark: SparkSession, name: str) -> str:

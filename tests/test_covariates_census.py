@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.scalar import decode_network
 from panelspark.plans import census, covariates
+from panelspark.sources.bucketed import joins_by_bucket
 from tests.helpers import assert_same_rows, duck_rows, rows_of
 
 
 @pytest.mark.parametrize("job,sql", [
+    (covariates.baseline_covariates, covariates.BASELINE_COVARIATES_SQL),
     (covariates.ideb_rate_product, covariates.IDEB_RATE_PRODUCT_SQL),
     (covariates.child_population, covariates.CHILD_POPULATION_SQL),
     (covariates.primary_enrolment_ratio, covariates.PRIMARY_ENROLMENT_RATIO_SQL),
@@ -45,6 +47,23 @@ def test_strict_decoder_raises_on_unknown_code(spark):
         df.select(decode_network("rede")).collect()
 
 
+def test_stored_sources_join_without_a_shuffle(spark, sf001):
+    found = covariates.covariates_by_year(spark, sf001)
+    for year in covariates.COVARIATE_YEARS:
+        expected = rows_of(covariates.covariate_frame(spark, sf001, year))
+        assert expected
+        assert_same_rows(rows_of(found.where(F.col("ano") == year)), expected)
+    joined = covariates.join_covariates(*covariates.stored_covariate_sources(spark, sf001, covariates.COVARIATE_YEARS))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        with joins_by_bucket(spark):
+            plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("SortMergeJoin") == 8 and "Exchange" not in plan
+
+
 def test_covariate_table_shape(spark, sf001):
     cov = covariates.baseline_covariates(spark, sf001)
     assert cov.columns == ["ano", "id_municipio", "rede", *covariates.MEASURES, "tratamento"]
