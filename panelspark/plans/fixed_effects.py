@@ -11,16 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from panelspark.functions.distributions import t_half_width, t_p_value
-from panelspark.operators.fixed_effects import TwfeFit, absorb_slope, period_values, twfe
+from panelspark.operators.fixed_effects import TwfeFit, absorb_slope, connected_sets, period_values, twfe
 from panelspark.operators.regression import ols, wald_test
 from panelspark.plans.did import add_did_flags, did_table, flag_cohort, model_input_frame, network_model_input
 from panelspark.plans.scores import build_panel, current_scores
 from panelspark.plans.survey import treated_units
 from panelspark.session import materialize
-from panelspark.sources.tables import read_with_key
+from panelspark.sources.tables import read_table, read_with_key
 
 # Reference edition of the event study: the last one before the closures.
 REFERENCE_YEAR = 2019
@@ -153,18 +152,24 @@ def twfe_panel_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def twfe_iterative_absorption(spark: SparkSession, root: str, tol: float = 1e-10,
-                              max_iter: int = 1000) -> DataFrame:
-    """TWFE slope per subject by alternating projections, with the rounds used."""
-    rows = model_input_frame(spark, root)
-    res = absorb_slope(rows, "media", "did", unit="id_municipio", time="ano", by=SEGMENT, tol=tol,
-                       max_iter=max_iter)
-    schema = T.StructType([
-        T.StructField("disciplina", T.StringType()), T.StructField("estimate", T.DoubleType()),
-        T.StructField("iterations", T.IntegerType()), T.StructField("converged", T.BooleanType())])
-    data = [(key[0], res.slopes[key], res.rounds[key], bool(res.converged.get(key, False)))
-            for key in sorted(res.slopes)]
-    return spark.createDataFrame(data, schema)
+def twfe_iterative_absorption(spark: SparkSession, root: str) -> DataFrame:
+    """TWFE slope per subject without dummies, with the rounds used."""
+    return absorb_slope(model_input_frame(spark, root), "media", "did", unit="id_municipio", time="ano", by=SEGMENT)
+
+
+def twfe_state_years(spark: SparkSession, root: str) -> DataFrame:
+    """Fixed-effects DiD per subject with effects for every state and year.
+
+    States closed and reopened their schools at different times.  With a year
+    effect of their own, treated units are compared with controls of their state
+    only.  ``n_sets`` counts the states that nothing links with another."""
+    states = read_table(spark, root, "population_total").groupBy("id_municipio").agg(F.min("sigla_uf").alias("sigla_uf"))
+    rows = materialize(model_input_frame(spark, root).join(states, "id_municipio")
+                       .withColumn("state_year", F.concat_ws(" ", "sigla_uf", "ano")))
+    effects = rows.groupBy(*SEGMENT).agg(F.count_distinct("state_year").alias("n_effects"))
+    return (absorb_slope(rows, "media", "did", "id_municipio", "state_year", SEGMENT).join(effects, SEGMENT)
+            .join(connected_sets(rows, "id_municipio", "state_year", SEGMENT), SEGMENT)
+            .select(*SEGMENT, "estimate", "n_effects", "n_sets", "iterations", "converged"))
 
 
 def event_terms(periods, reference: int = REFERENCE_YEAR) -> list[tuple[int, str]]:

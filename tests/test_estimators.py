@@ -87,9 +87,8 @@ def test_twfe_is_exact_on_unbalanced_panel(panel):
 
 
 def test_iterative_absorption_converges_to_twfe(panel):
-    res = absorb_slope(panel, "media", "did", unit="id_municipio", time="ano", by=["disciplina"])
-    assert res.converged[("LP",)]
-    assert close(res.slopes[("LP",)], -5.670407)
+    found = absorb_slope(panel, "media", "did", unit="id_municipio", time="ano", by=["disciplina"]).where("disciplina = 'LP'").head()
+    assert found["converged"] and close(found["estimate"], -5.670407)
 
 
 def test_singular_design_gives_null(spark):

@@ -64,7 +64,7 @@ def test_effects_that_are_not_identified(spark):
     assert found["a"] is not None and found["b"] is None and len(found) == 2
     # A regressor that equals the post period is explained by the year effects.
     absorbed = absorb_slope(panel, "media", "pos", "id_municipio", "ano", ["disciplina"])
-    assert list(absorbed.slopes.values()) == [None, None]
+    assert [r["estimate"] for r in absorbed.collect()] == [None, None]
 
 
 def test_exact_fit_has_zero_error(spark):
