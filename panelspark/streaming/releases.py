@@ -32,21 +32,13 @@ from pyspark.sql.streaming import StreamingQuery
 from panelspark.operators.cleaning import latest_per_key
 from panelspark.plans.scores import build_panel, panel_rows
 from panelspark.session import path_digest, table_path
-from panelspark.sources.files import read_parquet, remove_folder
+from panelspark.sources.files import path_exists, read_parquet, remove_folder
 from panelspark.sources.schemas import ASSESSMENT_SCORES, SCORE_KEY
 from panelspark.sources.tables import table_file
 
 PANEL_KEY = ["disciplina", "ano", "id_municipio"]
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its (Hadoop-compatible) file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def merge_partitions(spark: SparkSession, updates: DataFrame, target: str, partition_col: str,
                      merge: Callable[[DataFrame | None, DataFrame], DataFrame], batch_id: int | str) -> None:
     """Replace the partitions of ``target`` that ``updates`` touches with
