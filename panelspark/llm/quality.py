@@ -76,6 +76,9 @@ def repeated_window_words(words: Column) -> Column:
     return let(F.sort_array(hashed), lambda packed: let(confirmed(packed), covered))
 
 
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "clean_text")
+
+
 def line_passes(line: Column) -> Column:
     """Whether a line that has words reads as prose."""
     def judged(n: Column) -> Column:
@@ -112,22 +115,26 @@ def assess(docs: DataFrame, text: str = "text") -> DataFrame:
         )
 
     counts = let(body, lambda t: let(words_of(t), lambda w: let(F.split(t, "\n"), lambda x: measured(t, w, x))))
-    failed = (F.col("_q.n_words") < MIN_WORDS) | (
-        100 * F.col("_q.n_repeat_words") > MAX_REPEATED_PERCENT * F.col("_q.n_words"))
-    lost = F.when(F.col("_q.n_words") > 0, 1 - F.size(words_of(F.col("_q.clean_text"))) / F.col("_q.n_words")) \
-        .otherwise(0.0)
-    return (docs.withColumn("_q", counts).withColumn("_failed", failed).withColumn("_lost", lost)
-            .withColumn("quality", F.struct("_q.*", F.col("_failed").alias("base_failed"), F.col("_lost").alias("lost"),
-                                            (~F.col("_failed") & (F.col("_lost") <= MAX_LOST)).alias("kept")))
-            .drop("_q", "_failed", "_lost"))
+
+    def judged(q: Column) -> Column:
+        failed = (q["n_words"] < MIN_WORDS) | (100 * q["n_repeat_words"] > MAX_REPEATED_PERCENT * q["n_words"])
+        lost = F.when(q["n_words"] > 0, 1 - F.size(words_of(q["clean_text"])) / q["n_words"]).otherwise(0.0)
+        return let(lost, lambda x: F.struct(*[q[c].alias(c) for c in COUNTS], failed.alias("base_failed"), x.alias("lost"),
+                                            (~failed & (x <= MAX_LOST)).alias("kept")))
+
+    return docs.withColumn("quality", let(counts, judged))
 
 
 def keep_clean(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with failing lines removed and ``n_chars``
-    brought up to date."""
-    columns = docs.columns
-    return (assess(docs).where("quality.kept").withColumn("text", F.col("quality.clean_text"))
-            .withColumn("n_chars", F.char_length("text").cast("long")).select(columns))
+    """The documents that pass, with failing lines removed and ``n_chars``, if
+    there is such a column, brought up to date."""
+    # A filter on the verdict would apply the rules twice, so passing rows are
+    # taken from an array that has them only.
+    row = F.struct(*docs.columns).alias("_row")
+    judged = assess(docs.select(row, F.col("text").alias("text"))).select(
+        "_row", F.explode(F.filter(F.array("quality"), lambda q: q["kept"])).alias("quality"))
+    new = {"text": F.col("quality.clean_text"), "n_chars": F.char_length("quality.clean_text").cast("long")}
+    return judged.select(*[new.get(c, F.col("_row")[c]).alias(c) for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelspark.llm.expressions import text_or_empty
-from panelspark.sources.files import store
+from panelspark.session import new_table_path, source_table_path
+from panelspark.sources.files import path_exists
 from panelspark.sources.tables import table_file
 
 
@@ -87,46 +88,52 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None) -> DataFra
             .select("blob", F.lit(RULE_VERSION).alias("rule_version"), "spans"))
 
 
-def with_findings(docs: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
+def with_findings(docs: DataFrame, ledger: str | None = None) -> DataFrame:
     """``docs`` with a column ``spans``: the secrets in each whole ``text``.
 
-    New ledger rows are written to the shared folder before they are joined
-    back.  A NULL text counts as empty and has no spans; repeated rows all get
+    ``ledger`` is the path of a lasting ledger.  Texts that it knows under the
+    current rules are not scanned again, and new rows are added to it before they
+    are joined back.  Runs that overlap may add a text twice, with equal findings.
+    A NULL text counts as empty and has no spans; repeated rows all get
     their findings; an existing column ``spans`` is replaced.
     """
     spark = docs.sparkSession
+    ledger = ledger or new_table_path(spark, "secret_ledger")
+    earlier = spark.read.parquet(ledger) if path_exists(spark, ledger) else None
     keyed = docs.drop("spans").withColumn("_blob", F.sha2(text_or_empty("text"), 256))
-    known = store(spark, scan_unseen(keyed.select(F.col("_blob").alias("blob"), text_or_empty("text").alias("text")),
-                                     ledger), "secret_ledger")
-    if ledger is not None:
-        known = known.unionByName(ledger.where(F.col("rule_version") == RULE_VERSION).select(known.columns))
+    scan_unseen(keyed.select(F.col("_blob").alias("blob"), text_or_empty("text").alias("text")), earlier).write.mode("append").parquet(ledger)
+    known = spark.read.parquet(ledger).where(F.col("rule_version") == RULE_VERSION)
     # Texts without findings need no partner, which keeps the ledger side small.
-    found = known.where(F.size("spans") > 0).select(F.col("blob").alias("_blob"), "spans")
+    found = known.where(F.size("spans") > 0).select(F.col("blob").alias("_blob"), "spans").dropDuplicates(["_blob"])
     return (keyed.join(found, "_blob", "left").drop("_blob")
             .withColumn("spans", F.coalesce("spans", F.array().cast(known.schema["spans"].dataType))))
 
 
 def redacted(text: Column) -> Column:
-    """``text`` with every secret replaced by a label of its kind."""
+    """``text`` with every secret replaced by a label of its kind.  What names
+    the secret stays.  Secrets end where their match ends."""
     def one(t: Column, rule: Rule) -> Column:
         whole = F.regexp_extract_all(t, F.lit(rule.pattern), F.lit(0))
         secret = F.regexp_extract_all(t, F.lit(rule.pattern), F.lit(rule.group))
         parts = F.arrays_zip(F.split(t, rule.pattern).alias("gap"), whole.alias("match"), secret.alias("secret"))
         return F.when(t.rlike(rule.pattern), F.array_join(F.transform(parts, lambda x: F.concat(x["gap"], F.when(
-            F.char_length(x["secret"]) >= rule.min_chars, F.lit(f"[{rule.kind}]")).otherwise(
+            F.char_length(x["secret"]) >= rule.min_chars,
+            F.concat(F.left(x["match"], F.char_length(x["match"]) - F.char_length(x["secret"])), F.lit(f"[{rule.kind}]"))).otherwise(
             F.coalesce(x["match"], F.lit(""))))), "")).otherwise(t)
 
     # Keys go first, as a label inside a key would break it up.
     return reduce(one, sorted(RULES, key=lambda r: r.kind != "private-key"), text)
 
 
-def redact_documents(docs: DataFrame) -> DataFrame:
-    """All documents, with secrets taken out of those that have any."""
-    columns = docs.columns
+def redact_documents(docs: DataFrame, ledger: str | None = None) -> DataFrame:
+    """All documents, with secrets taken out of those that have any and
+    ``n_chars``, if there is such a column, brought up to date."""
     found = F.size("spans") > 0
-    return (with_findings(docs).withColumn("text", F.when(found, redacted(F.col("text"))).otherwise(F.col("text")))
-            .withColumn("n_chars", F.when(found, F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
-            .select(columns))
+    rows = with_findings(docs.select(F.struct(*docs.columns).alias("_row"), "text"), ledger).select(
+        "_row", found.alias("_found"), F.when(found, redacted(F.col("text"))).otherwise(F.col("text")).alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.when(F.col("_found"), F.char_length("text")).otherwise(F.col("_row.n_chars"))
+           if "n_chars" in docs.columns else None}
+    return rows.select(*[(new[c].cast(docs.schema[c].dataType) if c in new else F.col("_row")[c]).alias(c) for c in docs.columns])
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
@@ -140,7 +147,7 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    return with_findings(docs).select(
+    return with_findings(docs, source_table_path(spark, "secret_ledger", root)).select(
         "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(listed(F.filter("spans", lambda s: s["rank"] < 3)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"))
