@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.llm import near_dup, packing, quality, secrets
+from panelspark.session import source_table_path
 from panelspark.sources.files import store
 from panelspark.sources.tables import table_file
 
@@ -26,7 +27,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take secrets out of the texts."""
-    return secrets.redact_documents(docs)
+    return secrets.redact_documents(docs, source_table_path(spark, "secret_ledger", sf_dir))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
