@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -19,6 +19,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def set_others_aside(docs: DataFrame, column: str = "text") -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with every column but one renamed, so that none can clash with a
+    job's own, and the new names by the old ones."""
+    names = {c: f"_c{i}" for i, c in enumerate(docs.columns) if c != column}
+    return docs.select(column, *[F.col(c).alias(n) for c, n in names.items()]), names
+
+
 def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
 

@@ -28,6 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from panelspark.llm.components import connected_components
+from panelspark.llm.expressions import set_others_aside
 from panelspark.sources.files import scratch_tables, store
 from panelspark.sources.tables import table_file
 
@@ -45,6 +46,8 @@ REACH = 8
 # candidate: five standard deviations under what the similarity to find gives.
 MIN_EQUAL_HASHES = 0.58
 SHINGLES_AT_ONCE = 4096
+# Words whose hashes a worker remembers, about 40 MB.
+REMEMBERED_WORDS = 250_000
 PAIRS_AT_ONCE = 1 << 16
 # Shingles that stand for a text when bands are compared.  Longer texts are
 # sampled, which blurs their similarity; what is less than five standard
@@ -53,8 +56,8 @@ SAMPLE = 4096
 MIN_SAMPLED_PERCENT = 70
 # Documents of a band that one task compares with as many others.
 BLOCK = 2048
-ROWS_AT_ONCE, COLUMNS_AT_ONCE = 512, 4096
-# Bits of a filter for documents: 8 MB, whatever their number.
+ROWS_AT_ONCE, COLUMNS_AT_ONCE = 256, 4096
+# Most bits of a filter for documents: 8 MB, however many documents there are.
 FILTER_BITS = 1 << 26
 
 
@@ -64,7 +67,7 @@ class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
         import xxhash
 
-        if len(self) > 1_000_000:
+        if len(self) >= REMEMBERED_WORDS:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
@@ -151,6 +154,8 @@ def _sketches(batches: Iterator) -> Iterator:
             types = batch.schema.field(0).type, pa.int64(), pa.binary(), pa.binary(), pa.binary()
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
                                              ["doc_id", "n_shingles", "set_id", "labels", "sketch"])
+    # Workers outlive their tasks, and later stages need the memory.
+    _constants()[0].clear()
 
 
 @lru_cache(maxsize=1)
@@ -315,23 +320,21 @@ def _across_groups(batches: Iterator) -> Iterator:
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, other)), pa.array(np.maximum(one, other))], ["a", "b"])
 
 
-def _filter_place() -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-
-
-def texts_of(docs: DataFrame, ids: DataFrame, convert: Callable, schema: str) -> DataFrame:
+def texts_of(docs: DataFrame, ids: DataFrame, convert: Callable, schema: str, keep: Callable) -> DataFrame:
     """What ``convert`` makes of the shingles of documents in ``ids`` (distinct
-    ``doc_id``), with that ``doc_id``.
+    ``doc_id``), with that ``doc_id``, stored by ``keep``.
 
-    Texts are not shuffled: a filter of fixed size tells every task which
+    Texts are not shuffled: a filter of bounded size tells every task which
     documents may be meant, and only their shingles are joined with ``ids``.
     """
     import numpy as np
 
-    chunk = 1 << 15  # bits of one bitmap
-    maps = (ids.select(_filter_place().alias("at")).groupBy(F.floor(F.col("at") / chunk).alias("chunk"))
+    ids, chunk = keep(ids, "wanted"), 1 << 15  # bits of one bitmap
+    size = min(FILTER_BITS, max(chunk, 1 << (32 * ids.count()).bit_length()))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(size)).alias("at")
+    maps = (ids.select(place).groupBy(F.floor(F.col("at") / chunk).alias("chunk"))
             .agg(F.expr(f"bitmap_construct_agg(at % {chunk})").alias("bits")).collect())
-    bits = np.zeros((FILTER_BITS // chunk, chunk // 8), np.uint8)
+    bits = np.zeros((size // chunk, chunk // 8), np.uint8)
     for r in maps:
         bits[r["chunk"]] = np.frombuffer(r["bits"], np.uint8)
     shared = docs.sparkSession.sparkContext.broadcast(bits.tobytes())
@@ -349,8 +352,10 @@ def texts_of(docs: DataFrame, ids: DataFrame, convert: Callable, schema: str) ->
                 arrays = [pa.array([m[i] for m in made], f.type) for i, f in enumerate(fields)]
                 yield pa.RecordBatch.from_arrays([meant["doc_id"], *arrays], ["doc_id", *[f.name for f in fields]])
 
-    some = docs.select("doc_id", "text", _filter_place().alias("at")).mapInArrow(rows, f"doc_id bigint, {schema}")
-    return some.join(ids, "doc_id", "left_semi")
+    some = docs.select("doc_id", "text", place).mapInArrow(rows, f"doc_id bigint, {schema}")
+    found = keep(some.join(ids, "doc_id", "left_semi"), "shingles")
+    shared.destroy()
+    return found
 
 
 def links_across_groups(sketches: DataFrame, groups: DataFrame, docs: DataFrame, keep: Callable) -> DataFrame:
@@ -372,7 +377,7 @@ def links_across_groups(sketches: DataFrame, groups: DataFrame, docs: DataFrame,
     placed = shared.withColumn("block", block).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tasks = placed.select(F.xxhash64("band", F.least("block", "with"), F.greatest("block", "with")).alias("task"),
                           (F.col("block") != F.col("with")).alias("across"), "block", "component", "doc_id")
-    samples = keep(texts_of(docs, shared.select("doc_id").distinct(), text_sample, "level int, sample binary"), "samples")
+    samples = texts_of(docs, shared.select("doc_id").distinct(), text_sample, "level int, sample binary", keep)
     ordered = tasks.join(samples, "doc_id").repartition("task").sortWithinPartitions("task")
     return ordered.mapInArrow(_across_groups, "a bigint, b bigint").distinct()
 
@@ -380,7 +385,7 @@ def links_across_groups(sketches: DataFrame, groups: DataFrame, docs: DataFrame,
 def confirmed_links(pairs: DataFrame, docs: DataFrame, keep: Callable) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = keep(texts_of(docs, involved, lambda s: (s.astype("int64"),), "shingles array<bigint>"), "shingle_sets")
+    sets = texts_of(docs, involved, lambda s: (s.astype("int64"),), "shingles array<bigint>", keep)
     both = (pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
             .withColumn("shared", F.size(F.array_intersect("a_set", "b_set"))))
     union = F.size("a_set") + F.size("b_set") - F.col("shared")
@@ -425,10 +430,10 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """
     key = F.coalesce(F.col("doc_id").cast("long"), -1 - F.shiftrightunsigned(F.xxhash64("text"), 1))
     kept = near_duplicates(docs.select(key.alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias("_key")).distinct()
-    row = F.struct(*docs.columns).alias("_row")
-    joined = docs.select(row, key.alias("_key")).join(kept, "_key", "left_semi")
-    number = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
-    return joined.withColumn("_number", number).where("_number = 1").select("_row.*")
+    rows, names = set_others_aside(docs.withColumn("text", F.struct(key.alias("key"), "text")))
+    joined = rows.select(*names.values(), "text.*").join(kept, F.col("key") == F.col("_key"), "left_semi")
+    number = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return joined.withColumn("_number", number).where("_number = 1").select(*[F.col(names.get(c, c)).alias(c) for c in docs.columns])
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm.expressions import WORD, let, text_or_empty, words_of
+from panelspark.llm.expressions import WORD, let, set_others_aside, text_or_empty, words_of
 from panelspark.sources.tables import table_file
 
 SYMBOLS = r"[#*$%&|<>]"
@@ -130,11 +130,11 @@ def keep_clean(docs: DataFrame) -> DataFrame:
     there is such a column, brought up to date."""
     # A filter on the verdict would apply the rules twice, so passing rows are
     # taken from an array that has them only.
-    row = F.struct(*docs.columns).alias("_row")
-    judged = assess(docs.select(row, F.col("text").alias("text"))).select(
-        "_row", F.explode(F.filter(F.array("quality"), lambda q: q["kept"])).alias("quality"))
-    new = {"text": F.col("quality.clean_text"), "n_chars": F.char_length("quality.clean_text").cast("long")}
-    return judged.select(*[new.get(c, F.col("_row")[c]).alias(c) for c in docs.columns])
+    rows, names = set_others_aside(docs)
+    passing = F.filter(F.array("quality"), lambda q: q["kept"])
+    judged = assess(rows).select(*names.values(), F.explode(F.transform(passing, lambda q: q["clean_text"])).alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return judged.select(*[(new[c] if c in new else F.col(names[c])).alias(c) for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelspark.llm.expressions import text_or_empty
+from panelspark.llm.expressions import let, set_others_aside, text_or_empty
 from panelspark.session import new_table_path, source_table_path
 from panelspark.sources.files import path_exists
 from panelspark.sources.tables import table_file
@@ -121,19 +121,23 @@ def redacted(text: Column) -> Column:
             F.concat(F.left(x["match"], F.char_length(x["match"]) - F.char_length(x["secret"])), F.lit(f"[{rule.kind}]"))).otherwise(
             F.coalesce(x["match"], F.lit(""))))), "")).otherwise(t)
 
-    # Keys go first, as a label inside a key would break it up.
-    return reduce(one, sorted(RULES, key=lambda r: r.kind != "private-key"), text)
+    # Keys go first, as a label inside a key would break it up.  Each rule uses
+    # its text several times, so the text is bound to a name: written out, the
+    # expression would grow fivefold with every rule.
+    return reduce(lambda t, rule: let(t, lambda bound: one(bound, rule)), sorted(RULES, key=lambda r: r.kind != "private-key"), text)
 
 
 def redact_documents(docs: DataFrame, ledger: str | None = None) -> DataFrame:
     """All documents, with secrets taken out of those that have any and
     ``n_chars``, if there is such a column, brought up to date."""
     found = F.size("spans") > 0
-    rows = with_findings(docs.select(F.struct(*docs.columns).alias("_row"), "text"), ledger).select(
-        "_row", found.alias("_found"), F.when(found, redacted(F.col("text"))).otherwise(F.col("text")).alias("text"))
-    new = {"text": F.col("text"), "n_chars": F.when(F.col("_found"), F.char_length("text")).otherwise(F.col("_row.n_chars"))
-           if "n_chars" in docs.columns else None}
-    return rows.select(*[(new[c].cast(docs.schema[c].dataType) if c in new else F.col("_row")[c]).alias(c) for c in docs.columns])
+    rows, names = set_others_aside(docs)
+    rows = with_findings(rows, ledger).select(*names.values(), found.alias("_found"),
+                                              F.when(found, redacted(F.col("text"))).otherwise(F.col("text")).alias("text"))
+    if "n_chars" in names:
+        old = names["n_chars"]
+        rows = rows.withColumn(old, F.when(F.col("_found"), F.char_length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col(old)))
+    return rows.select(*[F.col(names.get(c, c)).alias(c) for c in docs.columns])
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
