@@ -1,21 +1,24 @@
 """A hidden Markov language model trained and applied over the whole corpus.
 
-Words are counted over all training texts.  Each of the ``CLASSES`` most
-frequent words is an output of its own; the rest share one output and are told
-apart by their counts.  Baum-Welch training passes over all training texts in
-every round: workers add up expected counts, Spark sums them by output, and the
-driver gets one row per output.  A text's probability is computed exactly by
-the scaled forward recursion.
+Every word met in training is an output with probabilities of its own in each
+state.  Those of frequent words are held by every worker and learned anew in
+every round of Baum-Welch training: workers add up expected counts over all
+training texts, Spark sums them by output, and the driver gets one row per
+output.  Rare words share one output in these rounds.  The trained model then
+passes over the training texts once more to count in which states each of them
+occurs.  These counts lie in a table keyed by word, which grows with the
+vocabulary, and reach the texts to be scored by a join.  A text's probability is
+computed exactly by the scaled forward recursion.
 
 Long texts are cut into segments so that many recursions run side by side.  In
-training a segment starts afresh; in scoring each segment gives a matrix from
-the state before it to the state after it, and these are multiplied in order.
+training, a later segment starts from the states' long-run shares; in scoring,
+each segment gives a matrix from the state before it to the state after it, and
+these are multiplied in order.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
 from typing import NamedTuple
@@ -25,20 +28,21 @@ from pyspark.sql import functions as F
 
 from panelspark.llm.expressions import ascii_lower, text_or_empty, words_of
 from panelspark.llm.frequency import most_frequent
-from panelspark.sources.files import store
+from panelspark.sources.files import scratch_tables, store
 from panelspark.sources.tables import table_file
 
 STATES = 4
 ROUNDS = 6
 PRIOR_TOKENS = 1000
-CLASSES = 1 << 14
-# Words whose counts every worker holds.  Others find theirs by a join.
-COMMON_WORDS = 1 << 16
+# Words whose outputs every worker holds.  Others find theirs by a join.
+COMMON_WORDS = 1 << 15
 SEGMENT = 128
 TOKENS_AT_ONCE = 1 << 18
-# Outputs besides the frequent words: all other words, the end of a text, and
-# filler, which every state gives with certainty.
-OTHER, END, FILLER = CLASSES, CLASSES + 1, CLASSES + 2
+# Outputs: the end of a text, filler, which every state gives with certainty, and
+# the common words by frequency.  The last output of a model stands for all rare
+# words; a text's own rare words are numbered from there.
+END, FILLER, WORDS = 0, 1, 2
+BY_STATE = [f"s{j}" for j in range(STATES)]
 
 
 class Model(NamedTuple):
@@ -57,63 +61,53 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return words.groupBy("word").count().groupBy(ascii_lower(F.col("word")).alias("word")).agg(F.sum("count").alias("count"))
 
 
-def _outputs(places, rare_place: int) -> bytes:
-    """The outputs of words, given by their places in order of frequency, and
-    of the end of the text."""
-    import numpy as np
-
-    outputs = np.where(places == rare_place, OTHER, np.minimum(places, OTHER))
-    return np.append(outputs, END).astype("<u2").tobytes()
-
-
-def _encoded(docs: DataFrame, common: list[tuple[str, int]], end_count: int) -> DataFrame:
-    """Outputs of each text and sums over its common words; words that are not
-    common are listed with how often they occur."""
+def _encoded(docs: DataFrame, common: list[tuple[str, int]]) -> DataFrame:
+    """Outputs of each text, a sum over its common words, and its distinct rare
+    words with how often they occur.  ``row`` tells rows apart."""
     shared = docs.sparkSession.sparkContext.broadcast([(w.encode(), n) for w, n in common])
 
     def encode(batches: Iterator) -> Iterator:
         import numpy as np
         import pyarrow as pa
 
-        places = {w: i for i, (w, _) in enumerate(shared.value)}
-        rare_place = len(places)
-        word_logs = np.log10([n + 1 for _, n in shared.value] + [1])
-        rare_type = pa.list_(pa.struct([("word", pa.string()), ("times", pa.int64())]))
+        places = {w: i for i, (w, _) in enumerate(shared.value, WORDS)}
+        rare_place = WORDS + len(places)
+        logs = np.log10([1] * WORDS + [n + 1 for _, n in shared.value] + [1])
+        types = [pa.int64(), pa.float64(), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int64())]
         for batch in batches:
             rows = []
-            for doc_id, held_out, text in zip(*(c.to_pylist() for c in batch.columns)):
-                words = (text or "").encode("utf-8", "surrogatepass").lower().split()  # lowers A-Z only
+            for text in batch.column("text"):
+                words = (text.as_py() or "").encode("utf-8", "surrogatepass").lower().split()  # lowers A-Z only
                 at = np.fromiter(map(places.get, words, repeat(rare_place)), np.int64, len(words))
-                logs, other = word_logs[at], at >= OTHER
-                unknown = np.flatnonzero(at == rare_place)
-                rare = [{"word": w.decode("utf-8", "surrogatepass"), "times": n}
-                        for w, n in Counter(map(words.__getitem__, unknown.tolist())).items()]
-                rows.append((doc_id, held_out, len(words) + 1, len(words) - len(unknown) + (end_count > 0),
-                             logs.sum() + math.log10(end_count + 1), np.count_nonzero(other | (at == rare_place)),
-                             logs[other].sum(), _outputs(at, rare_place), rare))
+                common_logs, unknown, rare = logs[at].sum(), np.flatnonzero(at == rare_place), {}
+                numbers = np.array([rare.setdefault(words[i], len(rare)) for i in unknown.tolist()], np.int64)
+                at[unknown] += numbers
+                rows.append((len(words) + 1, common_logs, np.append(at, END).astype("<u4").tobytes(), list(rare), np.bincount(numbers)))
             if rows:
-                types = (batch.schema.field(0).type, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.int64(),
-                         pa.float64(), pa.binary(), rare_type)
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], [
-                    "doc_id", "held_out", "n_tokens", "n_known", "logs", "n_other", "other_logs", "outputs", "rare"])
+                kept = [n for n in batch.schema.names if n != "text"]
+                yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), *(pa.array(c, t) for c, t in zip(zip(*rows), types))],
+                                                 [*kept, "n_tokens", "logs", "outputs", "rare_words", "rare_times"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "held_out", "text").mapInArrow(
-        encode, f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, logs double, n_other bigint, "
-                "other_logs double, outputs binary, rare array<struct<word:string,times:bigint>>")
+    return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text").mapInArrow(
+        encode, f"row bigint, doc_id {kind}, held_out boolean, n_tokens bigint, logs double, outputs binary, "
+                "rare_words array<binary>, rare_times array<bigint>")
 
 
-def _segments(texts: list[bytes]):
+def _segments(texts: list[bytes], rare: int):
     """Outputs of texts as segments with filler at their ends, one column each,
-    and the number of segments of each text."""
+    the number of segments of each text, and where its rare words start.  Rare
+    words are numbered on from ``rare`` over all texts; the last start is their
+    total."""
     import numpy as np
 
-    outputs = [np.frombuffer(t, "<u2") for t in texts]
+    outputs = [np.frombuffer(t, "<u4") for t in texts]
     sizes = np.array([-(-len(x) // SEGMENT) for x in outputs])
+    starts = np.cumsum([0] + [max(int(x.max()) - rare + 1, 0) for x in outputs])
     flat = np.full(int(sizes.sum()) * SEGMENT, FILLER, np.int32)
-    for x, at in zip(outputs, np.cumsum(sizes) - sizes):
-        flat[at * SEGMENT:at * SEGMENT + len(x)] = x
-    return np.ascontiguousarray(flat.reshape(-1, SEGMENT).T), sizes
+    for x, at, start in zip(outputs, np.cumsum(sizes) - sizes, starts):
+        flat[at * SEGMENT:at * SEGMENT + len(x)] = np.where(x < rare, x, x + start)
+    return np.ascontiguousarray(flat.reshape(-1, SEGMENT).T), sizes, starts
 
 
 def _groups(column, size: int) -> Iterator[list]:
@@ -129,21 +123,24 @@ def _groups(column, size: int) -> Iterator[list]:
         yield group
 
 
-def expected_counts(model: Model, segments):
-    """Expected moves, first states and outputs over segments (Baum-Welch)."""
+def expected_counts(model: Model, segments, first):
+    """Expected moves, states before a text, and outputs over segments
+    (Baum-Welch).  ``first`` tells which segments start a text.  Rare words
+    are counted one by one if ``segments`` numbers them."""
     import numpy as np
 
     steps, n = segments.shape
-    gives = model.outputs[segments]
+    rare = len(model.outputs) - 1
+    gives = model.outputs[np.minimum(segments, rare)]
     forward = np.empty((steps + 1, n, STATES))
-    forward[0] = model.before
+    forward[0] = np.where(first[:, None], model.before, np.linalg.matrix_power(model.moves, 1 << 12)[0])
     scale = np.empty((steps, n, 1))
     for t in range(steps):
         reached = forward[t] @ model.moves * gives[t]
         scale[t] = reached.sum(axis=1, keepdims=True)
         forward[t + 1] = reached / scale[t]
     gives /= scale
-    moved, outputs = np.zeros((STATES, STATES)), np.zeros((FILLER + 1, STATES))
+    moved = np.zeros((STATES, STATES))
     behind, weight = np.ones((n, STATES)), np.empty((steps, n, STATES))
     for t in range(steps - 1, -1, -1):
         weight[t] = forward[t + 1] * behind
@@ -151,9 +148,21 @@ def expected_counts(model: Model, segments):
         real = segments[t] != FILLER
         moved += forward[t][real].T @ ahead[real]
         behind = ahead @ model.moves.T
-    for j in range(STATES):
-        outputs[:, j] = np.bincount(segments.ravel(), weight[:, :, j].ravel(), FILLER + 1)
-    return moved * model.moves, (forward[0] * behind).sum(axis=0), outputs[:FILLER]
+    outputs = np.stack([np.bincount(segments.ravel(), weight[:, :, j].ravel(), rare + 1) for j in range(STATES)], axis=1)
+    outputs[FILLER] = 0
+    return moved * model.moves, (forward[0] * behind)[first].sum(axis=0), outputs
+
+
+def _counted(model: Model, segments, sizes) -> Iterator[tuple]:
+    """``expected_counts`` over segments of texts.  Very long texts are taken in
+    parts of whole segments."""
+    import numpy as np
+
+    first = np.zeros(segments.shape[1], bool)
+    first[np.cumsum(sizes) - sizes] = True
+    width = TOKENS_AT_ONCE // SEGMENT
+    for at in range(0, len(first), width):
+        yield expected_counts(model, np.ascontiguousarray(segments[:, at:at + width]), first[at:at + width])
 
 
 def log10_probabilities(model: Model, segments, sizes) -> list[float]:
@@ -188,16 +197,16 @@ def first_model(shares) -> Model:
     """Overall output shares, disturbed a little differently in each state."""
     import numpy as np
 
-    noise = np.random.default_rng(7).uniform(0.5, 1.5, (FILLER, STATES))
+    noise = np.random.default_rng(7).uniform(0.5, 1.5, (len(shares), STATES))
     moves = np.full((STATES, STATES), 0.1 / (STATES - 1))
     np.fill_diagonal(moves, 0.9)
-    return Model(np.full(STATES, 1 / STATES), moves, _with_filler(shares[:, None] * noise))
+    return Model(np.full(STATES, 1 / STATES), moves, _as_shares(shares[:, None] * noise))
 
 
-def _with_filler(outputs):
-    import numpy as np
-
-    return np.vstack([outputs / outputs.sum(axis=0), np.ones(STATES)])
+def _as_shares(outputs):
+    outputs = outputs / outputs.sum(axis=0)
+    outputs[FILLER] = 1
+    return outputs
 
 
 def next_model(model: Model, encoded: DataFrame, shares) -> Model:
@@ -206,94 +215,145 @@ def next_model(model: Model, encoded: DataFrame, shares) -> Model:
     import numpy as np
 
     shared = encoded.sparkSession.sparkContext.broadcast(model)
+    kinds = len(shares)
 
     def count(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        totals = np.zeros((FILLER + STATES + 1, STATES))
+        totals = np.zeros((kinds + STATES + 1, STATES))
         for batch in batches:
-            for texts in _groups(batch.column(0), 2 * TOKENS_AT_ONCE):
-                # A very long text is taken in parts of whole segments.
-                segments, _ = _segments(texts)
-                for at in range(0, segments.shape[1], TOKENS_AT_ONCE // SEGMENT):
-                    moved, before, outputs = expected_counts(
-                        shared.value, np.ascontiguousarray(segments[:, at:at + TOKENS_AT_ONCE // SEGMENT]))
+            for texts in _groups(batch.column(0), 4 * TOKENS_AT_ONCE):
+                segments, sizes, _ = _segments(texts, kinds - 1)
+                for moved, before, outputs in _counted(shared.value, np.minimum(segments, kinds - 1), sizes):
                     totals += np.vstack([outputs, moved, before])
         rows = np.flatnonzero(totals.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(rows), *(pa.array(totals[rows, j]) for j in range(STATES))],
-                                         ["row", *(f"s{j}" for j in range(STATES))])
+        yield pa.RecordBatch.from_arrays([pa.array(rows), *(pa.array(totals[rows, j]) for j in range(STATES))], ["output", *BY_STATE])
 
-    columns = [f"s{j}" for j in range(STATES)]
-    summed = encoded.select("outputs").mapInArrow(count, "row bigint, " + ", ".join(f"{c} double" for c in columns)) \
-        .groupBy("row").agg(*[F.sum(c).alias(c) for c in columns])
-    totals = np.zeros((FILLER + STATES + 1, STATES))
+    summed = encoded.select("outputs").mapInArrow(count, "output bigint, " + ", ".join(f"{c} double" for c in BY_STATE)) \
+        .groupBy("output").agg(*[F.sum(c).alias(c) for c in BY_STATE])
+    totals = np.zeros((kinds + STATES + 1, STATES))
     for row in summed.collect():  # one row per output and state
-        totals[row["row"]] = row[1:]
+        totals[row["output"]] = row[1:]
     shared.destroy()
-    moves = totals[FILLER:FILLER + STATES] + 1e-3
+    moves = totals[kinds:-1] + 1e-3
     before = totals[-1] + 1e-3
-    return Model(before / before.sum(), moves / moves.sum(axis=1, keepdims=True), _with_filler(totals[:FILLER] + PRIOR_TOKENS * shares[:, None]))
+    return Model(before / before.sum(), moves / moves.sum(axis=1, keepdims=True), _as_shares(totals[:kinds] + PRIOR_TOKENS * shares[:, None]))
+
+
+def rare_word_states(encoded: DataFrame, model: Model) -> DataFrame:
+    """``word``, ``count`` and expected counts by state of every rare word in ``encoded``."""
+    shared = encoded.sparkSession.sparkContext.broadcast(model)
+
+    def count(batches: Iterator) -> Iterator:
+        import numpy as np
+        import pyarrow as pa
+
+        rare = len(shared.value.outputs) - 1
+        for batch in batches:
+            found = [np.empty((0, STATES))]
+            for texts in _groups(batch.column("outputs"), 4 * TOKENS_AT_ONCE):
+                segments, sizes, starts = _segments(texts, rare)
+                totals = np.zeros((int(starts[-1]), STATES))
+                for _, _, outputs in _counted(shared.value, segments, sizes):
+                    own = outputs[rare:][:len(totals)]
+                    totals[:len(own)] += own
+                found.append(totals)
+            found = np.concatenate(found).astype(np.float32)
+            yield pa.RecordBatch.from_arrays([batch.column("rare_words").flatten(), batch.column("rare_times").flatten(),
+                                              *(pa.array(found[:, j]) for j in range(STATES))], ["word", "times", *BY_STATE])
+
+    counted = encoded.select("outputs", "rare_words", "rare_times").mapInArrow(
+        count, "word binary, times bigint, " + ", ".join(f"{c} float" for c in BY_STATE))
+    return counted.groupBy("word").agg(F.sum("times").alias("count"), *[F.sum(c).alias(c) for c in BY_STATE])
 
 
 def _scores(encoded: DataFrame, model: Model) -> DataFrame:
-    """Log10 probability of each text's outputs, beside its other columns."""
+    """Log10 probability of each text's outputs, beside its other columns.
+    ``found`` lists the factors by state of a text's rare words; those it leaves
+    out have factors of 1."""
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator) -> Iterator:
+        import numpy as np
         import pyarrow as pa
+        import pyarrow.compute as pc
 
+        model = shared.value
+        rare = len(model.outputs) - 1
         for batch in batches:
-            found = []
-            for texts in _groups(batch.column("outputs"), 2 * TOKENS_AT_ONCE):
-                found += log10_probabilities(shared.value, *_segments(texts))
-            names = [n for n in batch.schema.names if n != "outputs"]
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(found, pa.float64())], [*names, "path_score"])
-
-    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in encoded.schema if f.name != "outputs")
+            scores, text = [], 0
+            found = batch.column("found")
+            ends = np.cumsum(np.append(0, pc.fill_null(pc.list_value_length(found), 0).to_numpy(zero_copy_only=False)))
+            number, *factors = (c.to_numpy(zero_copy_only=False) for c in found.flatten().flatten())
+            factors = np.stack(factors, axis=1)
+            for texts in _groups(batch.column("outputs"), 4 * TOKENS_AT_ONCE):
+                segments, sizes, starts = _segments(texts, rare)
+                outputs = np.concatenate([model.outputs[:rare], np.repeat(model.outputs[rare:], starts[-1], axis=0)])
+                mine = slice(ends[text], ends[text + len(texts)])
+                first = np.repeat(starts[:-1], np.diff(ends[text:text + len(texts) + 1]))
+                outputs[rare + first + number[mine]] *= factors[mine]
+                scores += log10_probabilities(model._replace(outputs=outputs), segments, sizes)
+                text += len(texts)
+            names = [n for n in batch.schema.names if n not in ("outputs", "found")]
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(scores, pa.float64())], [*names, "path_score"])
+
+    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in encoded.schema if f.name not in ("outputs", "found"))
     return encoded.mapInArrow(score, f"{kept}, path_score double")
 
 
-def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, common_words: int = COMMON_WORDS) -> DataFrame:
     """Train on the texts that are not ``held_out`` and score all of them.
 
-    ``docs`` has ``doc_id`` and ``text``.  Returns ``doc_id``, ``held_out``,
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Returns a
+    row for each row of it, with ``doc_id``, ``held_out``,
     ``n_tokens`` (words and one end), ``n_known`` (those met in training),
     ``train_tokens``, ``base_score`` (add-one word frequencies) and ``score``
     (this model), both log10 probabilities.  A NULL or empty text is its end
-    alone.  Without training texts every word is unknown.
+    alone.  Rows with a NULL or repeated id are scored like any other.  Without
+    training texts every word is unknown.  ``common_words`` bounds what workers
+    hold in memory, not which words have outputs of their own.
+
+    In a state that gives a share p of all rare tokens, a rare word with an
+    expected count c there counts as c / p + 1 of them.  Unknown words count as 1.
     """
     import numpy as np
 
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    counts = store(spark, word_counts(docs.where("not held_out")), "word_counts")
-    ends = docs.where("not held_out").count()
-    words, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).head()
-    common = most_frequent(counts, COMMON_WORDS)
-    encoded = store(spark, _encoded(docs, common, ends), "encoded_texts")
-
-    frequent = [n for _, n in common[:CLASSES]]
-    other_words, other_kinds = words - sum(frequent), distinct - len(frequent)
-    shares = np.zeros(FILLER)  # outputs without a word never occur
-    shares[:len(frequent)] = np.array(frequent) + 1
-    shares[OTHER], shares[END] = other_words + 1, ends + 1
-    shares /= shares.sum()
-    model = first_model(shares)
-    for _ in range(ROUNDS):
-        model = next_model(model, encoded.where("not held_out"), shares)
-
-    rare = encoded.select("doc_id", F.explode("rare").alias("r")).select("doc_id", "r.word", "r.times")
-    found = F.coalesce("count", F.lit(0))
-    rare_logs = (rare.join(counts, "word", "left").groupBy("doc_id").agg(
-        F.sum(F.col("times") * F.log10(found + 1)).alias("rare_logs"), F.sum(F.when(found > 0, F.col("times")).otherwise(0)).alias("rare_known")))
-    scored = _scores(encoded.drop("rare"), model).join(rare_logs, "doc_id", "left")
-    tokens, kinds = words + ends, distinct + (ends > 0)
-    extra = F.coalesce("rare_logs", F.lit(0.0))
-    return scored.select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("logs") + extra - F.col("n_tokens") * math.log10(tokens + kinds + 1)).alias("base_score"),
-        (F.col("path_score") + F.col("other_logs") + extra - F.col("n_other") * math.log10(other_words + other_kinds + 1)).alias("score"))
+    with scratch_tables(spark) as keep:
+        counts = keep(word_counts(docs.where("not held_out")), "word_counts")
+        ends = docs.where("not held_out").count()
+        words, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).head()
+        common = most_frequent(counts, common_words)
+        encoded = keep(_encoded(docs, common), "encoded_texts")
+        training = encoded.where("not held_out")
+
+        rare_tokens = words - sum(n for _, n in common)
+        shares = np.array([ends + 1, 0, *(n + 1 for _, n in common), rare_tokens + 1], float)
+        shares /= shares.sum()
+        model = first_model(shares)
+        for _ in range(ROUNDS):
+            model = next_model(model, training, shares)
+
+        learned = keep(rare_word_states(training, model), "rare_words")
+        by_state = learned.agg(*[F.coalesce(F.sum(c), F.lit(0.0)) for c in BY_STATE]).head()
+        # Where a state gives next to no rare words, their counts there mean nothing.
+        factors = [(F.col(c) / max(total / max(rare_tokens, 1), 1e-6) + 1).cast("float").alias(c) for c, total in zip(BY_STATE, by_state)]
+        met = (encoded.select("row", F.posexplode(F.arrays_zip("rare_words", "rare_times")).alias("number", "rare"))
+               .select("row", "number", F.col("rare.rare_words").alias("word"), F.col("rare.rare_times").alias("times"))
+               .join(learned, "word").groupBy("row").agg(
+                   F.sum(F.col("times") * F.log10(F.col("count") + 1)).alias("rare_logs"), F.sum("times").alias("rare_known"),
+                   F.collect_list(F.struct("number", *factors)).alias("found")))
+        n_rare = F.aggregate("rare_times", F.lit(0).cast("long"), lambda a, b: a + b)
+        scored = _scores(encoded.withColumn("n_rare", n_rare).drop("rare_words", "rare_times").join(met, "row", "left"), model)
+        tokens, kinds = words + ends, distinct + (ends > 0)
+        logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) + math.log10(ends + 1)
+        return store(spark, scored.select(
+            "doc_id", "held_out", "n_tokens",
+            (F.col("n_tokens") - F.col("n_rare") + F.coalesce("rare_known", F.lit(0)) - int(ends == 0)).alias("n_known"),
+            F.lit(tokens).cast("long").alias("train_tokens"),
+            (logs - F.col("n_tokens") * math.log10(tokens + kinds + 1)).alias("base_score"),
+            (F.col("path_score") - F.col("n_rare") * math.log10(rare_tokens + distinct - len(common) + 1)).alias("score")), "text_scores")
 
 
 def scored_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -3,8 +3,10 @@ against plain versions."""
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 from functools import partial
 
 import numpy as np
@@ -188,29 +190,79 @@ def test_damaged_archives_are_refused():
             warc.parse_record(bad)
 
 
-def test_forward_recursion_equals_summing_all_paths():
-    random = np.random.default_rng(1)
+def made_up_model(random, outputs):
     n = hidden_markov.STATES
-    moves, outputs = random.dirichlet(np.ones(n), n), np.ones((hidden_markov.FILLER + 1, n))
-    outputs[:-1] = random.uniform(0.01, 0.2, (hidden_markov.FILLER, n))
-    model = hidden_markov.Model(random.dirichlet(np.ones(n)), moves, outputs)
-    texts = [np.arange(size, dtype="<u2") for size in (1, 5, hidden_markov.SEGMENT, 3 * hidden_markov.SEGMENT + 1)]
-    found = hidden_markov.log10_probabilities(model, *hidden_markov._segments([t.tobytes() for t in texts]))
+    gives = random.uniform(0.01, 0.2, (outputs, n))
+    gives[hidden_markov.FILLER] = 1
+    return hidden_markov.Model(random.dirichlet(np.ones(n)), random.dirichlet(np.ones(n), n), gives)
+
+
+def test_forward_recursion_is_exact_over_segments():
+    random = np.random.default_rng(1)
+    model = made_up_model(random, 600)
+    texts = [random.integers(2, 599, size).astype("<u4") for size in (1, 5, hidden_markov.SEGMENT, 3 * hidden_markov.SEGMENT + 1)]
+    found = hidden_markov.log10_probabilities(model, *hidden_markov._segments([t.tobytes() for t in texts], 599)[:2])
     for text, score in zip(texts, found):
         state, total = model.before, 0.0
         for c in text:
-            state = state @ moves * outputs[c]
+            state = state @ model.moves * model.outputs[c]
             total, state = total + math.log10(state.sum()), state / state.sum()
         assert math.isclose(score, total, rel_tol=1e-9)
 
 
-def test_model_beats_word_frequencies_on_held_out_texts(spark):
-    # Two made-up languages of 80 words each that share no words.
-    random = np.random.default_rng(5)
-    texts = [" ".join(f"{'xy'[i % 2]}{n}" for n in random.integers(0, 80, 200)) for i in range(120)]
-    rows = hidden_markov.score_texts(documents(spark, texts + odd_texts()[:6]), F.col("doc_id") % 7 == 2).collect()
+def test_expected_counts_equal_summing_all_paths():
+    n = hidden_markov.STATES
+    model = made_up_model(np.random.default_rng(2), 6)
+    texts = [[2, 3, 2, 0], [5, 4, 6, 5, 0], [0]]  # output 5 and up: rare words
+    segments, sizes, starts = hidden_markov._segments([np.array(t, "<u4").tobytes() for t in texts], 5)
+    assert list(sizes) == [1, 1, 1] and list(starts) == [0, 0, 2, 2]
+    moved, before, outputs = np.zeros((n, n)), np.zeros(n), np.zeros((7, n))
+    for text in texts:
+        paths = {}
+        for path in itertools.product(range(n), repeat=len(text) + 1):
+            chance = model.before[path[0]]
+            for i, c in enumerate(text):
+                chance *= model.moves[path[i], path[i + 1]] * model.outputs[min(c, 5), path[i + 1]]
+            paths[path] = chance
+        total = sum(paths.values())
+        for path, chance in paths.items():
+            before[path[0]] += chance / total
+            for i, c in enumerate(text):
+                moved[path[i], path[i + 1]] += chance / total
+                outputs[c, path[i + 1]] += chance / total
+    for mine, brute in zip(hidden_markov.expected_counts(model, segments, np.ones(3, bool)), (moved, before, outputs)):
+        assert np.allclose(mine, brute)
+
+
+def topics(seed, texts, words, length):
+    """Texts in two made-up languages of so many words each that share no words."""
+    random = np.random.default_rng(seed)
+    return [" ".join(f"{'xy'[i % 2]}{n}" for n in random.integers(0, words, length)) for i in range(texts)]
+
+
+@pytest.mark.parametrize("common_words", [0, 40, 1000])
+def test_word_counts_behind_scores(spark, common_words):
+    texts = topics(5, 30, 80, 50) + odd_texts()[:6] + ["X1 new x1 x1"]
+    rows = [(None if i % 5 == 0 else i // 2, t, i % 7 == 2) for i, t in enumerate(texts + texts[:3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row boolean")
+    tokens = [[*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), None] for _, t, _ in rows]
+    counts = Counter(w for words, r in zip(tokens, rows) if not r[2] for w in words)
+    total = sum(counts.values())
+    expected = [(i is None, i or 0, held, len(words), sum(w in counts for w in words), total,
+                 round(sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words), 6)) for (i, _, held), words in zip(rows, tokens)]
+    found = hidden_markov.score_texts(docs, F.col("row"), common_words).collect()
+    assert sorted((r[0] is None, r[0] or 0, *r[1:5], round(r["base_score"], 6)) for r in found) == sorted(expected)
+    assert all(r["score"] < 0 for r in found)
+
+
+@pytest.mark.parametrize("common_words", [20, 1000])
+def test_model_beats_word_frequencies_on_held_out_texts(spark, common_words):
+    texts = topics(5, 120, 80, 200) + odd_texts()[:6]
+    rows = hidden_markov.score_texts(documents(spark, texts), F.col("doc_id") % 7 == 2, common_words).collect()
     held = [r for r in rows if r["held_out"]]
-    assert len(rows) == 126 and sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
+    # Each word occurs in one language only, so knowing the language saves up to a bit a word.
+    saved = sum(r["score"] - r["base_score"] for r in held) / sum(r["n_tokens"] for r in held)
+    assert len(rows) == 126 and saved > 0.2
     assert hidden_markov.score_texts(documents(spark, []), F.lit(False)).count() == 0
 
 
