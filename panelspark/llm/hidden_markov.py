@@ -35,7 +35,7 @@ STATES = 4
 ROUNDS = 6
 PRIOR_TOKENS = 1000
 # Words whose outputs every worker holds.  Others find theirs by a join.
-COMMON_WORDS = 1 << 15
+COMMON_WORDS = 1 << 16
 SEGMENT = 128
 TOKENS_AT_ONCE = 1 << 18
 # Outputs: the end of a text, filler, which every state gives with certainty, and
@@ -227,9 +227,9 @@ def next_model(model: Model, encoded: DataFrame, shares) -> Model:
                 for moved, before, outputs in _counted(shared.value, np.minimum(segments, kinds - 1), sizes):
                     totals += np.vstack([outputs, moved, before])
         rows = np.flatnonzero(totals.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(rows), *(pa.array(totals[rows, j]) for j in range(STATES))], ["output", *BY_STATE])
+        yield pa.RecordBatch.from_arrays([pa.array(rows), *(pa.array(totals[rows, j].astype(np.float32)) for j in range(STATES))], ["output", *BY_STATE])
 
-    summed = encoded.select("outputs").mapInArrow(count, "output bigint, " + ", ".join(f"{c} double" for c in BY_STATE)) \
+    summed = encoded.select("outputs").mapInArrow(count, "output bigint, " + ", ".join(f"{c} float" for c in BY_STATE)) \
         .groupBy("output").agg(*[F.sum(c).alias(c) for c in BY_STATE])
     totals = np.zeros((kinds + STATES + 1, STATES))
     for row in summed.collect():  # one row per output and state
@@ -341,9 +341,11 @@ def score_texts(docs: DataFrame, held_out: Column, common_words: int = COMMON_WO
         factors = [(F.col(c) / max(total / max(rare_tokens, 1), 1e-6) + 1).cast("float").alias(c) for c, total in zip(BY_STATE, by_state)]
         met = (encoded.select("row", F.posexplode(F.arrays_zip("rare_words", "rare_times")).alias("number", "rare"))
                .select("row", "number", F.col("rare.rare_words").alias("word"), F.col("rare.rare_times").alias("times"))
-               .join(learned, "word").groupBy("row").agg(
+               .join(learned, "word").select("row", "number", "times", "count", *factors)
+               # Moving plain rows takes less room than moving lists begun before.
+               .repartition("row").groupBy("row").agg(
                    F.sum(F.col("times") * F.log10(F.col("count") + 1)).alias("rare_logs"), F.sum("times").alias("rare_known"),
-                   F.collect_list(F.struct("number", *factors)).alias("found")))
+                   F.collect_list(F.struct("number", *BY_STATE)).alias("found")))
         n_rare = F.aggregate("rare_times", F.lit(0).cast("long"), lambda a, b: a + b)
         scored = _scores(encoded.withColumn("n_rare", n_rare).drop("rare_words", "rare_times").join(met, "row", "left"), model)
         tokens, kinds = words + ends, distinct + (ends > 0)
