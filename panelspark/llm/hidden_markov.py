@@ -42,6 +42,8 @@ TOKENS_AT_ONCE = 1 << 18
 # the common words by frequency.  The last output of a model stands for all rare
 # words; a text's own rare words are numbered from there.
 END, FILLER, WORDS = 0, 1, 2
+# Expected counts of rare words are kept in these parts of a token.
+PARTS = 1 << 12
 BY_STATE = [f"s{j}" for j in range(STATES)]
 
 
@@ -61,6 +63,20 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return words.groupBy("word").count().groupBy(ascii_lower(F.col("word")).alias("word")).agg(F.sum("count").alias("count"))
 
 
+def packed(outputs) -> bytes:
+    """Outputs as bytes, the lowest byte of each first, then the next: the high
+    ones are nearly all zero and so compress to nothing."""
+    import numpy as np
+
+    return np.asarray(outputs, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(data: bytes):
+    import numpy as np
+
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def _encoded(docs: DataFrame, common: list[tuple[str, int]]) -> DataFrame:
     """Outputs of each text, a sum over its common words, and its distinct rare
     words with how often they occur.  ``row`` tells rows apart."""
@@ -82,7 +98,7 @@ def _encoded(docs: DataFrame, common: list[tuple[str, int]]) -> DataFrame:
                 common_logs, unknown, rare = logs[at].sum(), np.flatnonzero(at == rare_place), {}
                 numbers = np.array([rare.setdefault(words[i], len(rare)) for i in unknown.tolist()], np.int64)
                 at[unknown] += numbers
-                rows.append((len(words) + 1, common_logs, np.append(at, END).astype("<u4").tobytes(), list(rare), np.bincount(numbers)))
+                rows.append((len(words) + 1, common_logs, packed(np.append(at, END)), list(rare), np.bincount(numbers)))
             if rows:
                 kept = [n for n in batch.schema.names if n != "text"]
                 yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), *(pa.array(c, t) for c, t in zip(zip(*rows), types))],
@@ -101,7 +117,7 @@ def _segments(texts: list[bytes], rare: int):
     total."""
     import numpy as np
 
-    outputs = [np.frombuffer(t, "<u4") for t in texts]
+    outputs = [unpacked(t) for t in texts]
     sizes = np.array([-(-len(x) // SEGMENT) for x in outputs])
     starts = np.cumsum([0] + [max(int(x.max()) - rare + 1, 0) for x in outputs])
     flat = np.full(int(sizes.sum()) * SEGMENT, FILLER, np.int32)
@@ -241,7 +257,8 @@ def next_model(model: Model, encoded: DataFrame, shares) -> Model:
 
 
 def rare_word_states(encoded: DataFrame, model: Model) -> DataFrame:
-    """``word``, ``count`` and expected counts by state of every rare word in ``encoded``."""
+    """``word``, ``count`` and expected counts by state (in ``PARTS``) of every rare
+    word in ``encoded``."""
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def count(batches: Iterator) -> Iterator:
@@ -258,12 +275,12 @@ def rare_word_states(encoded: DataFrame, model: Model) -> DataFrame:
                     own = outputs[rare:][:len(totals)]
                     totals[:len(own)] += own
                 found.append(totals)
-            found = np.concatenate(found).astype(np.float32)
+            found = np.rint(np.concatenate(found) * PARTS).astype(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column("rare_words").flatten(), batch.column("rare_times").flatten(),
                                               *(pa.array(found[:, j]) for j in range(STATES))], ["word", "times", *BY_STATE])
 
     counted = encoded.select("outputs", "rare_words", "rare_times").mapInArrow(
-        count, "word binary, times bigint, " + ", ".join(f"{c} float" for c in BY_STATE))
+        count, "word binary, times bigint, " + ", ".join(f"{c} bigint" for c in BY_STATE))
     return counted.groupBy("word").agg(F.sum("times").alias("count"), *[F.sum(c).alias(c) for c in BY_STATE])
 
 
@@ -336,16 +353,16 @@ def score_texts(docs: DataFrame, held_out: Column, common_words: int = COMMON_WO
             model = next_model(model, training, shares)
 
         learned = keep(rare_word_states(training, model), "rare_words")
-        by_state = learned.agg(*[F.coalesce(F.sum(c), F.lit(0.0)) for c in BY_STATE]).head()
+        by_state = learned.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in BY_STATE]).head()
         # Where a state gives next to no rare words, their counts there mean nothing.
-        factors = [(F.col(c) / max(total / max(rare_tokens, 1), 1e-6) + 1).cast("float").alias(c) for c, total in zip(BY_STATE, by_state)]
+        factors = [(F.col(c) / max(total / max(rare_tokens, 1), 1e-6 * PARTS) + 1).cast("float").alias(c) for c, total in zip(BY_STATE, by_state)]
         met = (encoded.select("row", F.posexplode(F.arrays_zip("rare_words", "rare_times")).alias("number", "rare"))
                .select("row", "number", F.col("rare.rare_words").alias("word"), F.col("rare.rare_times").alias("times"))
-               .join(learned, "word").select("row", "number", "times", "count", *factors)
+               .join(learned, "word").select("row", "number", "times", "count", *BY_STATE)
                # Moving plain rows takes less room than moving lists begun before.
                .repartition("row").groupBy("row").agg(
                    F.sum(F.col("times") * F.log10(F.col("count") + 1)).alias("rare_logs"), F.sum("times").alias("rare_known"),
-                   F.collect_list(F.struct("number", *BY_STATE)).alias("found")))
+                   F.collect_list(F.struct("number", *factors)).alias("found")))
         n_rare = F.aggregate("rare_times", F.lit(0).cast("long"), lambda a, b: a + b)
         scored = _scores(encoded.withColumn("n_rare", n_rare).drop("rare_words", "rare_times").join(met, "row", "left"), model)
         tokens, kinds = words + ends, distinct + (ends > 0)

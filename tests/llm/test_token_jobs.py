@@ -200,8 +200,8 @@ def made_up_model(random, outputs):
 def test_forward_recursion_is_exact_over_segments():
     random = np.random.default_rng(1)
     model = made_up_model(random, 600)
-    texts = [random.integers(2, 599, size).astype("<u4") for size in (1, 5, hidden_markov.SEGMENT, 3 * hidden_markov.SEGMENT + 1)]
-    found = hidden_markov.log10_probabilities(model, *hidden_markov._segments([t.tobytes() for t in texts], 599)[:2])
+    texts = [random.integers(2, 599, size) for size in (1, 5, hidden_markov.SEGMENT, 3 * hidden_markov.SEGMENT + 1)]
+    found = hidden_markov.log10_probabilities(model, *hidden_markov._segments([hidden_markov.packed(t) for t in texts], 599)[:2])
     for text, score in zip(texts, found):
         state, total = model.before, 0.0
         for c in text:
@@ -214,7 +214,7 @@ def test_expected_counts_equal_summing_all_paths():
     n = hidden_markov.STATES
     model = made_up_model(np.random.default_rng(2), 6)
     texts = [[2, 3, 2, 0], [5, 4, 6, 5, 0], [0]]  # output 5 and up: rare words
-    segments, sizes, starts = hidden_markov._segments([np.array(t, "<u4").tobytes() for t in texts], 5)
+    segments, sizes, starts = hidden_markov._segments([hidden_markov.packed(t) for t in texts], 5)
     assert list(sizes) == [1, 1, 1] and list(starts) == [0, 0, 2, 2]
     moved, before, outputs = np.zeros((n, n)), np.zeros(n), np.zeros((7, n))
     for text in texts:
